@@ -9,8 +9,6 @@ cap or the award rule.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,8 +18,8 @@ from cellarmatch.operators import counts
 from cellarmatch.operators.allocate import allocate, rejected_requests as rejected_rows
 from cellarmatch.operators.audit import validate_allocation
 from cellarmatch.operators.award import award_items as award_rows
-from cellarmatch.plans.common import REQUESTS_SQL, requests
-from cellarmatch.session import materialize, table_path
+from cellarmatch.plans.common import REQUESTS_SQL, output_path, requests
+from cellarmatch.session import materialize
 from cellarmatch.sources.sinks import report_lines, write_report, write_table
 
 CAP = 3
@@ -32,7 +30,7 @@ LENGTHS_SQL = """
 lengths AS (SELECT person, count(*) AS list_len FROM requests GROUP BY person),
 ranked AS (SELECT r.seq, r.person, r.item, l.list_len FROM requests r JOIN lengths l USING (person))"""
 
-AWARDS_SQL = f"""{REQUESTS_SQL},{LENGTHS_SQL},
+AWARD_CHAIN_SQL = f"""{LENGTHS_SQL},
 firsts AS (SELECT item, arg_min(list_len, seq) AS first_len, arg_min(person, seq) AS first_person,
                   count(*) AS demand FROM ranked GROUP BY item),
 beaters AS (SELECT k.item, arg_max(k.person, k.seq) AS beat_person
@@ -48,6 +46,9 @@ capped AS (SELECT seq, person, item, demand,
            FROM awards),
 allocation AS (SELECT seq, person, item FROM capped WHERE cap_rank <= {CAP})"""
 
+# The two passes over a CTE named requests(seq, person, item).
+AWARDS_SQL = f"{REQUESTS_SQL},{AWARD_CHAIN_SQL}"
+
 FEWEST_SQL = f"""
 fewest_ranked AS (SELECT seq, person, item, count(*) OVER (PARTITION BY item) AS demand,
                          row_number() OVER (PARTITION BY item ORDER BY list_len, seq) AS pick
@@ -175,11 +176,6 @@ UNION ALL SELECT 'over_cap', 0 UNION ALL SELECT 'unrequested', 0 UNION ALL SELEC
 
 
 # ---------------------------------------------------------------- helpers
-def _output_path(spark: SparkSession, name: str, data_dir: str) -> str:
-    tag = hashlib.sha1(data_dir.encode("utf-8")).hexdigest()[:12]
-    return table_path(spark, name, tag)
-
-
 def one_row(parts: list[DataFrame]) -> DataFrame:
     """Combine single-row aggregates with distinct columns into one row."""
     out = parts[0]
@@ -202,7 +198,7 @@ def award_fewest(spark: SparkSession, data_dir: str) -> DataFrame:
 def allocate_requests_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship: who buys what, written as a table that a rerun replaces."""
     result = allocate(requests(spark, data_dir), CAP)
-    return write_table(result, _output_path(spark, "allocation", data_dir))
+    return write_table(result, output_path(spark, "allocation", data_dir))
 
 
 def allocate_fewest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -242,7 +238,7 @@ def sorted_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
 def allocation_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report of the allocation, written as text and returned as lines."""
     lines = materialize(report_lines(allocate(requests(spark, data_dir), CAP)))
-    return write_report(lines, _output_path(spark, "report", data_dir))
+    return write_report(lines, output_path(spark, "report", data_dir))
 
 
 def explain_lost_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -410,5 +406,5 @@ def allocate_and_verify(spark: SparkSession, data_dir: str) -> DataFrame:
     bad = checks.where(F.col("violations") > 0).collect()
     if bad:
         raise RuntimeError(f"allocation breaks the rules, not published: {bad}")
-    write_table(alloc, _output_path(spark, "verified_allocation", data_dir))
+    write_table(alloc, output_path(spark, "verified_allocation", data_dir))
     return checks

@@ -50,3 +50,24 @@ CASES = [
 def test_job_matches_sql(spark, request, which, job, sql):
     data_dir = request.getfixturevalue(which)
     assert_same(job(spark, data_dir), data_dir, sql)
+
+
+from cellarmatch.plans import text_job  # noqa: E402
+
+TEXT_CASES = [
+    (text_job.ingest_request_lines, text_job.INGEST_REQUEST_LINES_SQL),
+    (text_job.dropped_lines, text_job.DROPPED_LINES_SQL),
+    (text_job.arrival_order, text_job.ARRIVAL_ORDER_SQL),
+    (text_job.line_quality_by_file, text_job.LINE_QUALITY_BY_FILE_SQL),
+    (text_job.text_allocation_table, text_job.TEXT_ALLOCATION_TABLE_SQL),
+    (text_job.allocate_text_to_report, text_job.ALLOCATE_TEXT_TO_REPORT_SQL),
+    (text_job.text_run_summary, text_job.TEXT_RUN_SUMMARY_SQL),
+    (text_job.empty_id_requests, text_job.EMPTY_ID_REQUESTS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", TEXT_CASES, ids=[c[0].__name__ for c in TEXT_CASES])
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_text_job_matches_sql(spark, request, which, job, sql):
+    data_dir = request.getfixturevalue(which)
+    assert_same(job(spark, data_dir), data_dir, sql)
