@@ -71,3 +71,20 @@ TEXT_CASES = [
 def test_text_job_matches_sql(spark, request, which, job, sql):
     data_dir = request.getfixturevalue(which)
     assert_same(job(spark, data_dir), data_dir, sql)
+
+
+from cellarmatch.plans import submissions  # noqa: E402
+
+SUBMISSION_CASES = [
+    (submissions.submission_rows, submissions.SUBMISSION_ROWS_SQL),
+    (submissions.validate_submissions, submissions.VALIDATE_SUBMISSIONS_SQL),
+    (submissions.submission_violation_rows, submissions.SUBMISSION_VIOLATION_ROWS_SQL),
+    (submissions.submission_leaderboard, submissions.SUBMISSION_LEADERBOARD_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", SUBMISSION_CASES, ids=[c[0].__name__ for c in SUBMISSION_CASES])
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_submission_job_matches_sql(spark, request, which, job, sql):
+    data_dir = request.getfixturevalue(which)
+    assert_same(job(spark, data_dir), data_dir, sql)
