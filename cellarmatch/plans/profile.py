@@ -184,3 +184,20 @@ def top_demanded_items(spark: SparkSession, data_dir: str, k: int = TOP_ITEMS) -
     # The top-k is at most k rows, so numbering them in one partition is bounded.
     rank = F.row_number().over(Window.orderBy(F.col("demand").desc(), F.col("item").asc()))
     return top.withColumn("rank", rank.cast("bigint")).select("rank", "item", "demand", "requesters")
+
+
+def suspect_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored ids that collide with another after width, padding and case
+    folding; the allocation never folds them, so they count as different."""
+    from cellarmatch.functions.normalize import normal_form_udf
+
+    r = requests(spark, data_dir)
+    values = (r.groupBy("person").agg(F.count(F.lit(1)).alias("rows"))
+              .select(F.lit("person").alias("kind"), F.col("person").alias("value"), "rows")
+              .unionByName(r.groupBy("item").agg(F.count(F.lit(1)).alias("rows"))
+                           .select(F.lit("item").alias("kind"), F.col("item").alias("value"), "rows")))
+    normal = values.withColumn("normal", normal_form_udf("value"))
+    shared = (normal.groupBy("kind", "normal").agg(F.count(F.lit(1)).alias("variants"))
+              .where(F.col("variants") >= 2))
+    return normal.join(shared, ["kind", "normal"]).select(
+        "kind", "value", "normal", "rows", "variants")
