@@ -52,62 +52,71 @@ def request_edges(requests: DataFrame) -> DataFrame:
     return requests.groupBy("person", "item").agg(F.min("seq").alias("seq"))
 
 
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def _search(edges: DataFrame, matched: DataFrame, cap: int, max_levels: int):
     """Grow alternating trees from every unsold item.
 
     Returns (visited persons, visited items, ends) where visited persons are
     ``person, parent_item, root``, visited items ``item, parent_person, root``
     and ends ``root, person`` for each tree that reached a person with room.
+    Each level's new vertices are written once; the visited sets are unions
+    of those written pieces, so no level recomputes an earlier one.
     """
     held = held_counts(matched)
-    holders = matched.select("item", F.col("person").alias("holder"))
+    holders = matched.select("item", "person")
     free = (edges.select("item").distinct()
             .join(matched.select("item"), "item", "left_anti"))
-    items = materialize(free.select("item", F.lit(None).cast("string").alias("parent_person"),
-                                    F.col("item").alias("root")))
-    frontier = items
-    persons = None
-    ends = None
+    frontier = materialize(free.select("item", F.lit(None).cast("string").alias("parent_person"),
+                                       F.col("item").alias("root")))
+    item_levels = [frontier]
+    person_levels: list[DataFrame] = []
+    end_levels: list[DataFrame] = []
     for _ in range(max_levels):
+        if frontier.isEmpty():
+            break
         reached = frontier.select("item", "root").join(edges.select("person", "item"), "item")
-        if persons is not None:
-            reached = reached.join(persons.select("person"), "person", "left_anti")
-        new_persons = (reached.groupBy("person")
-                       .agg(F.min(F.struct("item", "root")).alias("p"))
-                       .select("person", F.col("p.item").alias("parent_item"),
-                               F.col("p.root").alias("root"))
-                       .join(held, "person", "left")
-                       .withColumn("held", F.coalesce("held", F.lit(0))))
-        new_persons = materialize(new_persons)
+        if person_levels:
+            reached = reached.join(_union(person_levels).select("person"), "person", "left_anti")
+        new_persons = materialize(
+            reached.groupBy("person")
+            .agg(F.min(F.struct("item", "root")).alias("p"))
+            .select("person", F.col("p.item").alias("parent_item"), F.col("p.root").alias("root"))
+            .join(held, "person", "left")
+            .withColumn("has_room", F.coalesce("held", F.lit(0)) < cap)
+            .drop("held"))
         if new_persons.isEmpty():
             break
-        level_ends = (new_persons.where(F.col("held") < cap)
+        person_levels.append(new_persons.drop("has_room"))
+        level_ends = (new_persons.where("has_room")
                       .groupBy("root").agg(F.min("person").alias("person")))
-        new_persons = new_persons.drop("held")
-        persons = new_persons if persons is None else persons.unionByName(new_persons)
-        persons = materialize(persons)
-        ends = level_ends if ends is None else ends.unionByName(level_ends)
-        ends = materialize(ends)
-        growing = new_persons.join(ends.select("root"), "root", "left_anti")
+        end_levels.append(level_ends)
+        growing = new_persons.where(~F.col("has_room")).join(level_ends.select("root"), "root",
+                                                             "left_anti")
         frontier = materialize(
-            growing.join(holders.withColumnRenamed("holder", "person"), "person")
+            growing.join(holders, "person")
             .select("item", F.col("person").alias("parent_person"), "root"))
-        items = materialize(items.unionByName(frontier))
-        if frontier.isEmpty():
-            break
+        item_levels.append(frontier)
     else:
         raise NotProvenMaximal(f"search did not finish within {max_levels} levels")
-    return persons, items, ends
+    persons = _union(person_levels) if person_levels else None
+    ends = materialize(_union(end_levels)) if end_levels else None
+    return persons, _union(item_levels), ends
 
 
 def _flip(edges: DataFrame, matched: DataFrame, persons: DataFrame, items: DataFrame,
           ends: DataFrame, max_levels: int) -> DataFrame:
     """Flip every augmenting path ending at ``ends``."""
     step = ends.select("person")
-    on_path = None
+    hops: list[DataFrame] = []
     for _ in range(max_levels):
         hop = materialize(step.join(persons.select("person", "parent_item"), "person"))
-        on_path = hop if on_path is None else materialize(on_path.unionByName(hop))
+        hops.append(hop)
         step = (hop.join(items.select(F.col("item").alias("parent_item"), "parent_person"),
                          "parent_item")
                 .where(F.col("parent_person").isNotNull())
@@ -116,7 +125,7 @@ def _flip(edges: DataFrame, matched: DataFrame, persons: DataFrame, items: DataF
             break
     else:
         raise NotProvenMaximal(f"path walk did not finish within {max_levels} levels")
-    moved = on_path.select("person", F.col("parent_item").alias("item"))
+    moved = _union(hops).select("person", F.col("parent_item").alias("item"))
     kept = matched.join(moved.select("item"), "item", "left_anti")
     added = moved.join(edges, ["person", "item"]).select("seq", "person", "item")
     return kept.select("seq", "person", "item").unionByName(added)

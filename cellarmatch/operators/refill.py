@@ -60,7 +60,8 @@ def refill(requests: DataFrame, allocation: DataFrame | None = None, cap: int =
             "round", F.lit(round_no).cast("bigint")))
         if added.isEmpty():
             return result
-        result = materialize(result.unionByName(added))
+        # A union of written pieces: reading it never recomputes a round.
+        result = result.unionByName(added)
         pool = pool.select("seq", "person", "item")
     raise RuntimeError(f"refill did not settle within {max_rounds} rounds")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -73,11 +74,15 @@ def table_path(spark: SparkSession, *parts: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the reliable checkpoint folder and cut its lineage.
+    """Write ``df`` as a table in the shared work folder and read it back.
 
     Used between rounds of iterative jobs and where one computed order must
-    be read twice; a lost executor then re-reads the files instead of
-    recomputing the whole history.
+    be read twice. The read-back plan is a plain file scan with real file
+    statistics and no history, so neither lineage nor optimizer work grows
+    from round to round, and a lost executor re-reads files instead of
+    recomputing earlier rounds.
     """
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = os.path.join(work_root(spark), "cellarmatch", "stages", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
