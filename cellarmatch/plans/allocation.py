@@ -237,8 +237,8 @@ def sorted_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def allocation_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report of the allocation, written as text and returned as lines."""
-    lines = materialize(report_lines(allocate(requests(spark, data_dir), CAP)))
-    return write_report(lines, output_path(spark, "report", data_dir))
+    alloc = materialize(allocate(requests(spark, data_dir), CAP))
+    return write_report(report_lines(alloc), output_path(spark, "report", data_dir))
 
 
 def explain_lost_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -167,9 +167,8 @@ def text_allocation_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def allocate_text_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole text job: parse, allocate with cap 3 and write the report."""
-    alloc = text_allocation(wish_lines(spark, data_dir))
-    lines = materialize(report_lines(alloc))
-    return write_report(lines, output_path(spark, "text_report", data_dir))
+    alloc = materialize(text_allocation(wish_lines(spark, data_dir)))
+    return write_report(report_lines(alloc), output_path(spark, "text_report", data_dir))
 
 
 def text_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,11 +15,16 @@ REQUEST_COLUMNS = ["seq", "person", "item"]
 
 
 def clean_requests(wishes: DataFrame) -> DataFrame:
-    """One row per distinct ``seq`` with non-null person and item."""
+    """One row per distinct ``seq`` with non-null person and item.
+
+    Copies of a seq are identical, so a distinct over the three columns
+    keeps one per seq; unlike keeping the first row per seq, it runs as a
+    hash aggregation with a map-side step and needs no sort.
+    """
     return (wishes
             .where(F.col("person").isNotNull() & F.col("item").isNotNull())
             .select(*REQUEST_COLUMNS)
-            .dropDuplicates(["seq"]))
+            .distinct())
 
 
 def null_id_rows(wishes: DataFrame) -> DataFrame:
