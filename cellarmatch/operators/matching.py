@@ -65,10 +65,11 @@ def _search(edges: DataFrame, matched: DataFrame, cap: int, max_levels: int):
     Returns (visited persons, visited items, ends) where visited persons are
     ``person, parent_item, root``, visited items ``item, parent_person, root``
     and ends ``root, person`` for each tree that reached a person with room.
-    Each level's new vertices are written once; the visited sets are unions
-    of those written pieces, so no level recomputes an earlier one.
+    Only each level's newly reached persons are written; the items they
+    hold (the next frontier) are derived from written tables, so every
+    level's plan reads files and never recomputes an earlier level.
     """
-    held = held_counts(matched)
+    held = materialize(held_counts(matched))
     holders = matched.select("item", "person")
     free = (edges.select("item").distinct()
             .join(matched.select("item"), "item", "left_anti"))
@@ -78,8 +79,6 @@ def _search(edges: DataFrame, matched: DataFrame, cap: int, max_levels: int):
     person_levels: list[DataFrame] = []
     end_levels: list[DataFrame] = []
     for _ in range(max_levels):
-        if frontier.isEmpty():
-            break
         reached = frontier.select("item", "root").join(edges.select("person", "item"), "item")
         if person_levels:
             reached = reached.join(_union(person_levels).select("person"), "person", "left_anti")
@@ -90,17 +89,21 @@ def _search(edges: DataFrame, matched: DataFrame, cap: int, max_levels: int):
             .join(held, "person", "left")
             .withColumn("has_room", F.coalesce("held", F.lit(0)) < cap)
             .drop("held"))
-        if new_persons.isEmpty():
+        reached_count, with_room = new_persons.agg(
+            F.count(F.lit(1)), F.count_if("has_room")).first()
+        if reached_count == 0:
             break
         person_levels.append(new_persons.drop("has_room"))
         level_ends = (new_persons.where("has_room")
                       .groupBy("root").agg(F.min("person").alias("person")))
-        end_levels.append(level_ends)
-        growing = new_persons.where(~F.col("has_room")).join(level_ends.select("root"), "root",
-                                                             "left_anti")
-        frontier = materialize(
-            growing.join(holders, "person")
-            .select("item", F.col("person").alias("parent_person"), "root"))
+        if with_room:
+            end_levels.append(level_ends)
+            growing = new_persons.where(~F.col("has_room")).join(
+                level_ends.select("root"), "root", "left_anti")
+        else:
+            growing = new_persons
+        frontier = (growing.join(holders, "person")
+                    .select("item", F.col("person").alias("parent_person"), "root"))
         item_levels.append(frontier)
     else:
         raise NotProvenMaximal(f"search did not finish within {max_levels} levels")
