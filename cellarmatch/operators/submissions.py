@@ -1,4 +1,4 @@
-"""Judge submitted solutions against the request table.
+"""Check submitted solutions against the request table.
 
 A submission is valid when its claimed total equals its number of parsed
 rows, no item is sold twice, nobody is over the cap, every pair was
@@ -24,6 +24,10 @@ def requested_pairs(requests: DataFrame) -> DataFrame:
     return requests.select("person", "item").distinct()
 
 
+def _count_or_zero(c: str):
+    return F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+
+
 def validate_submissions(report_lines: DataFrame, requests: DataFrame,
                          cap: int = DEFAULT_CAP) -> DataFrame:
     """One verdict row per submission."""
@@ -42,7 +46,7 @@ def validate_submissions(report_lines: DataFrame, requests: DataFrame,
     out = ids.join(totals, "submission_id", "left")
     for part in (sold, bad, twice, over, unreq):
         out = out.join(part, "submission_id", "left")
-    z = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+    z = _count_or_zero
     out = out.select("submission_id", "claimed_total", z("sold"), z("malformed_lines"),
                      z("items_sold_twice"), z("persons_over_cap"), z("unrequested_rows"))
     total_ok = F.coalesce(F.col("claimed_total") == F.col("sold"), F.lit(False))

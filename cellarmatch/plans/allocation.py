@@ -364,6 +364,10 @@ def rule_diff(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("item", "compat_person", "fewest_person", change.alias("change")))
 
 
+def _zero_if_null(c: str):
+    return F.coalesce(F.col(c), F.lit(0)).cast("bigint")
+
+
 def run_summary(r: DataFrame, cap: int = CAP) -> DataFrame:
     """Stage counts of an allocation run over requests ``r``."""
     awards = award_rows(r)
@@ -380,7 +384,7 @@ def run_summary(r: DataFrame, cap: int = CAP) -> DataFrame:
                                        F.coalesce(F.sum("held"), F.lit(0)).alias("sold")),
     ]
     row = one_row(parts)
-    z = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint")
+    z = _zero_if_null
     return row.select(
         z("loaded").alias("loaded"), z("persons").alias("persons"), z("items").alias("items"),
         z("contested_items").alias("contested_items"), z("awarded").alias("awarded"),

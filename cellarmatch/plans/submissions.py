@@ -1,4 +1,4 @@
-"""Jobs over submitted reports (``report_lines``) judged against R."""
+"""Jobs over submitted reports (``report_lines``) checked against R."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarmatch.functions.ordering import number_rows
-from cellarmatch.operators import submissions as judge
+from cellarmatch.operators import submissions as scoring
 from cellarmatch.operators.allocate import allocate
 from cellarmatch.plans.allocation import AWARD_CHAIN_SQL, CAP
 from cellarmatch.plans.common import REQUESTS_SQL, requests
@@ -103,21 +103,21 @@ def submission_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One verdict per submitted report."""
-    return judge.validate_submissions(report_table(spark, data_dir), requests(spark, data_dir), CAP)
+    return scoring.validate_submissions(report_table(spark, data_dir), requests(spark, data_dir), CAP)
 
 
 def submission_violation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every offending line of every submission, with the rule it breaks."""
-    return judge.violation_rows(report_table(spark, data_dir), requests(spark, data_dir), CAP)
+    return scoring.violation_rows(report_table(spark, data_dir), requests(spark, data_dir), CAP)
 
 
 def submission_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid submissions ranked by items sold, with their share of the
     items the two-pass allocation sells."""
     r = requests(spark, data_dir)
-    verdicts = judge.validate_submissions(report_table(spark, data_dir), r, CAP)
-    reference = allocate(r, CAP).count()
-    share = (F.col("sold").cast("double") / F.lit(reference)) if reference else F.lit(None)
+    verdicts = scoring.validate_submissions(report_table(spark, data_dir), r, CAP)
+    two_pass_sold = allocate(r, CAP).count()
+    share = (F.col("sold").cast("double") / F.lit(two_pass_sold)) if two_pass_sold else F.lit(None)
     valid = verdicts.where("valid").select("submission_id", "sold")
     ranked = number_rows(valid, [F.col("sold").desc(), F.col("submission_id").asc()], "rank")
     return ranked.select("rank", "submission_id", "sold", share.cast("double").alias("share"))

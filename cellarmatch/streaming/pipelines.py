@@ -126,14 +126,14 @@ def validate_stream(spark: SparkSession, folder: str, pattern: str, requests: Da
     """Validate submissions as their lines arrive.
 
     Each batch's lines are kept in ``lines_table``; the submissions the
-    batch touches are then judged again on all their lines, and their
+    batch touches are then checked again on all their lines, and their
     verdicts are written under the batch id in ``verdicts``. The current
     verdict of a submission is the one from its latest batch
     (:func:`current_verdicts`)."""
     lines = read_stream(spark, folder, pattern, max_files_per_trigger).select(
         "submission_id", "line_no", "line")
 
-    def judge(batch: DataFrame, batch_id: int) -> None:
+    def score_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(lines_table, f"batch={batch_id}"))
         touched = batch.select("submission_id").distinct()
         everything = (spark.read.parquet(lines_table)
@@ -143,7 +143,7 @@ def validate_stream(spark: SparkSession, folder: str, pattern: str, requests: Da
         (validate_submissions(everything, requests, cap)
          .write.mode("overwrite").parquet(os.path.join(verdicts, f"batch={batch_id}")))
 
-    return _run(lines.writeStream.foreachBatch(judge)
+    return _run(lines.writeStream.foreachBatch(score_batch)
                 .option("checkpointLocation", checkpoint), available_now)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cellarmatch.plans import allocation, profile
+from cellarmatch.plans import allocation, profile, submissions, text_job
 from tests.oracle import assert_same
 
 CASES = [
@@ -52,8 +52,6 @@ def test_job_matches_sql(spark, request, which, job, sql):
     assert_same(job(spark, data_dir), data_dir, sql)
 
 
-from cellarmatch.plans import text_job  # noqa: E402
-
 TEXT_CASES = [
     (text_job.ingest_request_lines, text_job.INGEST_REQUEST_LINES_SQL),
     (text_job.dropped_lines, text_job.DROPPED_LINES_SQL),
@@ -73,8 +71,6 @@ def test_text_job_matches_sql(spark, request, which, job, sql):
     assert_same(job(spark, data_dir), data_dir, sql)
 
 
-from cellarmatch.plans import submissions  # noqa: E402
-
 SUBMISSION_CASES = [
     (submissions.submission_rows, submissions.SUBMISSION_ROWS_SQL),
     (submissions.validate_submissions, submissions.VALIDATE_SUBMISSIONS_SQL),
