@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellarmatch.functions.ordering import number_rows
+
 DEFAULT_CAP = 3
 
 
@@ -38,9 +40,21 @@ def cap_per_person(awards: DataFrame, cap: int = DEFAULT_CAP,
 
 
 def cap_ranks(awards: DataFrame, cap: int = DEFAULT_CAP) -> DataFrame:
-    """Every award with ``cap_rank`` in its person's cap order and ``kept``."""
-    rank = F.row_number().over(Window.partitionBy("person").orderBy(*cap_order()))
-    return (awards.withColumn("cap_rank", rank.cast("bigint"))
+    """Every award with ``cap_rank`` in its person's cap order and ``kept``.
+
+    Unlike the cap itself, this ranks every award, so a per-person window
+    would put all awards of one person in one task. Instead each award gets
+    its position in the global order (person, then cap order), computed on
+    range partitions that split a large person across tasks, and its rank
+    is that position minus the position of the person's first award. The
+    per-person minimum is an aggregation with a map-side step.
+    """
+    order = [F.col("person").asc()] + cap_order()
+    numbered = number_rows(awards, order, "_pos")
+    firsts = numbered.groupBy("person").agg(F.min("_pos").alias("_first"))
+    rank = (F.col("_pos") - F.col("_first") + 1).cast("bigint")
+    return (numbered.join(firsts, "person")
+            .select(*awards.columns, rank.alias("cap_rank"))
             .withColumn("kept", F.col("cap_rank") <= F.lit(cap)))
 
 

@@ -14,6 +14,7 @@ import pytest
 
 from cellarmatch.operators.allocate import allocate, rejected_requests
 from cellarmatch.operators.award import award_items
+from cellarmatch.operators.cap import cap_ranks
 from cellarmatch.operators.matching import maximize
 from cellarmatch.operators.refill import refill
 from tests import model
@@ -97,3 +98,29 @@ def test_refill_and_maximum_match_model(instances):
     cover = {(c.kind, c.id) for c in best.cover.collect()}
     for r in df.collect():
         assert ("person", r.person) in cover or ("item", r.item) in cover
+
+
+def test_hot_item_and_long_list_match_model(spark):
+    rng = random.Random(11)
+    reqs, seq = [], 0
+    for _ in range(900):
+        seq += rng.randint(1, 3)
+        roll = rng.random()
+        if roll < 0.34:
+            reqs.append((seq, f"h/p{rng.randint(0, 199)}", "h/hot"))
+        elif roll < 0.5:
+            reqs.append((seq, "h/collector", f"h/i{rng.randint(0, 299)}"))
+        else:
+            reqs.append((seq, f"h/p{rng.randint(0, 199)}", f"h/i{rng.randint(0, 299)}"))
+    df = spark.createDataFrame(reqs, "seq long, person string, item string").repartition(7)
+    assert sorted(map(tuple, allocate(df).collect())) == sorted(model.allocate(reqs))
+    ranks = cap_ranks(award_items(df)).collect()
+    by_person = defaultdict(list)
+    for a in model.award(reqs):
+        by_person[a[1]].append(a)
+    want = {}
+    for person, rows in by_person.items():
+        for k, a in enumerate(sorted(rows, key=lambda a: (a[3], -a[0])), 1):
+            want[a[2]] = k
+    assert {r.item: r.cap_rank for r in ranks} == want
+    assert model.max_matching(reqs) == maximize(df, refill(df, allocate(df))).sold
