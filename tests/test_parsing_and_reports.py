@@ -95,7 +95,7 @@ def test_empty_report_is_a_single_zero(spark):
     assert [(x.line_no, x.line) for x in report_lines(empty).collect()] == [(1, "0")]
 
 
-def _checks(spark, alloc_spec, claimed=None):
+def violations_of(spark, alloc_spec, claimed=None):
     r = requests_df(spark, "A:a A:b A:c A:d B:a")
     alloc = requests_df(spark, alloc_spec)
     claim = None if claimed is None else spark.createDataFrame([(claimed,)], "n long")
@@ -103,11 +103,11 @@ def _checks(spark, alloc_spec, claimed=None):
 
 
 def test_each_planted_violation_is_found(spark):
-    assert _checks(spark, "A:a B:a")["sold_twice"] == 1
-    assert _checks(spark, "A:a A:b A:c A:d")["over_cap"] == 1
-    assert _checks(spark, "B:b")["unrequested"] == 1
-    assert _checks(spark, "A:a", claimed=2)["total"] == 1
-    assert _checks(spark, "A:a A:b", claimed=2) == {
+    assert violations_of(spark, "A:a B:a")["sold_twice"] == 1
+    assert violations_of(spark, "A:a A:b A:c A:d")["over_cap"] == 1
+    assert violations_of(spark, "B:b")["unrequested"] == 1
+    assert violations_of(spark, "A:a", claimed=2)["total"] == 1
+    assert violations_of(spark, "A:a A:b", claimed=2) == {
         "sold_twice": 0, "over_cap": 0, "unrequested": 0, "total": 0}
 
 
