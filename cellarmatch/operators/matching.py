@@ -28,7 +28,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cellarmatch.operators.cap import DEFAULT_CAP, held_counts
@@ -82,15 +82,18 @@ def _search(edges: DataFrame, matched: DataFrame, cap: int, max_levels: int):
         reached = frontier.select("item", "root").join(edges.select("person", "item"), "item")
         if person_levels:
             reached = reached.join(_union(person_levels).select("person"), "person", "left_anti")
-        new_persons = materialize(
-            reached.groupBy("person")
-            .agg(F.min(F.struct("item", "root")).alias("p"))
-            .select("person", F.col("p.item").alias("parent_item"), F.col("p.root").alias("root"))
-            .join(held, "person", "left")
-            .withColumn("has_room", F.coalesce("held", F.lit(0)) < cap)
-            .drop("held"))
-        reached_count, with_room = new_persons.agg(
-            F.count(F.lit(1)), F.count_if("has_room")).first()
+        level = (reached.groupBy("person")
+                 .agg(F.min(F.struct("item", "root")).alias("p"))
+                 .select("person", F.col("p.item").alias("parent_item"),
+                         F.col("p.root").alias("root"))
+                 .join(held, "person", "left")
+                 .withColumn("has_room", F.coalesce("held", F.lit(0)) < cap)
+                 .drop("held"))
+        # The level's counts are gathered while it is written, not by a second job.
+        seen = Observation()
+        new_persons = materialize(level.observe(
+            seen, F.count(F.lit(1)).alias("reached"), F.count_if("has_room").alias("with_room")))
+        reached_count, with_room = seen.get["reached"], seen.get["with_room"]
         if reached_count == 0:
             break
         person_levels.append(new_persons.drop("has_room"))
