@@ -112,7 +112,8 @@ def _search(edges: DataFrame, matched: DataFrame, cap: int, max_levels: int):
         raise NotProvenMaximal(f"search did not finish within {max_levels} levels")
     persons = _union(person_levels) if person_levels else None
     ends = materialize(_union(end_levels)) if end_levels else None
-    return persons, _union(item_levels), ends
+    # Path walks and the cover look items up many times: write them once.
+    return persons, materialize(_union(item_levels)), ends
 
 
 def _flip(edges: DataFrame, matched: DataFrame, persons: DataFrame, items: DataFrame,
