@@ -1,9 +1,8 @@
-"""Session helpers: a tuned local session and the shared work folder."""
+"""Session helpers: a tuned session, the shared work folder and stage tables."""
 
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,12 +22,19 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str = "local[8]", shuffle_partitions: int = 8,
-                  app_name: str = "cellarmatch", extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs are tuned for."""
+                  app_name: str = "cellarmatch", work_dir: str | None = None,
+                  extra: dict | None = None) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs are tuned for.
+
+    ``work_dir`` becomes ``spark.checkpoint.dir``: the folder, reachable by
+    every executor, in which jobs keep stage tables and publish results.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(RECOMMENDED_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf["spark.driver.memory"] = "8g"
+    if work_dir:
+        conf["spark.checkpoint.dir"] = work_dir
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -37,34 +43,19 @@ def build_session(master: str = "local[8]", shuffle_partitions: int = 8,
     return spark
 
 
-def _configured_dir(spark: SparkSession) -> str | None:
-    sc = spark.sparkContext
-    value = sc.getConf().get("spark.checkpoint.dir", None)
-    if not value:
-        try:
-            value = spark.conf.get("spark.checkpoint.dir")
-        except Exception:
-            value = None
-    return value or None
-
-
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and written tables.
+    """The shared folder named by ``spark.checkpoint.dir``.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only a local session with
-    no such setting gets a fresh private folder, so that tests can run.
+    There is no fallback: a folder on one machine would be invisible to the
+    other executors, so a session without the setting gets a clear error.
     """
-    root = _configured_dir(spark)
-    if root is None:
-        sc = spark.sparkContext
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
-        root = tempfile.mkdtemp(prefix="cellarmatch-work-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(os.path.join(root, "checkpoints"))
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not root:
+        raise RuntimeError(
+            "spark.checkpoint.dir is not set; start the session with it (or with "
+            "build_session(work_dir=...)) and point it at a folder every executor can reach")
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(os.path.join(root, "checkpoints"))
     return root
 
 
@@ -73,16 +64,55 @@ def table_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(work_root(spark), "cellarmatch", *parts)
 
 
+def delete_tree(spark: SparkSession, path: str) -> None:
+    """Remove a folder through Hadoop's file API, whatever store holds it."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
+class Stages:
+    """Stage tables of one run: written, read back, and removed at the end.
+
+    A stage table cuts lineage: the read-back plan is a plain file scan with
+    real statistics, so neither recomputation nor optimizer work grows from
+    step to step, and a lost executor re-reads files. ``result`` checkpoints
+    what the caller returns, after which nothing refers to the stage tables
+    and leaving the ``with`` block deletes them. Spark removes the checkpoint
+    itself once the DataFrame is garbage, if
+    ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.root = table_path(spark, "stages", uuid.uuid4().hex)
+        self._count = 0
+
+    def __enter__(self) -> Stages:
+        return self
+
+    def __exit__(self, *exc) -> None:
+        delete_tree(self.spark, self.root)
+
+    def write(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` as the next stage table and read it back."""
+        path = os.path.join(self.root, str(self._count))
+        self._count += 1
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def result(self, df: DataFrame) -> DataFrame:
+        """Detach ``df`` from the stage tables so that it outlives them."""
+        return df.checkpoint()
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` as a table in the shared work folder and read it back.
 
-    Used between rounds of iterative jobs and where one computed order must
-    be read twice. The read-back plan is a plain file scan with real file
-    statistics and no history, so neither lineage nor optimizer work grows
-    from round to round, and a lost executor re-reads files instead of
-    recomputing earlier rounds.
+    For results that are returned while still reading the table; steps that
+    end within one call use ``Stages``, which also removes what it wrote.
     """
     spark = df.sparkSession
-    path = os.path.join(work_root(spark), "cellarmatch", "stages", uuid.uuid4().hex)
+    path = table_path(spark, "stages", uuid.uuid4().hex)
     df.write.parquet(path)
     return spark.read.parquet(path)
