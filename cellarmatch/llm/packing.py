@@ -16,7 +16,6 @@ import os
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -33,8 +32,8 @@ from cellarmatch.session import Stages, materialize
 from cellarmatch.sources.tables import read_table
 
 CAPACITY = 2048
-END_OF_TEXT = 0
-CACHED_WORDS = 600_000  # per Python worker; about 200 bytes each
+CLOSING = bytes(4)  # id 0 ends a document
+CACHED_WORDS = 400_000  # per Python worker; about 200 bytes each
 
 
 class WordEncoder:
@@ -47,20 +46,19 @@ class WordEncoder:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
-        """The ids of each text and ``END_OF_TEXT``; a null text has only that."""
+        """The ids of each text and the closing one; a null text has only that."""
         split = [(t or "").split() for t in texts]
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
         new = list({w for words in split for w in words if w not in self.known})
         # Many words at once in one string would save little and lose their ends.
         for word, got in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = tuple(got.ids)
+            self.known[word] = np.array(got.ids, dtype="<u4").tobytes()
         for words in split:
-            yield np.fromiter(chain(chain.from_iterable(map(self.known.__getitem__, words)),
-                                    (END_OF_TEXT,)), dtype="<u4")
+            yield np.frombuffer(b"".join(map(self.known.__getitem__, words)) + CLOSING, dtype="<u4")
 
 
 @cache

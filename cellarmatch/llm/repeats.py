@@ -83,13 +83,16 @@ def _suspects(docs: DataFrame, doubtful: DataFrame, keep_text: bool) -> DataFram
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            text, places = batch.column("text").to_pylist(), batch.column("places")
-            split = [(t or "").encode("utf-8", "replace").split() for t in text]
-            kept = [t if keep_text or p.is_valid else None for t, p in zip(text, places)]
+            places, number, digests, kept = batch.column("places"), [], [], []
+            for text, place in zip(batch.column("text"), places):
+                text = text.as_py()
+                words = (text or "").encode("utf-8", "replace").split()
+                number.append(len(words))
+                digests.append(hashlib.sha256(b" ".join(words)).hexdigest())
+                kept.append(text if keep_text or place.is_valid else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc"), batch.column("id"), pa.array(kept, pa.string()), places,
-                 pa.array([len(w) for w in split], pa.int64()),
-                 pa.array([hashlib.sha256(b" ".join(w)).hexdigest() for w in split], pa.string())], schema.names)
+                 pa.array(number, pa.int64()), pa.array(digests, pa.string())], schema.names)
 
     source = docs.join(doubtful, "doc", "left").select("doc", "id", "text", "places")
     schema = StructType([*source.schema, StructField("n_words", LongType()), StructField("sha256", StringType())])
@@ -219,7 +222,8 @@ def _cut(suspects: DataFrame, ranges: DataFrame, keep_text: bool) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             removed, digests, texts = [], [], []
-            for text, cuts, digest in zip(*(batch.column(c).to_pylist() for c in ("text", "cuts", "sha256"))):
+            for row in zip(*(batch.column(c) for c in ("text", "cuts", "sha256"))):
+                text, cuts, digest = (value.as_py() for value in row)
                 count = 0
                 if cuts or keep_text:
                     words = np.array((text or "").encode("utf-8", "replace").split(), dtype=object)

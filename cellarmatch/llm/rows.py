@@ -12,7 +12,7 @@ from pyspark.sql.types import StructField, StructType
 
 # A batch from Spark holds up to 10,000 rows; long texts are handed to the
 # function in slices of about this many bytes so that its work arrays stay small.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 def annotate(df: DataFrame, read: str, work: Callable[[pa.Array], pa.StructArray],

@@ -26,7 +26,7 @@ from cellarmatch.llm.rows import annotate, struct_of
 from cellarmatch.sources.tables import read_table
 
 WORD_MARK = "▁"
-KNOWN_WORDS = 1_000_000  # counts remembered per Python worker; about 130 bytes each
+KNOWN_WORDS = 800_000  # counts remembered per Python worker; about 130 bytes each
 FOUND = StructType().add("n_words", LongType()).add("n_tokens", LongType())
 
 
