@@ -112,20 +112,30 @@ def _chosen(batch: pa.RecordBatch, size: int) -> Iterator[tuple[int, Words, list
 
 
 def _windows(suspects: DataFrame, size: int) -> DataFrame:
-    """Anchor, groups of the anchor and hash of every window in a doubtful stretch."""
+    """Anchor, groups of the anchor and hash of each window that two places share.
+
+    Hashes travel as one array for a stretch, which takes half the space of rows.
+    Those of an anchor with several groups are dealt out by the hash itself.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, words, chosen in _chosen(batch, size):
                 whole = words.runs(size).view(np.int64)
-                number = [c[2] for c in chosen]
+                rows = []
+                for _, first, number, anchor, groups in chosen:
+                    some = whole[first:first + number]
+                    part = some % groups
+                    rows += [(anchor, groups, p, some[part == p]) for p in (np.unique(part) if groups > 1 else (0,))]
+                ends = np.cumsum([0] + [len(r[3]) for r in rows]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(np.array([c[3] for c in chosen], np.int64), number)),
-                     pa.array(np.repeat(np.array([c[4] for c in chosen], np.int64), number)),
-                     pa.array(np.concatenate([whole[f:f + n] for _, f, n, _, _ in chosen] or [whole[:0]]))],
-                    ["anchor", "groups", "window"])
+                    [*(pa.array([r[k] for r in rows], pa.int64()) for k in range(3)),
+                     pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([whole[:0]] + [r[3] for r in rows])))],
+                    ["anchor", "groups", "part", "windows"])
 
-    return suspects.select("text", "places").mapInArrow(run, "anchor long, groups long, window long")
+    stretch = suspects.select("text", "places").mapInArrow(run, "anchor long, groups long, part long, windows array<long>")
+    return (stretch.repartition("anchor", "part").select("anchor", "part", "groups", F.explode("windows").alias("window"))
+            .groupBy("anchor", "part", "groups", "window").agg(F.count("*").alias("n")).where("n > 1"))
 
 
 def _texts(suspects: DataFrame, size: int) -> DataFrame:
@@ -264,8 +274,7 @@ def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", siz
                     .agg(F.collect_set(F.struct("first", "groups")).alias("places")))
         suspects = stages.write(_suspects(docs, doubtful, keep_text))
         some = suspects.where("places is not null")
-        windows = _windows(some, size).groupBy("anchor", "groups", "window").agg(F.count("*").alias("n")).where("n > 1")
-        ranges = _search(_texts(some, size), windows, size)
+        ranges = _search(_texts(some, size), _windows(some, size), size)
         return stages.result(_cut(suspects, ranges, keep_text))
 
 
