@@ -1,38 +1,60 @@
 """Candidate pairs from lists of nodes that may be alike, without all pairs of a list.
 
 Lists come from hashing, and a frequent value or a large group of copies makes some
-of them very long. Everybody is first paired with the smallest member of the list.
-Once these pairs are checked and connected, most lists hang together. Only where one
-does not are the members outside its largest connected part paired with the rest.
-All pairs that could still connect two components are among them.
+of them very long. Everybody is first paired with the list's centre, the member that
+meets most others: in a group of edited copies, that is close to the original. Once
+these pairs are checked and connected, most lists hang together. Only where one does
+not are the members outside its largest connected part paired with the rest. All
+pairs that could still connect two components are among them.
+
+Nodes carry ``trait``, small facts from which ``alike`` tells at once that most
+unrelated pairs cannot be similar.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellarmatch.session import Stages
+
+Alike = Callable[[Column, Column], Column]
+
+
+def shared_lists(posts: DataFrame, traits: DataFrame, stages: Stages) -> DataFrame:
+    """The rows (list, node) whose list has two nodes or more, with the list's centre
+    and the ``trait`` of both from ``traits`` (node, trait)."""
+    lists = posts.groupBy("list").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("members"))
+    shared = stages.write(posts.join(lists.where("low != high").select("list", "members"), "list"))
+    met = shared.groupBy("node").agg(F.sum("members").alias("met")).join(traits, "node")
+    known = stages.write(shared.select("list", "node").join(met, "node"))
+    centres = known.groupBy("list").agg(F.max_by("node", F.struct("met", "node")).alias("centre"))
+    return stages.write(known.join(centres, "list").join(
+        traits.select(F.col("node").alias("centre"), F.col("trait").alias("centre_trait")), "centre").drop("met"))
+
 
-def shared_lists(posts: DataFrame) -> DataFrame:
-    """The rows (list, node) whose list has two nodes or more, with its first node."""
-    lists = posts.groupBy("list").agg(F.min("node").alias("first"), F.max("node").alias("last"))
-    return posts.join(lists.where("first != last").drop("last"), "list")
+def _pair(one: str, other: str) -> list[Column]:
+    return [F.greatest(one, other).alias("a"), F.least(one, other).alias("b")]
 
 
-def first_pairs(posts: DataFrame) -> DataFrame:
-    """Every member a with the first member b of its list, each pair once."""
-    return posts.where("node != first").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct()
+def first_pairs(posts: DataFrame, alike: Alike) -> DataFrame:
+    """Every member a with the centre b of its list, each pair once."""
+    return (posts.where("node != centre").where(alike(F.col("trait"), F.col("centre_trait")))
+            .select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct())
 
 
-def open_pairs(posts: DataFrame, parts: DataFrame) -> DataFrame:
+def open_pairs(posts: DataFrame, parts: DataFrame, alike: Alike) -> DataFrame:
     """Pairs (a, b) in a common list that ``parts`` (node, root) does not connect,
     without those from ``first_pairs``."""
     known = posts.join(parts, "node", "left").select(
-        "list", "first", "node", F.coalesce("root", "node").alias("part"))
+        "list", "centre", "node", "trait", F.coalesce("root", "node").alias("part"))
     sizes = known.groupBy("list", "part").agg(F.count("*").alias("n"))
     lists = (sizes.groupBy("list").agg(F.max(F.struct("n", "part")).alias("largest"), F.count("*").alias("parts"))
              .where("parts > 1").select("list", F.col("largest.part").alias("largest")))
-    rest = known.join(lists, "list").where("part != largest").select(
-        "list", F.col("node").alias("one"), F.col("part").alias("one_part"))
-    return (rest.join(known, "list").where("part != one_part and one != first and node != first")
-            .select(F.greatest("one", "node").alias("a"), F.least("one", "node").alias("b")).distinct())
+    rest = known.join(lists, "list").where("part != largest and node != centre").select(
+        "list", F.col("node").alias("one"), F.col("part").alias("one_part"), F.col("trait").alias("one_trait"))
+    return (rest.join(known.where("node != centre"), "list")
+            .where("part != one_part").where(alike(F.col("one_trait"), F.col("trait")))
+            .select(*_pair("one", "node")).distinct())

@@ -6,7 +6,7 @@
    agree in many: at 85 % overlap fewer than one pair in 100,000 shares less than
    ``MATCHES`` of ``COORDINATES``. A pair that agrees in ``MATCHES`` of them meets in
    any ``COORDINATES - MATCHES + 1`` lists, so only this prefix is posted.
-3. In each list everybody is first compared with the list's smallest member alone.
+3. In each list everybody is first compared with the list's centre alone.
    Lists whose members then all hang together are skipped. In the others, members
    outside the largest connected part are compared with all that they are not yet
    connected to. So large groups of copies cost one comparison a member, and no
@@ -16,11 +16,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
@@ -96,15 +96,8 @@ def _confirm(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, f
     Texts travel to the group of b, sorted so that b's own comes first; it is held
     while the others stream past. A centre with many partners has several groups.
     """
-    sides = [classes.select(F.col("shingle_set").alias(x), F.col("signature").alias(f"{x}_signature"),
-                            F.col("n_shingles").alias(f"{x}_size")) for x in "ab"]
-    agreeing = F.aggregate(F.zip_with("a_signature", "b_signature", lambda x, y: (x == y).cast("int")),
-                           F.lit(0), lambda n, x: n + x)
-    likely = (pairs.join(sides[0], "a").join(sides[1], "b")
-              .where(F.least("a_size", "b_size") * 100 >= F.greatest("a_size", "b_size") * percent)
-              .where(agreeing >= MATCHES).select("a", "b"))
-    groups = likely.groupBy("b").agg(F.ceil(F.count("*") / MEMBERS).alias("groups"))
-    members = likely.join(groups, "b").select(
+    groups = pairs.groupBy("b").agg(F.ceil(F.count("*") / MEMBERS).alias("groups"))
+    members = pairs.join(groups, "b").select(
         "b", F.pmod(F.xxhash64("a"), "groups").alias("group"), F.col("a").alias("shingle_set"))
     centres = members.select("b", "group", F.col("b").alias("shingle_set")).distinct()
     wanted = (members.unionAll(centres).join(classes.select("shingle_set", "id"), "shingle_set")
@@ -132,6 +125,18 @@ def _confirm(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, f
     return texts.mapInArrow(compare, "a long, b long")
 
 
+def _may_overlap(percent: int) -> Callable[[Column, Column], Column]:
+    """Whether two classes have sizes that allow the overlap, and agree in enough coordinates."""
+
+    def alike(one: Column, other: Column) -> Column:
+        agreeing = F.aggregate(F.zip_with(one["signature"], other["signature"], lambda x, y: (x == y).cast("int")),
+                               F.lit(0), lambda n, x: n + x)
+        return ((F.least(one["size"], other["size"]) * 100 >= F.greatest(one["size"], other["size"]) * percent)
+                & (agreeing >= MATCHES))
+
+    return alike
+
+
 def near_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                    size: int = 5, percent: int = 80, fold: bool = True) -> DataFrame:
     """Group documents that share ``percent`` % or more of their distinct shingles
@@ -145,18 +150,19 @@ def near_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     A-Z as a-z.
     """
     docs = docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("body"), F.col(text).alias("text"))
+    alike = _may_overlap(percent)
     with Stages(docs.sparkSession) as stages:
         profiles = stages.write(_profiles(docs, size, fold))
         classes = stages.write(profiles.where("n_shingles > 0").groupBy("shingle_set").agg(
             F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")))
-        prefix = COORDINATES - MATCHES + 1
-        posts = stages.write(shared_lists(
-            classes.select(F.col("shingle_set").alias("node"),
-                           F.posexplode(F.slice("signature", 1, prefix)).alias("place", "value"))
-            .select(F.xxhash64("place", "value").alias("list"), "node")))
-        links = stages.write(_confirm(first_pairs(posts), classes, docs, size, fold, percent))
+        nodes = classes.withColumnRenamed("shingle_set", "node")
+        posts = shared_lists(
+            nodes.select("node", F.posexplode(F.slice("signature", 1, COORDINATES - MATCHES + 1)).alias("place", "value"))
+            .select(F.xxhash64("place", "value").alias("list"), "node"),
+            nodes.select("node", F.struct(F.col("n_shingles").alias("size"), "signature").alias("trait")), stages)
+        links = stages.write(_confirm(first_pairs(posts, alike), classes, docs, size, fold, percent))
         parts = components(links, stages)
-        more = stages.write(open_pairs(posts, parts))
+        more = stages.write(open_pairs(posts, parts, alike))
         if not more.isEmpty():
             parts = components(links.unionAll(_confirm(more, classes, docs, size, fold, percent)), stages)
         rooted = classes.join(parts.withColumnRenamed("node", "shingle_set"), "shingle_set", "left").select(

@@ -35,6 +35,24 @@ def shingles(line: Column) -> Column:
     return F.array_distinct(F.transform(runs, lambda run: F.xxhash64(run)))
 
 
+def sketch(hashes: Column) -> Column:
+    """The number of shingles, and the smallest and the largest of their hashes."""
+    ordered = F.array_sort(hashes)
+    return F.struct(F.size(hashes).alias("size"), F.slice(ordered, 1, SKETCH).alias("lowest"),
+                    F.slice(F.reverse(ordered), 1, SKETCH).alias("highest"))
+
+
+def may_overlap(one: Column, other: Column) -> Column:
+    """Whether two lines have sizes that allow the overlap, and share large hashes too.
+
+    The largest hashes are a second sample: similar lines share two of them as surely
+    as they share two of the smallest, and unrelated lines hardly ever do both.
+    """
+    least = F.least(one["size"], other["size"])
+    return ((least * 100 >= F.greatest(one["size"], other["size"]) * PERCENT)
+            & (F.size(F.array_intersect(one["highest"], other["highest"])) >= F.least(least, F.lit(2))))
+
+
 def bands(sketch: Column) -> Column:
     """Keys of the pairs in a sketch; a lone hash is a key itself."""
     pairs = [F.when(F.size(sketch) > j, F.xxhash64(sketch[i], F.get(sketch, F.lit(j))))
@@ -64,14 +82,15 @@ def near_lines(docs: DataFrame, stages: Stages) -> DataFrame:
     lines = _lines(docs)
     nodes = stages.write(lines.groupBy("node").agg(
         F.min(F.struct("id", "body", "place")).alias("first"), F.count("*").alias("n"),
-        F.first(F.slice(F.array_sort(shingles(F.col("line"))), 1, SKETCH)).alias("sketch")))
-    posts = stages.write(shared_lists(nodes.select(F.explode(bands(F.col("sketch"))).alias("list"), "node")))
+        F.first(sketch(shingles(F.col("line")))).alias("sketch")))
+    posts = shared_lists(nodes.select(F.explode(bands(F.col("sketch.lowest"))).alias("list"), "node"),
+                         nodes.select("node", F.col("sketch").alias("trait")), stages)
     wanted = posts.select("node").distinct()
     texts = stages.write(lines.join(wanted, "node").groupBy("node").agg(F.first("line").alias("line"))
                          .select("node", shingles(F.col("line")).alias("shingles")))
-    links = stages.write(_similar(first_pairs(posts), texts))
+    links = stages.write(_similar(first_pairs(posts, may_overlap), texts))
     parts = components(links, stages)
-    more = stages.write(open_pairs(posts, parts))
+    more = stages.write(open_pairs(posts, parts, may_overlap))
     if not more.isEmpty():
         parts = components(links.unionAll(_similar(more, texts)), stages)
 

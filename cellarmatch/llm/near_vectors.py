@@ -18,7 +18,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarmatch.llm.components import components
@@ -127,8 +127,9 @@ def near_vectors(table: DataFrame, cosine: float = 0.9, vec_id: str = "vec_id",
         rows = stages.write(table.select(F.monotonically_increasing_id().alias("node"), F.col(vec_id).alias("id"),
                                          F.col(vector).alias("vector")))
         vectors = rows.where(usable).select("node", "vector")
-        posts = stages.write(shared_lists(_hashed(vectors).select(F.explode("cells").alias("list"), "node").distinct()))
-        stars = stages.write(_cosines(first_pairs(posts), vectors).where(F.col("cosine") >= cosine))
+        posts = shared_lists(_hashed(vectors).select(F.explode("cells").alias("list"), "node").distinct(),
+                             vectors.select("node", F.size("vector").alias("trait")), stages)
+        stars = stages.write(_cosines(first_pairs(posts, Column.__eq__), vectors).where(F.col("cosine") >= cosine))
 
         # Half the linking angle; the last digits are left to rounding.
         inner = math.sqrt((1 + cosine) / 2) + 1e-9
@@ -136,7 +137,7 @@ def near_vectors(table: DataFrame, cosine: float = 0.9, vec_id: str = "vec_id",
         in_ball = [rows.select(F.col("node").alias(x)).join(balls.withColumnRenamed("node", x), x, "left")
                    .select(x, F.coalesce("root", x).alias(f"{x}_ball")) for x in "ab"]
         across = stars.join(in_ball[0], "a").join(in_ball[1], "b").where("a_ball != b_ball").select("a", "b")
-        met = _cosines(open_pairs(posts, balls), vectors).where(F.col("cosine") >= cosine).select("a", "b")
+        met = _cosines(open_pairs(posts, balls, Column.__eq__), vectors).where(F.col("cosine") >= cosine).select("a", "b")
         links = stages.write(across.unionAll(met).distinct())
 
         parts = components(links.unionAll(balls.select(F.col("node").alias("a"), F.col("root").alias("b"))), stages)
