@@ -123,7 +123,8 @@ def pack(counts: np.ndarray, capacity: int) -> dict[Configuration, int]:
     length ``n`` are all placed.
 
     The program is solved, rounded down and solved again for what is left, until
-    a solution adds little. Best fit places the rest.
+    a solution adds little. Best fit places the rest. With few pieces of each length
+    rounding can lose more than the program gains; then best fit places all.
     """
     plan: dict[Configuration, int] = {}
     left = counts.astype(np.int64).copy()
@@ -136,4 +137,4 @@ def pack(counts: np.ndarray, capacity: int) -> dict[Configuration, int]:
             break
     for filling, times in best_fit(left, capacity).items():
         plan[filling] = plan.get(filling, 0) + times
-    return plan
+    return min(plan, best_fit(counts, capacity), key=lambda p: sum(p.values()))

@@ -35,7 +35,7 @@ FOUND = (StructType().add("n_words", LongType()).add("n_hit", LongType())
          .add("items", ArrayType(StringType()))
          .add("word_ranges", ArrayType(LongType())))
 
-WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")  # in the original, with A-Z
 _NORMAL = bytes(b + 32 if 0x41 <= b <= 0x5A else b if 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A or b >= 0x80 else 0x20
                 for b in range(256))
 
