@@ -7,7 +7,9 @@ trees breadth-first, one DataFrame join per level:
 
 * every unsold item is the root of its own tree;
 * a requester of a frontier item who is not yet in any tree joins the tree
-  of one of those items (the smallest), so trees never share a vertex;
+  of one of those items, so trees never share a vertex. A hash of person and
+  item picks it, which spreads a crowd that requests many of the items evenly
+  over their trees, so that one search can sell them all;
 * a newly reached person with room ends their tree: one such person per
   tree is chosen, and the tree stops growing;
 * the items held by newly reached full persons form the next frontier.
@@ -17,8 +19,7 @@ paths are vertex-disjoint, so all are flipped at once by walking parents
 back, one join per level. A search that ends no tree proves the allocation
 maximal: the persons reached and the items not reached cover every edge,
 and ``cap * persons + items`` equals the allocation's size (Konig's
-theorem for b-matchings). That equality is checked, never assumed; hitting
-a search or level limit raises instead of returning an unproven result.
+theorem for b-matchings). That equality is checked, never assumed.
 
 Each level and each phase is written to the checkpoint folder, so lineage
 stays short and a lost executor only costs the current level.
@@ -27,6 +28,7 @@ stays short and a lost executor only costs the current level.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -34,9 +36,11 @@ from pyspark.sql import functions as F
 from cellarmatch.operators.cap import DEFAULT_CAP, held_counts
 from cellarmatch.session import materialize
 
+MOST_PARTS = 8  # written lists of visited persons before they are written as one
+
 
 class NotProvenMaximal(RuntimeError):
-    """Raised when the search stops before it can prove maximality."""
+    """Raised when the cover does not prove the result maximal."""
 
 
 @dataclass
@@ -59,7 +63,7 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def _search(edges: DataFrame, matched: DataFrame, cap: int, max_levels: int):
+def _search(edges: DataFrame, matched: DataFrame, cap: int):
     """Grow alternating trees from every unsold item.
 
     Returns (visited persons, visited items, ends) where visited persons are
@@ -77,13 +81,14 @@ def _search(edges: DataFrame, matched: DataFrame, cap: int, max_levels: int):
                                        F.col("item").alias("root")))
     item_levels = [frontier]
     person_levels: list[DataFrame] = []
+    visited: list[DataFrame] = []
     end_levels: list[DataFrame] = []
-    for _ in range(max_levels):
+    while True:
         reached = frontier.select("item", "root").join(edges.select("person", "item"), "item")
-        if person_levels:
-            reached = reached.join(_union(person_levels).select("person"), "person", "left_anti")
+        if visited:
+            reached = reached.join(_union(visited), "person", "left_anti")
         level = (reached.groupBy("person")
-                 .agg(F.min(F.struct("item", "root")).alias("p"))
+                 .agg(F.min(F.struct(F.xxhash64("person", "item"), "item", "root")).alias("p"))
                  .select("person", F.col("p.item").alias("parent_item"),
                          F.col("p.root").alias("root"))
                  .join(held, "person", "left")
@@ -97,6 +102,9 @@ def _search(edges: DataFrame, matched: DataFrame, cap: int, max_levels: int):
         if reached_count == 0:
             break
         person_levels.append(new_persons.drop("has_room"))
+        visited.append(new_persons.select("person"))
+        if len(visited) > MOST_PARTS:
+            visited = [materialize(_union(visited))]
         level_ends = (new_persons.where("has_room")
                       .groupBy("root").agg(F.min("person").alias("person")))
         if with_room:
@@ -108,8 +116,6 @@ def _search(edges: DataFrame, matched: DataFrame, cap: int, max_levels: int):
         frontier = (growing.join(holders, "person")
                     .select("item", F.col("person").alias("parent_person"), "root"))
         item_levels.append(frontier)
-    else:
-        raise NotProvenMaximal(f"search did not finish within {max_levels} levels")
     persons = _union(person_levels) if person_levels else None
     ends = materialize(_union(end_levels)) if end_levels else None
     # Path walks and the cover look items up many times: write them once.
@@ -117,11 +123,11 @@ def _search(edges: DataFrame, matched: DataFrame, cap: int, max_levels: int):
 
 
 def _flip(edges: DataFrame, matched: DataFrame, persons: DataFrame, items: DataFrame,
-          ends: DataFrame, max_levels: int) -> DataFrame:
+          ends: DataFrame) -> DataFrame:
     """Flip every augmenting path ending at ``ends``."""
     step = ends.select("person")
     hops: list[DataFrame] = []
-    for _ in range(max_levels):
+    while True:
         hop = materialize(step.join(persons.select("person", "parent_item"), "person"))
         hops.append(hop)
         step = (hop.join(items.select(F.col("item").alias("parent_item"), "parent_person"),
@@ -130,8 +136,6 @@ def _flip(edges: DataFrame, matched: DataFrame, persons: DataFrame, items: DataF
                 .select(F.col("parent_person").alias("person")))
         if step.isEmpty():
             break
-    else:
-        raise NotProvenMaximal(f"path walk did not finish within {max_levels} levels")
     moved = _union(hops).select("person", F.col("parent_item").alias("item"))
     kept = matched.join(moved.select("item"), "item", "left_anti")
     added = moved.join(edges, ["person", "item"]).select("seq", "person", "item")
@@ -150,13 +154,16 @@ def cover_of(edges: DataFrame, persons: DataFrame | None, items: DataFrame, cap:
     return reached.unionByName(unreached)
 
 
-def maximize(requests: DataFrame, start: DataFrame, cap: int = DEFAULT_CAP,
-             max_searches: int = 10_000, max_levels: int = 100_000) -> MaximumResult:
-    """Grow ``start`` (a valid allocation) to a proven maximum."""
+def maximize(requests: DataFrame, start: DataFrame, cap: int = DEFAULT_CAP) -> MaximumResult:
+    """Grow ``start`` (a valid allocation) to a proven maximum.
+
+    Every level reaches a new person and every search but the last sells
+    another item, so both loops end.
+    """
     edges = materialize(request_edges(requests))
     matched = materialize(start.select("seq", "person", "item"))
-    for search in range(1, max_searches + 1):
-        persons, items, ends = _search(edges, matched, cap, max_levels)
+    for search in count(1):
+        persons, items, ends = _search(edges, matched, cap)
         if ends is None or ends.isEmpty():
             cover = materialize(cover_of(edges, persons, items, cap))
             sold = matched.count()
@@ -165,5 +172,4 @@ def maximize(requests: DataFrame, start: DataFrame, cap: int = DEFAULT_CAP,
                 raise NotProvenMaximal(
                     f"cover weighs {weight} but {sold} are sold; the allocation is not proven maximal")
             return MaximumResult(matched, cover, sold, search)
-        matched = materialize(_flip(edges, matched, persons, items, ends, max_levels))
-    raise NotProvenMaximal(f"no proof of maximality within {max_searches} searches")
+        matched = materialize(_flip(edges, matched, persons, items, ends))

@@ -16,6 +16,9 @@ deep.
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +27,8 @@ from cellarmatch.operators.award import award_items
 from cellarmatch.operators.cap import DEFAULT_CAP, cap_per_person, held_counts
 from cellarmatch.session import materialize
 
+MOST_PARTS = 16  # written pieces of a result before they are written as one
+
 
 def open_requests(requests: DataFrame, allocation: DataFrame, cap: int = DEFAULT_CAP) -> DataFrame:
     """Requests whose item is unsold and whose person has room, with ``held``."""
@@ -44,26 +49,31 @@ def refill_round(open_rows: DataFrame, cap: int = DEFAULT_CAP, rule: str = "comp
 
 
 def refill(requests: DataFrame, allocation: DataFrame | None = None, cap: int = DEFAULT_CAP,
-           rule: str = "compat", max_rounds: int = 10_000) -> DataFrame:
+           rule: str = "compat") -> DataFrame:
     """``seq, person, item, round``: the allocation after all refill rounds.
 
-    ``allocation`` is round 1; it defaults to the two-pass allocation.
+    ``allocation`` is round 1; it defaults to the two-pass allocation. Each
+    round sells at least one item of the pool, which ends the loop.
     """
     if allocation is None:
         allocation = allocate(requests, cap, rule)
-    result = materialize(allocation.select("seq", "person", "item").withColumn(
-        "round", F.lit(1).cast("bigint")))
-    pool = requests.select("seq", "person", "item")
-    for round_no in range(2, max_rounds + 1):
-        pool = materialize(open_requests(pool, result, cap))
+    sold = [materialize(allocation.select("seq", "person", "item").withColumn(
+        "round", F.lit(1).cast("bigint")))]
+    pool = materialize(open_requests(requests.select("seq", "person", "item"), sold[0], cap))
+    for round_no in count(2):
         added = materialize(refill_round(pool, cap, rule).withColumn(
             "round", F.lit(round_no).cast("bigint")))
         if added.isEmpty():
-            return result
-        # A union of written pieces: reading it never recomputes a round.
-        result = result.unionByName(added)
-        pool = pool.select("seq", "person", "item")
-    raise RuntimeError(f"refill did not settle within {max_rounds} rounds")
+            return reduce(DataFrame.unionByName, sold)
+        sold.append(added)
+        if len(sold) > MOST_PARTS:
+            sold = [materialize(reduce(DataFrame.unionByName, sold))]
+        # Only what the last round sold can close a request of the pool.
+        gained = held_counts(added).withColumnRenamed("held", "gained")
+        pool = materialize(
+            pool.join(added.select("item"), "item", "left_anti").join(gained, "person", "left")
+            .withColumn("held", F.col("held") + F.coalesce("gained", F.lit(0))).drop("gained")
+            .where(F.col("held") < cap))
 
 
 def refill_summary(refilled: DataFrame) -> DataFrame:

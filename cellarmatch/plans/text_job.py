@@ -22,7 +22,7 @@ from cellarmatch.session import materialize
 from cellarmatch.sources.sinks import report_lines, write_report, write_table
 from cellarmatch.sources.tables import read_table
 from cellarmatch.sources.wish_text import (arrival_key, dropped_request_lines,
-                                           parse_request_lines, tokenized)
+                                           parse_request_lines, read_wish_files, tokenized)
 
 # ---------------------------------------------------------------- SQL
 TOKENS_SQL = r"""
@@ -106,14 +106,14 @@ def wish_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "wish_lines")
 
 
-def text_requests(lines: DataFrame) -> DataFrame:
+def text_requests(lines: DataFrame, byte_order_mark_rule: bool = True) -> DataFrame:
     """Parsed lines as requests, ``seq`` being the arrival key."""
-    return parse_request_lines(lines).withColumn("seq", arrival_key())
+    return parse_request_lines(lines, byte_order_mark_rule).withColumn("seq", arrival_key())
 
 
-def text_allocation(lines: DataFrame, cap: int = CAP) -> DataFrame:
+def text_allocation(lines: DataFrame, cap: int = CAP, byte_order_mark_rule: bool = True) -> DataFrame:
     """``file_name, line_no, person, item`` of every sold item."""
-    return allocate(text_requests(lines), cap).select(
+    return allocate(text_requests(lines, byte_order_mark_rule), cap).select(
         F.col("seq.file_name").alias("file_name"), F.col("seq.line_no").alias("line_no"),
         "person", "item")
 
@@ -171,6 +171,14 @@ def allocate_text_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_report(report_lines(alloc), output_path(spark, "text_report", data_dir))
 
 
+def allocate_files_to_report(spark: SparkSession, folder: str, report: str) -> DataFrame:
+    """Whole job from raw files: read the wish files in ``folder``, allocate with
+    cap 3 and write the report to ``report``. A missing folder raises an error."""
+    lines = read_wish_files(spark, folder)
+    alloc = materialize(text_allocation(lines, byte_order_mark_rule=False))
+    return write_report(report_lines(alloc), report)
+
+
 def text_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of stage counts for the text job."""
     lines = wish_lines(spark, data_dir)

@@ -71,6 +71,13 @@ def delete_tree(spark: SparkSession, path: str) -> None:
     target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path of any store is a folder; false if there is nothing."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return store.exists(target) and store.getFileStatus(target).isDirectory()
+
+
 class Stages:
     """Stage tables of one run: written, read back, and removed at the end.
 

@@ -18,20 +18,20 @@ from cellarmatch.session import materialize
 PARSED_COLUMNS = ["file_name", "line_no", "person", "item"]
 DROPPED_COLUMNS = ["file_name", "line_no", "line", "tokens", "reason"]
 
-_ROW_BITS = 33
-
 
 def read_wish_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files into ``file_name, line_no, line``.
+    """Read text files, in subfolders too, into ``file_name, line_no, line``.
+
+    A line ends at LF, CR or CRLF. The reader drops a byte-order mark at the start
+    of a file, so parse the result with ``byte_order_mark_rule=False``.
 
     Spark splits large files and packs small ones into one task, so line
     numbers are built from each split's own row order: a row's position in
-    its split plus the line count of the file's earlier splits. The split
-    table has one row per split, so it is broadcast. The read is written to
-    the checkpoint folder once so both uses see the same rows.
+    its split plus the line count of the file's earlier splits. The read is
+    written to the checkpoint folder once so both uses see the same rows.
     A missing path raises an error.
     """
-    raw = materialize(spark.read.text(path).select(
+    raw = materialize(spark.read.option("recursiveFileLookup", True).text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.col("value").alias("line"),
@@ -42,7 +42,7 @@ def read_wish_files(spark: SparkSession, path: str) -> DataFrame:
                   Window.partitionBy("file_name").orderBy("_block")
                   .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
               .select("file_name", "_block", "_first", "_offset"))
-    numbered = raw.join(F.broadcast(splits), ["file_name", "_block"])
+    numbered = raw.join(splits, ["file_name", "_block"])
     line_no = (F.col("_offset") + F.col("_mono") - F.col("_first") + 1).cast("bigint")
     return numbered.select("file_name", line_no.alias("line_no"), "line")
 

@@ -8,9 +8,12 @@ job again resumes from its saved progress.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cellarmatch.plans.common import output_path, requests
+from cellarmatch.session import is_folder
 from cellarmatch.streaming import pipelines
 
 
@@ -18,11 +21,18 @@ def _paths(spark: SparkSession, job: str, data_dir: str, *names: str) -> list[st
     return [output_path(spark, f"streams/{job}/{n}", data_dir) for n in names]
 
 
+def _source(spark: SparkSession, data_dir: str, table: str) -> tuple[str, str]:
+    """The folder to watch for a table and the names of its files: the table's own
+    folder if Spark wrote it as part files, else the folder that holds its one file."""
+    path = os.path.join(data_dir, f"{table}.parquet")
+    return (path, "*.parquet") if is_folder(spark, path) else (data_dir, f"{table}.parquet")
+
+
 def stream_ingest_wishes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the wishes feed into the request table, each seq once."""
     table, quarantine, ckpt = _paths(spark, "ingest_wishes", data_dir,
                                      "requests", "quarantine", "checkpoint")
-    pipelines.ingest_wishes(spark, data_dir, "wishes.parquet", table, quarantine, ckpt)
+    pipelines.ingest_wishes(spark, *_source(spark, data_dir, "wishes"), table, quarantine, ckpt)
     return spark.read.parquet(table)
 
 
@@ -30,14 +40,14 @@ def stream_ingest_wish_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse wish lines as they arrive into the request table and quarantine."""
     table, quarantine, ckpt = _paths(spark, "ingest_wish_lines", data_dir,
                                      "requests", "quarantine", "checkpoint")
-    pipelines.ingest_wish_lines(spark, data_dir, "wish_lines.parquet", table, quarantine, ckpt)
+    pipelines.ingest_wish_lines(spark, *_source(spark, data_dir, "wish_lines"), table, quarantine, ckpt)
     return spark.read.parquet(table)
 
 
 def streaming_item_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item demand kept current over the wishes feed."""
     table, ckpt = _paths(spark, "item_demand", data_dir, "demand", "checkpoint")
-    pipelines.item_demand(spark, data_dir, "wishes.parquet", table, ckpt)
+    pipelines.item_demand(spark, *_source(spark, data_dir, "wishes"), table, ckpt)
     return spark.read.parquet(table)
 
 
@@ -45,13 +55,13 @@ def streaming_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The allocation republished after every batch of the wishes feed."""
     reqs, published, ckpt = _paths(spark, "allocation", data_dir,
                                    "requests", "allocation", "checkpoint")
-    pipelines.allocation(spark, data_dir, "wishes.parquet", reqs, published, ckpt)
+    pipelines.allocation(spark, *_source(spark, data_dir, "wishes"), reqs, published, ckpt)
     return spark.read.parquet(published)
 
 
 def stream_validate_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdicts of submitted reports, updated as their lines stream in."""
     lines, verdicts, ckpt = _paths(spark, "validate", data_dir, "lines", "verdicts", "checkpoint")
-    pipelines.validate_stream(spark, data_dir, "report_lines.parquet",
+    pipelines.validate_stream(spark, *_source(spark, data_dir, "report_lines"),
                               requests(spark, data_dir), lines, verdicts, ckpt)
     return pipelines.current_verdicts(spark, verdicts)
