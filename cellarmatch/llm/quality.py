@@ -189,7 +189,10 @@ def train(texts: pa.Array, abusive: Sequence[int]) -> np.ndarray:
     first = np.sort(np.unique(np.concatenate(copies), return_index=True)[1])
     place = np.full(len(texts), -1)
     place[first] = np.arange(len(first))
-    text, feature = place[text[place[text] >= 0]], feature[place[text] >= 0]
+    # Rare features tell nothing and are most of all: without them little memory is needed.
+    used = (place[text] >= 0) & (np.bincount(feature, minlength=1 << BITS) >= 3)[feature]
+    text, feature = place[text[used]].astype(np.int32), feature[used]
+    del parts, used
     votes = noise_votes(np.concatenate(stats)[first]), abuse_votes(text, feature, np.asarray(abusive)[first])
     return np.stack([train_scorer(text, feature, estimate_labels(v)[0]) for v in votes])
 
