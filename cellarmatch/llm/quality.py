@@ -13,7 +13,7 @@ Two traits are scored apart: ``noise`` (symbols, tables, repetition, shouting) a
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -217,10 +217,23 @@ def score_quality(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id
               .where("id is not null").orderBy(F.xxhash64("id"), "id", "toxic").limit(sample))
     rows = (docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
             .join(F.broadcast(chosen), "id").orderBy(F.xxhash64("id"), "id").limit(sample)
-            .select("text", "toxic").toArrow())
-    texts = rows["text"].combine_chunks() if rows.num_rows else pa.array([], pa.string())
-    weights = docs.sparkSession.sparkContext.broadcast(
-        train(texts, rows["toxic"].to_numpy()).astype(np.float32))
+            .select("text", "toxic"))
+
+    def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sampled = pa.Table.from_batches(list(batches), pa.schema([("text", pa.string()), ("toxic", pa.int64())]))
+        weights = train(sampled["text"].combine_chunks(), sampled["toxic"].to_numpy())
+        for trait, found in zip(TRAITS, weights):
+            used = np.flatnonzero(found)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([trait]), pa.array([used], pa.list_(pa.int64())), pa.array([found[used]], pa.list_(pa.float64()))],
+                ["trait", "place", "weight"])
+
+    # One task holds the sample, which is bounded; only the weights in use come back.
+    fitted = np.zeros((len(TRAITS), (1 << BITS) + 1), dtype=np.float32)
+    for row in (rows.withColumn("toxic", F.col("toxic").cast("long")).coalesce(1)
+                .mapInArrow(fit, "trait string, place array<long>, weight array<double>").collect()):
+        fitted[TRAITS.index(row["trait"]), row["place"]] = row["weight"]
+    weights = docs.sparkSession.sparkContext.broadcast(fitted)
 
     def work(column: pa.Array) -> pa.StructArray:
         scores = np.concatenate([score(words, weights.value) for _, words in split_words(column, NOT_LETTER, fold=True)])
