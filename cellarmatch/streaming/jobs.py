@@ -3,7 +3,8 @@
 Each job streams its input table's files, keeps its state and outputs under
 the shared work folder (one set per input folder), and returns the
 published result once every available file has been processed. Running a
-job again resumes from its saved progress.
+job again resumes from its saved progress, unless a file that it has read was
+replaced or removed since: then it starts anew, beside its earlier results.
 """
 
 from __future__ import annotations
@@ -11,14 +12,29 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cellarmatch.plans.common import output_path, requests
 from cellarmatch.session import is_folder
 from cellarmatch.streaming import pipelines
 
 
-def _paths(spark: SparkSession, job: str, data_dir: str, *names: str) -> list[str]:
-    return [output_path(spark, f"streams/{job}/{n}", data_dir) for n in names]
+def _paths(spark: SparkSession, job: str, data_dir: str, source: tuple[str, str], *names: str) -> list[str]:
+    """Where the job keeps its state and outputs for the table as it stands now."""
+    folder, pattern = source
+    same = ["path", "modificationTime", "length"]
+    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder).select(same)
+    log, start = output_path(spark, f"streams/{job}/files", data_dir), 0
+    if is_folder(spark, log):
+        seen = spark.read.parquet(log)
+        start = seen.agg(F.max("start")).first()[0] or 0
+        read = seen.where(F.col("start") == start)
+        if read.join(files, same, "left_anti").isEmpty():
+            files = files.join(read, same, "left_anti")
+        else:
+            start += 1
+    files.withColumn("start", F.lit(start)).write.mode("append").parquet(log)
+    return [output_path(spark, f"streams/{job}/{start}/{n}", data_dir) for n in names]
 
 
 def _source(spark: SparkSession, data_dir: str, table: str) -> tuple[str, str]:
@@ -30,38 +46,43 @@ def _source(spark: SparkSession, data_dir: str, table: str) -> tuple[str, str]:
 
 def stream_ingest_wishes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the wishes feed into the request table, each seq once."""
-    table, quarantine, ckpt = _paths(spark, "ingest_wishes", data_dir,
+    source = _source(spark, data_dir, "wishes")
+    table, quarantine, ckpt = _paths(spark, "ingest_wishes", data_dir, source,
                                      "requests", "quarantine", "checkpoint")
-    pipelines.ingest_wishes(spark, *_source(spark, data_dir, "wishes"), table, quarantine, ckpt)
+    pipelines.ingest_wishes(spark, *source, table, quarantine, ckpt)
     return spark.read.parquet(table)
 
 
 def stream_ingest_wish_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse wish lines as they arrive into the request table and quarantine."""
-    table, quarantine, ckpt = _paths(spark, "ingest_wish_lines", data_dir,
+    source = _source(spark, data_dir, "wish_lines")
+    table, quarantine, ckpt = _paths(spark, "ingest_wish_lines", data_dir, source,
                                      "requests", "quarantine", "checkpoint")
-    pipelines.ingest_wish_lines(spark, *_source(spark, data_dir, "wish_lines"), table, quarantine, ckpt)
+    pipelines.ingest_wish_lines(spark, *source, table, quarantine, ckpt)
     return spark.read.parquet(table)
 
 
 def streaming_item_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item demand kept current over the wishes feed."""
-    table, ckpt = _paths(spark, "item_demand", data_dir, "demand", "checkpoint")
-    pipelines.item_demand(spark, *_source(spark, data_dir, "wishes"), table, ckpt)
+    source = _source(spark, data_dir, "wishes")
+    table, ckpt = _paths(spark, "item_demand", data_dir, source, "demand", "checkpoint")
+    pipelines.item_demand(spark, *source, table, ckpt)
     return spark.read.parquet(table)
 
 
 def streaming_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The allocation republished after every batch of the wishes feed."""
-    reqs, published, ckpt = _paths(spark, "allocation", data_dir,
+    source = _source(spark, data_dir, "wishes")
+    reqs, published, ckpt = _paths(spark, "allocation", data_dir, source,
                                    "requests", "allocation", "checkpoint")
-    pipelines.allocation(spark, *_source(spark, data_dir, "wishes"), reqs, published, ckpt)
+    pipelines.allocation(spark, *source, reqs, published, ckpt)
     return spark.read.parquet(published)
 
 
 def stream_validate_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdicts of submitted reports, updated as their lines stream in."""
-    lines, verdicts, ckpt = _paths(spark, "validate", data_dir, "lines", "verdicts", "checkpoint")
-    pipelines.validate_stream(spark, *_source(spark, data_dir, "report_lines"),
+    source = _source(spark, data_dir, "report_lines")
+    lines, verdicts, ckpt = _paths(spark, "validate", data_dir, source, "lines", "verdicts", "checkpoint")
+    pipelines.validate_stream(spark, *source,
                               requests(spark, data_dir), lines, verdicts, ckpt)
     return pipelines.current_verdicts(spark, verdicts)

@@ -13,7 +13,7 @@ from cellarmatch.operators.counts import item_demand
 from cellarmatch.operators.submissions import validate_submissions
 from cellarmatch.sources.feeds import clean_requests, null_id_rows
 from cellarmatch.sources.wish_text import dropped_request_lines, parse_request_lines
-from cellarmatch.streaming import pipelines
+from cellarmatch.streaming import jobs, pipelines
 from tests.oracle import rows_of
 
 
@@ -118,3 +118,11 @@ def test_submission_verdicts_follow_late_lines(spark, scratch, mid_dir):
                               max_files_per_trigger=1)
     report = spark.read.parquet(os.path.join(mid_dir, "report_lines.parquet"))
     same(pipelines.current_verdicts(spark, verdicts), validate_submissions(report, r))
+
+
+def test_a_replaced_table_is_read_anew(spark, scratch, small_dir):
+    wishes = spark.read.parquet(os.path.join(small_dir, "wishes.parquet"))
+    for rows in (wishes.where("seq % 2 = 0"), wishes.where("seq % 2 = 1")):
+        rows.repartition(2).write.mode("overwrite").parquet(os.path.join(scratch, "wishes.parquet"))
+        for _ in range(2):  # the second run finds nothing new
+            same(jobs.stream_ingest_wishes(spark, scratch), clean_requests(rows))
