@@ -13,6 +13,8 @@ of a length takes the k-th place that the plan has for this length.
 from __future__ import annotations
 
 import os
+import re
+import struct
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
@@ -34,6 +36,13 @@ from cellarmatch.sources.tables import read_table
 CAPACITY = 2048
 CLOSING = bytes(4)  # id 0 ends a document
 CACHED_WORDS = 400_000  # per Python worker; about 200 bytes each
+COMMON_WORD = re.compile(r"([a-zß-öø-ÿ]+)([!-&(-/:;=?@]*)")
+# The vocabulary spells bytes as characters: those that do not print, in order, as U+0100 on.
+SPELLING = dict(zip([*range(33), *range(127, 161), 173], range(256, 324)))
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class WordEncoder:
@@ -41,11 +50,14 @@ class WordEncoder:
 
     The tokenizer drops white space and never joins across it, so the ids of a
     text are those of its words in order. Most words of a corpus are repeats.
+    It also folds case and parts letters from punctuation, so a new word of Latin
+    letters goes to the vocabulary's merges at once, without those two steps.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         self.tokenizer = Tokenizer.from_file(path)
+        self.merges = self.tokenizer.model.tokenize
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
@@ -53,13 +65,24 @@ class WordEncoder:
         split = [(t or "").split() for t in texts]
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        new = list({w for words in split for w in words if w not in self.known})
-        # Many words at once in one string would save little and lose their ends.
-        for word, got in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(got.ids, dtype="<u4").tobytes()
+        other = []
+        for word in {w for words in split for w in words if w not in self.known}:
+            if parts := COMMON_WORD.fullmatch(word.lower()):
+                self.known[word] = self._merged(parts[1]) + self._merged(parts[2])
+            else:
+                other.append(word)
+        for word, got in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
+            self.known[word] = _packed(got.ids)
         for words in split:
             yield np.frombuffer(b"".join(map(self.known.__getitem__, words)) + CLOSING, dtype="<u4")
 
+    def _merged(self, part: str) -> bytes:
+        """The ids of a run of small letters or of punctuation."""
+        if part not in self.known:
+            spelled = part if part.isascii() else part.encode().decode("latin-1").translate(SPELLING)
+            self.known[part] = _packed([t.id for t in self.merges(spelled)])
+        return self.known[part]
+
 
 @cache
 def encoder(path: str) -> WordEncoder:
