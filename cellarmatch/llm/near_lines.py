@@ -1,9 +1,14 @@
 """Remove lines that repeat, word for word or nearly, anywhere in a corpus.
 
 A line's shingles are the runs of up to ``SHINGLE`` characters that begin with a
-word, lower-cased. Lines with equal text are one node. Each node's signature is
-its ``SKETCH`` smallest shingle hashes, and its bands are the pairs among them: two
-lines with 80 % of their shingles in common share such a pair in 998 of 1000 cases.
+word, lower-cased. In a word longer than that, which may be a link, a key or a whole
+line of Chinese, there is also one at each character. As a word has about ``LETTERS``
+characters, a shingle at its beginning counts as much as that many inner ones.
+
+Lines with equal text are one node. Each node's signature is its ``SKETCH`` smallest
+shingle hashes, with one in ``LETTERS`` of the inner shingles, and its bands are the
+pairs among them: two lines with 80 % of their shingles in common share such a pair
+in 998 of 1000 cases, or a little less often if they are mostly long words.
 Lines in a common band are compared on their whole shingle sets, and the similar
 ones are joined into components. The first line of a component stays, by document
 id and position; the others are cut out of their documents.
@@ -26,19 +31,36 @@ from cellarmatch.sources.tables import read_table
 SHINGLE = 10
 SKETCH = 5
 PERCENT = 80
+LETTERS = 5
 WORD_BEGINNINGS = rf"(?s)(?<!\S)(?=(\S.{{0,{SHINGLE - 1}}}))"
+LONG_WORDS = rf"(\S{{{SHINGLE + 1},}})"
+EVERYWHERE = rf"(?s)(?=(.{{1,{SHINGLE}}}))"
+
+
+def _hashes(runs: Column) -> Column:
+    return F.array_distinct(F.transform(runs, lambda run: F.xxhash64(run)))
 
 
 def shingles(line: Column) -> Column:
     """Distinct hashes of the character runs that begin at a word."""
-    runs = F.regexp_extract_all(F.lower(line), F.lit(WORD_BEGINNINGS), F.lit(1))
-    return F.array_distinct(F.transform(runs, lambda run: F.xxhash64(run)))
+    return _hashes(F.regexp_extract_all(F.lower(line), F.lit(WORD_BEGINNINGS), F.lit(1)))
+
+
+def inner_shingles(line: Column) -> Column:
+    """Distinct hashes of the character runs at every place of the long words."""
+    words = F.regexp_extract_all(F.lower(line), F.lit(LONG_WORDS), F.lit(1))
+    return _hashes(F.flatten(F.transform(words, lambda word: F.regexp_extract_all(word, F.lit(EVERYWHERE), F.lit(1)))))
+
+
+def weight(hashes: Column, inner: Column) -> Column:
+    """What a set of shingles counts."""
+    return F.size(hashes) * LETTERS + F.size(inner)
 
 
-def sketch(hashes: Column) -> Column:
-    """The number of shingles, and the smallest and the largest of their hashes."""
-    ordered = F.array_sort(hashes)
-    return F.struct(F.size(hashes).alias("size"), F.slice(ordered, 1, SKETCH).alias("lowest"),
+def sketch(hashes: Column, inner: Column) -> Column:
+    """The weight of the shingles, and the smallest and the largest of their hashes."""
+    ordered = F.array_sort(F.array_union(hashes, F.filter(inner, lambda x: x % LETTERS == 0)))
+    return F.struct(weight(hashes, inner).alias("size"), F.slice(ordered, 1, SKETCH).alias("lowest"),
                     F.slice(F.reverse(ordered), 1, SKETCH).alias("highest"))
 
 
@@ -49,8 +71,9 @@ def may_overlap(one: Column, other: Column) -> Column:
     as they share two of the smallest, and unrelated lines hardly ever do both.
     """
     least = F.least(one["size"], other["size"])
+    fewest = F.least(F.size(one["highest"]), F.size(other["highest"]), F.lit(2))
     return ((least * 100 >= F.greatest(one["size"], other["size"]) * PERCENT)
-            & (F.size(F.array_intersect(one["highest"], other["highest"])) >= F.least(least, F.lit(2))))
+            & (F.size(F.array_intersect(one["highest"], other["highest"])) >= fewest))
 
 
 def bands(sketch: Column) -> Column:
@@ -69,10 +92,12 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Those of the pairs (a, b) with enough shingles in common."""
-    sides = [texts.select(F.col("node").alias(x), F.col("shingles").alias(f"{x}_shingles")) for x in "ab"]
-    shared = F.size(F.array_intersect("a_shingles", "b_shingles"))
+    sides = [texts.select(F.col("node").alias(x), F.col("shingles").alias(f"{x}_shingles"), F.col("inner").alias(f"{x}_inner"))
+             for x in "ab"]
+    shared = weight(F.array_intersect("a_shingles", "b_shingles"), F.array_intersect("a_inner", "b_inner"))
+    total = weight(F.col("a_shingles"), F.col("a_inner")) + weight(F.col("b_shingles"), F.col("b_inner"))
     return (pairs.join(sides[0], "a").join(sides[1], "b")
-            .where(shared * 100 >= (F.size("a_shingles") + F.size("b_shingles") - shared) * PERCENT)
+            .where(shared * 100 >= (total - shared) * PERCENT)
             .select("a", "b"))
 
 
@@ -82,12 +107,12 @@ def near_lines(docs: DataFrame, stages: Stages) -> DataFrame:
     lines = _lines(docs)
     nodes = stages.write(lines.groupBy("node").agg(
         F.min(F.struct("id", "body", "place")).alias("first"), F.count("*").alias("n"),
-        F.first(sketch(shingles(F.col("line")))).alias("sketch")))
+        F.first(sketch(shingles(F.col("line")), inner_shingles(F.col("line")))).alias("sketch")))
     posts = shared_lists(nodes.select(F.explode(bands(F.col("sketch.lowest"))).alias("list"), "node"),
                          nodes.select("node", F.col("sketch").alias("trait")), stages)
     wanted = posts.select("node").distinct()
     texts = stages.write(lines.join(wanted, "node").groupBy("node").agg(F.first("line").alias("line"))
-                         .select("node", shingles(F.col("line")).alias("shingles")))
+                         .select("node", shingles(F.col("line")).alias("shingles"), inner_shingles(F.col("line")).alias("inner")))
     links = stages.write(_similar(first_pairs(posts, may_overlap), texts))
     parts = components(links, stages)
     more = stages.write(open_pairs(posts, parts, may_overlap))

@@ -126,6 +126,20 @@ def test_near_lines_keep_the_first(spark, no_docs):
     assert near_lines.drop_near_lines(no_docs).count() == 0
 
 
+def test_near_lines_compare_long_words_whole(spark):
+    # Made-up links, keys and sentences without spaces.
+    random_ = random.Random(6)
+    key = "".join(random_.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=150))
+    chinese = "".join(map(chr, random_.sample(range(0x4E00, 0x9FA5), 120)))
+    link = f"https://example.org/{key[:60]}"
+    different = ["https://example.org/a", "https://example.org/b", chinese[:10] + "一二三四五", chinese[:10] + "六七八九十",
+                 f"{link} {' '.join(VOCABULARY[:12])}", f"{link} {' '.join(VOCABULARY[12:24])}", key[:10] + key[80:], key[:80]]
+    near = [chinese, chinese[:4] + "一" + chinese[5:], key, key[:3] + "-" + key[3:]]
+    rows = list(enumerate(different + near))
+    got = near_lines.drop_near_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.row.doc_id for r in got if r.found.n_removed} == {len(different) + 1, len(different) + 3}
+
+
 def test_near_vectors_match_all_pairs(spark):
     random_ = np.random.default_rng(3)
     centres = random_.normal(size=(30, 16))
