@@ -138,7 +138,8 @@ def near_vectors(table: DataFrame, cosine: float = 0.9, vec_id: str = "vec_id",
                    .select(x, F.coalesce("root", x).alias(f"{x}_ball")) for x in "ab"]
         across = stars.join(in_ball[0], "a").join(in_ball[1], "b").where("a_ball != b_ball").select("a", "b")
         met = _cosines(open_pairs(posts, balls, Column.__eq__), vectors).where(F.col("cosine") >= cosine).select("a", "b")
-        links = stages.write(across.unionAll(met).distinct())
+        # Two vectors can meet in several cells, in either order.
+        links = stages.write(across.unionAll(met).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
 
         parts = components(links.unionAll(balls.select(F.col("node").alias("a"), F.col("root").alias("b"))), stages)
         outer = (links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("outer")))

@@ -155,6 +155,18 @@ def test_near_vectors_match_all_pairs(spark):
     assert {got[40 + i].component_id for i in range(20)} == {0}
 
 
+def test_links_within_loose_groups_count_once(spark):
+    random_ = np.random.default_rng(4)
+    centres = random_.normal(size=(12, 64)).repeat(15, axis=0)
+    near = centres + random_.normal(size=centres.shape) * 0.22
+    unit = near / np.linalg.norm(near, axis=1, keepdims=True)
+    cosines = unit @ unit.T
+    assert 0.9 < cosines[cosines > 0.7].min() < 0.94  # whole groups are linked, few pairs are close
+    rows = [(i, v.tolist()) for i, v in enumerate(near)]
+    got = near_vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r.id: r.n_links for r in got} == dict.fromkeys(range(len(near)), 14)
+
+
 def test_leaks_in_one_or_many_parts(spark, docs, monkeypatch):
     items = spark.createDataFrame([(1, BASE[30:200]), (2, "ONE!"), (3, None), (4, "..."), (None, prose(12))],
                                   "item_id long, text string")
