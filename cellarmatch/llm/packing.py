@@ -37,6 +37,9 @@ CAPACITY = 2048
 CLOSING = bytes(4)  # id 0 ends a document
 CACHED_WORDS = 400_000  # per Python worker; about 200 bytes each
 COMMON_WORD = re.compile(r"([a-zß-öø-ÿ]+)([!-&(-/:;=?@]*)")
+# str.split() also parts at these four control characters, which have token ids of their own.
+NOT_SPACE = "\x1c\x1d\x1e\x1f"
+WORD = re.compile(r"[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 # The vocabulary spells bytes as characters: those that do not print, in order, as U+0100 on.
 SPELLING = dict(zip([*range(33), *range(127, 161), 173], range(256, 324)))
 
@@ -62,7 +65,7 @@ class WordEncoder:
 
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text and the closing one; a null text has only that."""
-        split = [(t or "").split() for t in texts]
+        split = [split_words(t or "") for t in texts]
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
         other = []
@@ -84,6 +87,11 @@ class WordEncoder:
         return self.known[part]
 
 
+def split_words(text: str) -> list[str]:
+    """The words of a text, parted where the tokenizer sees white space."""
+    return WORD.findall(text) if any(c in text for c in NOT_SPACE) else text.split()
+
+
 @cache
 def encoder(path: str) -> WordEncoder:
     """One encoder per Python worker and vocabulary."""

@@ -209,7 +209,7 @@ def test_token_counts_match_plain_search():
 def test_words_encode_as_the_whole_text_does():
     encoder = packing.WordEncoder(packing.word_tokenizer())
     texts = ["Don't STOP!! It's 5 o'clock...", "\u212a \u212b \u0130 \u1e9e", "\u00c9t\u00e9&&& e\u0301t\u00e9, \u00e0\u00ad \u00df\u00f7 \u00ff#$", "a.b ?! 's it's, x<|endoftext|>",
-             *(f"{chr(c)} a{chr(c)} {chr(c)}a." for c in range(33, 0x250)), ""]
+             *(f"{chr(c)} a{chr(c)} {chr(c)}a." for c in range(0x250)), ""]
     for text, got in zip(texts, encoder.encode(texts)):
         assert got.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids + [0], text
 
