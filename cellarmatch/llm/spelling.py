@@ -38,7 +38,7 @@ LEAF = 48            # words compared one by one
 BOX = 20_000         # words of all lengths that a box should hold
 SAMPLE = 20_000      # words that fix the boxes
 DISTINCT = 200_000   # distinct words that a task counts before it passes them on
-CELLS = 1 << 22      # letters compared at a time
+CELLS = 1 << 17      # pairs compared at a time
 
 
 def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -76,15 +76,16 @@ def letter_counts(letters: np.ndarray) -> np.ndarray:
 
 
 def best_cut(counts: np.ndarray) -> tuple[int, int]:
-    """The axis and the count at or above which closest to half of the words lie, and
-    axis -1 if all have the same counts."""
+    """The axis, and the count at or above which closest to half of the words lie. The
+    axis is -1 if all have the same counts."""
     best, gap = (-1, 0), len(counts)
-    for axis in np.argsort(-counts.var(axis=0))[:8]:
-        values = np.sort(counts[:, axis])
-        for cut in {values[len(values) // 2], values[len(values) // 2] + 1}:
-            above = len(values) - np.searchsorted(values, cut)
-            if 0 < above < len(values) and abs(2 * above - len(values)) < gap:
-                best, gap = (int(axis), int(cut)), abs(2 * above - len(values))
+    mean = counts.sum(axis=0) // len(counts)
+    for cuts in (mean, mean + 1):  # if an axis can be cut at all, the second does it
+        above = (counts >= cuts).sum(axis=0)
+        gaps = np.where((above > 0) & (above < len(counts)), np.abs(2 * above - len(counts)), len(counts))
+        axis = int(gaps.argmin())
+        if gaps[axis] < gap:
+            best, gap = (axis, int(cuts[axis])), gaps[axis]
     return best
 
 
@@ -112,50 +113,56 @@ def upper_tree(counts: np.ndarray, boxes: int) -> Cut | int:
 
 
 class Reach:
-    """What a range search may still spend: how far counts may lie above and below a box."""
+    """The queries that still reach a branch: their rows, and the axes on which they have
+    a letter more and a letter less than any word in it (-1: none yet)."""
 
-    def __init__(self, rows: np.ndarray, over: np.ndarray, under: np.ndarray):
-        self.rows, self.over, self.under = rows, over, under
+    def __init__(self, rows: np.ndarray, more: np.ndarray, less: np.ndarray):
+        self.rows, self.more, self.less = rows, more, less
 
     @classmethod
     def all(cls, n: int) -> Reach:
-        return cls(np.arange(n), np.zeros((n, AXES), np.int8), np.zeros((n, AXES), np.int8))
+        return cls(np.arange(n), np.full(n, -1, np.int8), np.full(n, -1, np.int8))
 
-    def below(self, counts: np.ndarray, axis: int, at: int, over: int, under: int) -> Reach:
-        """Queries that reach words with fewer than ``at`` on ``axis``."""
-        return self._cut(self.over, counts[self.rows, axis] - (at - 1), axis, over, under)
+    def below(self, counts: np.ndarray, axis: int, at: int) -> Reach:
+        """Those that reach words with fewer than ``at`` on ``axis``."""
+        more = counts[self.rows, axis] - (at - 1)
+        left = (more <= 0) | ((more == 1) & ((self.more == -1) | (self.more == axis)))
+        return Reach(self.rows[left], np.where(more > 0, axis, self.more)[left].astype(np.int8), self.less[left])
 
-    def above(self, counts: np.ndarray, axis: int, at: int, over: int, under: int) -> Reach:
-        """Queries that reach words with ``at`` or more on ``axis``."""
-        return self._cut(self.under, at - counts[self.rows, axis], axis, over, under)
-
-    def _cut(self, side: np.ndarray, distance: np.ndarray, axis: int, over: int, under: int) -> Reach:
-        near = distance <= max(over, under)
-        moved = side[near]
-        moved[:, axis] = np.maximum(moved[:, axis], distance[near])
-        one, other = (moved, self.under[near]) if side is self.over else (self.over[near], moved)
-        left = (one.sum(axis=1) <= over) & (other.sum(axis=1) <= under)
-        return Reach(self.rows[near][left], one[left], other[left])
+    def above(self, counts: np.ndarray, axis: int, at: int, replaced: bool) -> Reach:
+        """Those that reach words with ``at`` or more on ``axis``. Only where a letter is
+        ``replaced`` may a query have one less."""
+        less = at - counts[self.rows, axis]
+        left = (less <= 0) | ((less == 1) & ((self.less == -1) | (self.less == axis)) if replaced else False)
+        return Reach(self.rows[left], self.more[left], np.where(less > 0, axis, self.less)[left].astype(np.int8))
 
 
 def _edits(query: np.ndarray, stored: np.ndarray) -> np.ndarray:
     """Which of the queries (rows) and stored words (columns) differ by one edit. Queries
     have as many letters as stored words, or one more."""
     length = stored.shape[1]
+    stored = np.ascontiguousarray(stored.T)
+    size = np.uint8 if length < 128 else np.int32
     if query.shape[1] == length:
-        return (query[:, None, :] != stored[None, :, :]).sum(axis=2) == 1
+        differ = np.zeros((len(query), stored.shape[1]), size)
+        for k in range(length):
+            differ += query[:, k, None] != stored[k]
+        return differ == 1
     # All letters before some place agree, and all after it once the query's is skipped.
-    ahead = np.logical_and.accumulate(query[:, None, :-1] == stored[None, :, :], axis=2).sum(axis=2)
-    behind = np.logical_and.accumulate((query[:, None, 1:] == stored[None, :, :])[:, :, ::-1], axis=2).sum(axis=2)
-    return ahead + behind >= length
+    agree = np.zeros((len(query), stored.shape[1]), size)
+    for places, skipped in ((range(length), 0), (range(length - 1, -1, -1), 1)):
+        still = np.ones(agree.shape, bool)
+        for k in places:
+            still &= query[:, k + skipped, None] == stored[k]
+            agree += still
+    return agree >= length
 
 
 def near_pairs(stored: np.ndarray, query: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs (query, stored) one edit apart, as row numbers of the two letter matrices."""
     if not len(stored) or not len(query):
         return
-    # A query may have one letter more of one kind, and of another one less if as long.
-    over, under = 1, int(query.shape[1] == stored.shape[1])
+    replaced = query.shape[1] == stored.shape[1]
     stored_counts, query_counts = letter_counts(stored), letter_counts(query)
     open_branches = [(np.arange(len(stored)), Reach.all(len(query)))]
     while open_branches:
@@ -165,13 +172,12 @@ def near_pairs(stored: np.ndarray, query: np.ndarray) -> Iterator[tuple[np.ndarr
         axis, at = best_cut(stored_counts[some]) if len(some) > LEAF else (-1, 0)
         if axis >= 0:
             above = stored_counts[some, axis] >= at
-            open_branches.append((some[~above], reach.below(query_counts, axis, at, over, under)))
-            open_branches.append((some[above], reach.above(query_counts, axis, at, over, under)))
+            open_branches.append((some[~above], reach.below(query_counts, axis, at)))
+            open_branches.append((some[above], reach.above(query_counts, axis, at, replaced)))
             continue
-        wide = max(1, CELLS // stored.shape[1])
-        for first in range(0, len(some), wide):
-            held = some[first:first + wide]
-            step = max(1, wide // len(held))
+        for first in range(0, len(some), CELLS):
+            held = some[first:first + CELLS]
+            step = max(1, CELLS // len(held))
             for lo in range(0, len(reach.rows), step):
                 rows = reach.rows[lo:lo + step]
                 i, j = np.nonzero(_edits(query[rows], stored[held]))
@@ -215,15 +221,15 @@ def _search(group: pa.Table) -> pa.Table:
 def _place(words: DataFrame, tree: Cut | int) -> DataFrame:
     """A row for each box and length among which a word is stored or looked up."""
 
-    def reached(counts: np.ndarray, under: int) -> Iterator[tuple[int, np.ndarray]]:
+    def reached(counts: np.ndarray, replaced: bool) -> Iterator[tuple[int, np.ndarray]]:
         open_branches = [(tree, Reach.all(len(counts)))]
         while open_branches:
             node, reach = open_branches.pop()
             if isinstance(node, int):
                 yield node, reach.rows
             else:
-                open_branches.append((node.below, reach.below(counts, node.axis, node.at, 1, under)))
-                open_branches.append((node.above, reach.above(counts, node.axis, node.at, 1, under)))
+                open_branches.append((node.below, reach.below(counts, node.axis, node.at)))
+                open_branches.append((node.above, reach.above(counts, node.axis, node.at, replaced)))
 
     def home(counts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         open_branches = [(tree, np.arange(len(counts)))]
@@ -242,8 +248,8 @@ def _place(words: DataFrame, tree: Cut | int) -> DataFrame:
             for size in np.unique(sizes):
                 some = np.flatnonzero(sizes == size)
                 counts = letter_counts(codes(list(words[some])))
-                for length, stored, found in ((size, True, home(counts)), (size, False, reached(counts, 1)),
-                                              (size - 1, False, reached(counts, 0))):
+                for length, stored, found in ((size, True, home(counts)), (size, False, reached(counts, True)),
+                                              (size - 1, False, reached(counts, False))):
                     for box, rows in found:
                         if len(rows):
                             here = batch.take(pa.array(some[rows]))
