@@ -1,9 +1,10 @@
 """The largest allocation: bipartite matching with person capacity.
 
 Items have capacity 1 and persons capacity ``cap``; an edge is a requested
-(person, item) pair, repeats counted once. Starting from any valid
-allocation (by default the refilled one), the search grows alternating
-trees breadth-first, one DataFrame join per level:
+(person, item) pair, repeats counted once. First, all requests that need no
+search are settled (:mod:`cellarmatch.operators.settle`). On what is left,
+or from a valid allocation that the caller gives, the search grows
+alternating trees breadth-first, one DataFrame join per level:
 
 * every unsold item is the root of its own tree;
 * a requester of a frontier item who is not yet in any tree joins the tree
@@ -22,7 +23,8 @@ and ``cap * persons + items`` equals the allocation's size (Konig's
 theorem for b-matchings). That equality is checked, never assumed.
 
 Each level and each phase is written to the checkpoint folder, so lineage
-stays short and a lost executor only costs the current level.
+stays short and a lost executor only costs the current level. These tables
+are removed at the end.
 """
 
 from __future__ import annotations
@@ -34,7 +36,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cellarmatch.operators.cap import DEFAULT_CAP, held_counts
-from cellarmatch.session import materialize
+from cellarmatch.operators.settle import settle
+from cellarmatch.session import Stages
 
 MOST_PARTS = 8  # written lists of visited persons before they are written as one
 
@@ -63,8 +66,9 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def _search(edges: DataFrame, matched: DataFrame, cap: int):
-    """Grow alternating trees from every unsold item.
+def _search(edges: DataFrame, matched: DataFrame, stages: Stages):
+    """Grow alternating trees from every unsold item. ``room`` of an edge is the
+    number of items that its person may hold.
 
     Returns (visited persons, visited items, ends) where visited persons are
     ``person, parent_item, root``, visited items ``item, parent_person, root``
@@ -73,30 +77,30 @@ def _search(edges: DataFrame, matched: DataFrame, cap: int):
     hold (the next frontier) are derived from written tables, so every
     level's plan reads files and never recomputes an earlier level.
     """
-    held = materialize(held_counts(matched))
+    held = stages.write(held_counts(matched))
     holders = matched.select("item", "person")
     free = (edges.select("item").distinct()
             .join(matched.select("item"), "item", "left_anti"))
-    frontier = materialize(free.select("item", F.lit(None).cast("string").alias("parent_person"),
+    frontier = stages.write(free.select("item", F.lit(None).cast("string").alias("parent_person"),
                                        F.col("item").alias("root")))
     item_levels = [frontier]
     person_levels: list[DataFrame] = []
     visited: list[DataFrame] = []
     end_levels: list[DataFrame] = []
     while True:
-        reached = frontier.select("item", "root").join(edges.select("person", "item"), "item")
+        reached = frontier.select("item", "root").join(edges.select("person", "item", "room"), "item")
         if visited:
             reached = reached.join(_union(visited), "person", "left_anti")
         level = (reached.groupBy("person")
-                 .agg(F.min(F.struct(F.xxhash64("person", "item"), "item", "root")).alias("p"))
+                 .agg(F.min(F.struct(F.xxhash64("person", "item"), "item", "root")).alias("p"), F.first("room").alias("room"))
                  .select("person", F.col("p.item").alias("parent_item"),
-                         F.col("p.root").alias("root"))
+                         F.col("p.root").alias("root"), "room")
                  .join(held, "person", "left")
-                 .withColumn("has_room", F.coalesce("held", F.lit(0)) < cap)
-                 .drop("held"))
+                 .withColumn("has_room", F.coalesce("held", F.lit(0)) < F.col("room"))
+                 .drop("held", "room"))
         # The level's counts are gathered while it is written, not by a second job.
         seen = Observation()
-        new_persons = materialize(level.observe(
+        new_persons = stages.write(level.observe(
             seen, F.count(F.lit(1)).alias("reached"), F.count_if("has_room").alias("with_room")))
         reached_count, with_room = seen.get["reached"], seen.get["with_room"]
         if reached_count == 0:
@@ -104,7 +108,7 @@ def _search(edges: DataFrame, matched: DataFrame, cap: int):
         person_levels.append(new_persons.drop("has_room"))
         visited.append(new_persons.select("person"))
         if len(visited) > MOST_PARTS:
-            visited = [materialize(_union(visited))]
+            visited = [stages.write(_union(visited))]
         level_ends = (new_persons.where("has_room")
                       .groupBy("root").agg(F.min("person").alias("person")))
         if with_room:
@@ -117,18 +121,18 @@ def _search(edges: DataFrame, matched: DataFrame, cap: int):
                     .select("item", F.col("person").alias("parent_person"), "root"))
         item_levels.append(frontier)
     persons = _union(person_levels) if person_levels else None
-    ends = materialize(_union(end_levels)) if end_levels else None
+    ends = stages.write(_union(end_levels)) if end_levels else None
     # Path walks and the cover look items up many times: write them once.
-    return persons, materialize(_union(item_levels)), ends
+    return persons, stages.write(_union(item_levels)), ends
 
 
 def _flip(edges: DataFrame, matched: DataFrame, persons: DataFrame, items: DataFrame,
-          ends: DataFrame) -> DataFrame:
+          ends: DataFrame, stages: Stages) -> DataFrame:
     """Flip every augmenting path ending at ``ends``."""
     step = ends.select("person")
     hops: list[DataFrame] = []
     while True:
-        hop = materialize(step.join(persons.select("person", "parent_item"), "person"))
+        hop = stages.write(step.join(persons.select("person", "parent_item"), "person"))
         hops.append(hop)
         step = (hop.join(items.select(F.col("item").alias("parent_item"), "parent_person"),
                          "parent_item")
@@ -154,22 +158,46 @@ def cover_of(edges: DataFrame, persons: DataFrame | None, items: DataFrame, cap:
     return reached.unionByName(unreached)
 
 
-def maximize(requests: DataFrame, start: DataFrame, cap: int = DEFAULT_CAP) -> MaximumResult:
-    """Grow ``start`` (a valid allocation) to a proven maximum.
+def maximize(requests: DataFrame, start: DataFrame | None = None, cap: int = DEFAULT_CAP) -> MaximumResult:
+    """The largest allocation of ``requests``, grown from ``start`` if there is one.
 
     Every level reaches a new person and every search but the last sells
     another item, so both loops end.
     """
-    edges = materialize(request_edges(requests))
-    matched = materialize(start.select("seq", "person", "item"))
-    for search in count(1):
-        persons, items, ends = _search(edges, matched, cap)
-        if ends is None or ends.isEmpty():
-            cover = materialize(cover_of(edges, persons, items, cap))
-            sold = matched.count()
-            weight = cover.agg(F.coalesce(F.sum("weight"), F.lit(0))).first()[0]
-            if weight != sold:
-                raise NotProvenMaximal(
-                    f"cover weighs {weight} but {sold} are sold; the allocation is not proven maximal")
-            return MaximumResult(matched, cover, sold, search)
-        matched = materialize(_flip(edges, matched, persons, items, ends))
+    with Stages(requests.sparkSession) as stages:
+        edges = stages.write(request_edges(requests))
+        if start is None:
+            settled = settle(edges, cap, stages)
+            closed = settled.sales.where("closes").select("person")
+            sold, edges = settled.sales.drop("closes"), settled.open
+            matched = edges.select("seq", "person", "item").limit(0)
+        else:
+            sold = closed = None
+            edges = edges.withColumn("room", F.lit(cap))
+            matched = start.select("seq", "person", "item")
+        matched = stages.write(matched)
+        for search in count(1):
+            persons, items, ends = _search(edges, matched, stages)
+            if ends is None or ends.isEmpty():
+                break
+            matched = stages.write(_flip(edges, matched, persons, items, ends, stages))
+        cover = cover_of(edges, persons, items, cap)
+        if sold is not None:
+            cover = stages.write(cover.unionByName(_settled_cover(sold, closed, cover, cap)))
+            matched = sold.unionByName(matched)
+        cover, matched = stages.result(cover), stages.result(matched)
+        total = matched.count()
+        weight = cover.agg(F.coalesce(F.sum("weight"), F.lit(0))).first()[0]
+        if weight != total:
+            raise NotProvenMaximal(
+                f"cover weighs {weight} but {total} are sold; the allocation is not proven maximal")
+        return MaximumResult(matched, cover, total, search)
+
+
+def _settled_cover(sold: DataFrame, closed: DataFrame, searched: DataFrame, cap: int) -> DataFrame:
+    """The part of the cover for requests settled without a search: closed persons, and
+    the items sold to anyone who is neither closed nor in the cover ``searched``."""
+    people = closed.select(F.lit("person").alias("kind"), F.col("person").alias("id"), F.lit(cap).cast("bigint").alias("weight"))
+    covered = people.unionByName(searched.where("kind = 'person'")).select(F.col("id").alias("person"))
+    items = sold.join(covered, "person", "left_anti")
+    return people.unionByName(items.select(F.lit("item").alias("kind"), F.col("item").alias("id"), F.lit(1).cast("bigint").alias("weight")))

@@ -1,8 +1,7 @@
 """Jobs that close the gap between the two-pass allocation and the best one.
 
-``refill`` re-offers unsold items round after round; ``maximize`` then
-reaches the proven maximum by moving sold items between people along
-augmenting paths, and returns the cover that proves it.
+``refill`` re-offers unsold items round after round; ``maximize`` reaches
+the proven maximum, and returns the cover that proves it.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cellarmatch.operators import refill as refill_ops
 from cellarmatch.operators.allocate import allocate
-from cellarmatch.operators.matching import MaximumResult, maximize as grow_to_maximum
+from cellarmatch.operators.matching import maximize as largest_allocation
 from cellarmatch.plans.allocation import CAP
 from cellarmatch.plans.common import requests
 from cellarmatch.session import materialize
@@ -22,11 +21,6 @@ def refilled(r: DataFrame, cap: int = CAP) -> DataFrame:
     return refill_ops.refill(r, allocate(r, cap), cap)
 
 
-def maximum(r: DataFrame, cap: int = CAP) -> MaximumResult:
-    """The proven maximum, grown from the refilled allocation."""
-    return grow_to_maximum(r, refilled(r, cap), cap)
-
-
 def refill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The allocation after re-offering unsold items until none can be added."""
     return refilled(materialize(requests(spark, data_dir)))
@@ -39,19 +33,19 @@ def refill_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def maximize(spark: SparkSession, data_dir: str) -> DataFrame:
     """A largest possible allocation, proven maximal before it is returned."""
-    return maximum(materialize(requests(spark, data_dir))).allocation
+    return largest_allocation(requests(spark, data_dir), cap=CAP).allocation
 
 
 def max_sales_certificate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cover proving the maximum: persons (weight 3) and items (weight 1)
     touching every requested pair, weighing exactly the maximum."""
-    return maximum(materialize(requests(spark, data_dir))).cover
+    return largest_allocation(requests(spark, data_dir), cap=CAP).cover
 
 
 def max_sales_bound(spark: SparkSession, data_dir: str) -> DataFrame:
     """The largest number of items that can be sold, and two simple bounds."""
     r = materialize(requests(spark, data_dir))
-    best = maximum(r)
+    best = largest_allocation(r, cap=CAP)
     bounds = r.agg(F.count_distinct("item").alias("requested_items"),
                    (F.count_distinct("person") * CAP).alias("persons_times_cap"))
     return bounds.select(F.lit(best.sold).cast("bigint").alias("max_sold"),
@@ -66,7 +60,7 @@ def sales_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     fewest_sold = allocate(r, CAP, rule="fewest").count()
     filled = refill_ops.refill(r, compat, CAP)
     rounds = filled.agg(F.max("round")).first()[0] or 1
-    best = grow_to_maximum(r, filled, CAP)
+    best = largest_allocation(r, cap=CAP)
     row = r.agg(F.count_distinct("item").alias("requested_items"))
     sold_compat = compat.count()
     return row.select(

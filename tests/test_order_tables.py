@@ -56,3 +56,4 @@ def test_sold_counts(spark, sf, kind):
     filled = refill(r, alloc)
     assert [x.sold for x in refill_summary(filled).orderBy("round").collect()] == rounds
     assert maximize(r, filled).sold == best
+    assert maximize(r).sold == best

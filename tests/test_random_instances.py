@@ -90,14 +90,26 @@ def test_refill_and_maximum_match_model(instances):
     got = split(filled.select("seq", "person", "item", "round").collect())
     for k, reqs in per_instance.items():
         assert sorted(got[k]) == sorted(model.refill(reqs)), k
-    best = maximize(df, filled)
-    assert best.sold == sum(model.max_matching(reqs) for reqs in per_instance.values())
-    rows = best.allocation.collect()
-    assert max(Counter(r.item for r in rows).values()) == 1
-    assert max(Counter(r.person for r in rows).values()) <= 3
-    cover = {(c.kind, c.id) for c in best.cover.collect()}
-    for r in df.collect():
-        assert ("person", r.person) in cover or ("item", r.item) in cover
+    for start in (filled, None):  # by searches alone, and after settling what needs none
+        best = maximize(df, start)
+        assert best.sold == sum(model.max_matching(reqs) for reqs in per_instance.values())
+        rows = best.allocation.collect()
+        assert max(Counter(r.item for r in rows).values()) == 1
+        assert max(Counter(r.person for r in rows).values()) <= 3
+        assert {tuple(r) for r in rows} <= {tuple(r) for r in df.collect()}
+        cover = {(c.kind, c.id) for c in best.cover.collect()}
+        for r in df.collect():
+            assert ("person", r.person) in cover or ("item", r.item) in cover
+
+
+@pytest.mark.parametrize("cap", [1, 2])
+def test_maximum_of_crowded_lists(spark, cap):
+    """Everybody wants much, so that little can be settled without a search."""
+    rng = random.Random(cap)
+    per_instance = {k: [(1000 * k + i, f"{k}/p{rng.randrange(5)}", f"{k}/i{rng.randrange(9)}") for i in range(30)] for k in range(60)}
+    df = spark.createDataFrame([r for reqs in per_instance.values() for r in reqs], "seq long, person string, item string")
+    best = maximize(df, cap=cap)
+    assert best.sold == sum(model.max_matching(reqs, cap) for reqs in per_instance.values())
 
 
 def test_hot_item_and_long_list_match_model(spark):
