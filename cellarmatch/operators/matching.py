@@ -166,38 +166,42 @@ def maximize(requests: DataFrame, start: DataFrame | None = None, cap: int = DEF
     """
     with Stages(requests.sparkSession) as stages:
         edges = stages.write(request_edges(requests))
-        if start is None:
-            settled = settle(edges, cap, stages)
-            closed = settled.sales.where("closes").select("person")
-            sold, edges = settled.sales.drop("closes"), settled.open
-            matched = edges.select("seq", "person", "item").limit(0)
+        if start is not None:
+            matched = stages.write(start.select("seq", "person", "item"))
+            matched, cover, searches = _search_all(edges.withColumn("room", F.lit(cap)), matched, cap, stages)
         else:
-            sold = closed = None
-            edges = edges.withColumn("room", F.lit(cap))
-            matched = start.select("seq", "person", "item")
-        matched = stages.write(matched)
-        for search in count(1):
-            persons, items, ends = _search(edges, matched, stages)
-            if ends is None or ends.isEmpty():
-                break
-            matched = stages.write(_flip(edges, matched, persons, items, ends, stages))
-        cover = cover_of(edges, persons, items, cap)
-        if sold is not None:
-            cover = stages.write(cover.unionByName(_settled_cover(sold, closed, cover, cap)))
-            matched = sold.unionByName(matched)
-        cover, matched = stages.result(cover), stages.result(matched)
+            settled = settle(edges, cap, stages)
+            sold = settled.sales.select("seq", "person", "item")
+            matched, cover, searches = sold.limit(0), None, 0
+            if settled.n_open:
+                matched, cover, searches = _search_all(settled.open, stages.write(matched), cap, stages)
+            matched, cover = sold.unionByName(matched), _whole_cover(settled.sales, cover, cap)
+        matched, cover = stages.result(matched), stages.result(cover)
         total = matched.count()
         weight = cover.agg(F.coalesce(F.sum("weight"), F.lit(0))).first()[0]
         if weight != total:
             raise NotProvenMaximal(
                 f"cover weighs {weight} but {total} are sold; the allocation is not proven maximal")
-        return MaximumResult(matched, cover, total, search)
-
-
-def _settled_cover(sold: DataFrame, closed: DataFrame, searched: DataFrame, cap: int) -> DataFrame:
-    """The part of the cover for requests settled without a search: closed persons, and
-    the items sold to anyone who is neither closed nor in the cover ``searched``."""
-    people = closed.select(F.lit("person").alias("kind"), F.col("person").alias("id"), F.lit(cap).cast("bigint").alias("weight"))
-    covered = people.unionByName(searched.where("kind = 'person'")).select(F.col("id").alias("person"))
-    items = sold.join(covered, "person", "left_anti")
-    return people.unionByName(items.select(F.lit("item").alias("kind"), F.col("item").alias("id"), F.lit(1).cast("bigint").alias("weight")))
+        return MaximumResult(matched, cover, total, searches)
+
+
+def _search_all(edges: DataFrame, matched: DataFrame, cap: int, stages: Stages) -> tuple[DataFrame, DataFrame, int]:
+    """Search and flip until nothing more is found: the allocation, its cover, and the
+    number of searches."""
+    for search in count(1):
+        persons, items, ends = _search(edges, matched, stages)
+        if ends is None or ends.isEmpty():
+            return matched, stages.write(cover_of(edges, persons, items, cap)), search
+        matched = stages.write(_flip(edges, matched, persons, items, ends, stages))
+
+
+def _whole_cover(sales: DataFrame, searched: DataFrame | None, cap: int) -> DataFrame:
+    """The cover after settling: closed persons, the cover ``searched`` of what was left,
+    and the items sold while settling to anyone who is in neither."""
+    cover = sales.where("closes").select(F.lit("person").alias("kind"), F.col("person").alias("id"),
+                                         F.lit(cap).cast("bigint").alias("weight"))
+    if searched is not None:
+        cover = cover.unionByName(searched)
+    people = cover.where("kind = 'person'").select(F.col("id").alias("person"))
+    items = sales.join(people, "person", "left_anti")
+    return cover.unionByName(items.select(F.lit("item").alias("kind"), F.col("item").alias("id"), F.lit(1).cast("bigint").alias("weight")))

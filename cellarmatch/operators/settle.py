@@ -31,14 +31,21 @@ from cellarmatch.session import Stages
 class Settled:
     sales: DataFrame     # seq, person, item, closes
     open: DataFrame      # seq, person, item, room: requests that neither rule settles
+    n_open: int
 
 
 def settle(edges: DataFrame, cap: int, stages: Stages) -> Settled:
     """Apply both rules to ``edges`` (person, item, seq; each pair once) until neither
     sells anything. ``closes`` marks the last sale to a person who is then closed."""
-    left = stages.write(edges.select("seq", "person", "item", F.lit(cap).alias("room")))
+    def write(df: DataFrame) -> tuple[DataFrame, int]:
+        rows = Observation()
+        written = stages.write(df.observe(rows, F.count("*").alias("n")))
+        return written, rows.get["n"]
+
+    left, n_left = write(edges.select("seq", "person", "item", F.lit(cap).alias("room")))
+    nothing = left.limit(0).select("seq", "person", "item", F.lit(False).alias("closes"))
     rounds = []
-    while True:
+    while n_left:
         wishes = left.groupBy("person").agg(F.count("*").alias("wishes"))
         fits = F.col("wishes") <= F.col("room")
         # A hash spreads the items over those who could have them.
@@ -49,13 +56,13 @@ def settle(edges: DataFrame, cap: int, stages: Stages) -> Settled:
         # Someone whose wishes fit is never ranked past their room.
         sales = (takers.where("not to.tight or wanted = 1").select("item", "to.*").withColumn("rank", rank)
                  .where(F.col("rank") <= F.lit(cap)).where("rank <= room"))
-        made = Observation()
-        sold = stages.write(sales.select("seq", "person", "item", (F.col("tight") & (F.col("rank") == F.col("room"))).alias("closes"))
-                            .observe(made, F.count("*").alias("n")))
-        if made.get["n"] == 0:
-            return Settled(reduce(DataFrame.unionByName, rounds, sold), left)
+        sold, n_sold = write(sales.select(
+            "seq", "person", "item", (F.col("tight") & (F.col("rank") == F.col("room"))).alias("closes")))
+        if not n_sold:
+            break
         rounds.append(sold)
         bought = sold.groupBy("person").agg(F.count("*").alias("bought"))
-        left = stages.write(
+        left, n_left = write(
             left.join(sold.select("item"), "item", "left_anti").join(bought, "person", "left")
             .withColumn("room", (F.col("room") - F.coalesce("bought", F.lit(0))).cast("int")).drop("bought").where("room > 0"))
+    return Settled(reduce(DataFrame.unionByName, rounds) if rounds else nothing, left, n_left)
