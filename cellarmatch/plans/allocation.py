@@ -20,7 +20,8 @@ from cellarmatch.operators.audit import validate_allocation
 from cellarmatch.operators.award import award_items as award_rows
 from cellarmatch.plans.common import REQUESTS_SQL, output_path, requests
 from cellarmatch.session import materialize
-from cellarmatch.sources.sinks import report_lines, write_report, write_table
+from cellarmatch.sources.publish import publish
+from cellarmatch.sources.sinks import report_lines, sorted_lines, write_report, write_table
 
 CAP = 3
 SWEEP_CAPS = range(1, 11)
@@ -399,16 +400,30 @@ def allocation_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_summary(requests(spark, data_dir), CAP)
 
 
+def publish_verified(allocation: DataFrame, requests: DataFrame, path: str, cap: int = CAP) -> DataFrame:
+    """Write an allocation with its report, check what was written, and publish it in
+    ``path``. A violation raises and leaves the version before it in place."""
+    spark = allocation.sparkSession
+    found = []
+
+    def write(folder: str) -> None:
+        allocation.write.parquet(f"{folder}/allocation")
+        sorted_lines(report_lines(spark.read.parquet(f"{folder}/allocation"))).write.text(f"{folder}/report")
+
+    def check(folder: str) -> None:
+        # The total is the only report line without a tab.
+        lines = spark.read.text(f"{folder}/report", lineSep="\n").where("not contains(value, '\t')")
+        total = lines.agg(F.max(F.col("value").try_cast("bigint")))
+        found.extend(validate_allocation(spark.read.parquet(f"{folder}/allocation"), requests, cap, total).collect())
+        bad = [row for row in found if row.violations]
+        if bad:
+            raise RuntimeError(f"the allocation breaks the rules and is not published: {bad}")
+
+    publish(spark, path, write, check)
+    return spark.createDataFrame(found, "check string, violations long")
+
+
 def allocate_and_verify(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allocate, check the result against the rules, and publish it only if
-    every check passes; a violation raises and keeps the earlier output."""
+    """Allocate from the request table and publish the result if it passes every check."""
     r = requests(spark, data_dir)
-    alloc = materialize(allocate(r, CAP))
-    lines = report_lines(alloc)
-    claimed = lines.where(F.col("line_no") == 1).select(F.col("line").cast("bigint"))
-    checks = materialize(validate_allocation(alloc, r, CAP, claimed))
-    bad = checks.where(F.col("violations") > 0).collect()
-    if bad:
-        raise RuntimeError(f"allocation breaks the rules, not published: {bad}")
-    write_table(alloc, output_path(spark, "verified_allocation", data_dir))
-    return checks
+    return publish_verified(allocate(r, CAP), r, output_path(spark, "verified_allocation", data_dir))

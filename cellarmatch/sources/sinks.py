@@ -1,7 +1,7 @@
 """Writers: request and allocation tables, and the text report.
 
-Outputs replace earlier output at the same path, so a rerun after a stop
-writes the same result.
+Each write publishes a new version of the output, which replaces the earlier one for
+readers only once it is complete (see :mod:`cellarmatch.sources.publish`).
 """
 
 from __future__ import annotations
@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellarmatch.functions.ordering import number_rows
+from cellarmatch.sources.publish import publish
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as parquet at ``path``, replacing it, and read it back."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Publish ``df`` as parquet in ``path`` and read it back."""
+    return df.sparkSession.read.parquet(publish(df.sparkSession, path, df.write.parquet))
 
 
 def report_lines(allocation: DataFrame) -> DataFrame:
@@ -36,9 +36,13 @@ def report_lines(allocation: DataFrame) -> DataFrame:
 
 
 def write_report(lines: DataFrame, path: str) -> DataFrame:
-    """Write report lines as text so that part files in name order hold the
-    lines in order: range partitions by ``line_no`` become part-00000,
+    """Publish report lines as text in ``path``, and return them. Part files in name
+    order hold the lines in order: range partitions by ``line_no`` become part-00000,
     part-00001 and so on, each sorted within itself."""
-    (lines.repartitionByRange("line_no").sortWithinPartitions("line_no")
-     .select("line").write.mode("overwrite").text(path))
+    publish(lines.sparkSession, path, sorted_lines(lines).write.text)
     return lines
+
+
+def sorted_lines(lines: DataFrame) -> DataFrame:
+    """Report lines, ready to be written as text."""
+    return lines.repartitionByRange("line_no").sortWithinPartitions("line_no").select("line")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cellarmatch.plans.common import output_path, requests
 from cellarmatch.session import is_folder
+from cellarmatch.sources.publish import current
 from cellarmatch.streaming import pipelines
 
 
@@ -67,16 +68,15 @@ def streaming_item_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     source = _source(spark, data_dir, "wishes")
     table, ckpt = _paths(spark, "item_demand", data_dir, source, "demand", "checkpoint")
     pipelines.item_demand(spark, *source, table, ckpt)
-    return spark.read.parquet(table)
+    return spark.read.parquet(current(spark, table))
 
 
 def streaming_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The allocation republished after every batch of the wishes feed."""
     source = _source(spark, data_dir, "wishes")
-    reqs, published, ckpt = _paths(spark, "allocation", data_dir, source,
-                                   "requests", "allocation", "checkpoint")
-    pipelines.allocation(spark, *source, reqs, published, ckpt)
-    return spark.read.parquet(published)
+    published, ckpt = _paths(spark, "allocation", data_dir, source, "allocation", "checkpoint")
+    pipelines.allocation(spark, *source, published, ckpt)
+    return pipelines.current_allocation(spark, published)
 
 
 def stream_validate_submissions(spark: SparkSession, data_dir: str) -> DataFrame:

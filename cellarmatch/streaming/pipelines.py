@@ -6,9 +6,9 @@ sizes. Each pipeline is exactly-once on restart:
 
 * appends go through Spark's file sink, whose commit log never writes a
   batch twice;
-* pipelines that republish a derived table after each batch do so in
-  ``foreachBatch`` and write each batch's rows to a folder named by the
-  batch id with overwrite, so a replayed batch replaces its own output.
+* pipelines that derive something from each batch do so in ``foreachBatch``
+  and commit it under the batch's number. A batch that is replayed after a
+  stop is left alone if it was committed, and done anew if not.
 
 ``available_now`` runs every pending file and stops, which is also how a
 scheduled job catches up; otherwise the query keeps running.
@@ -17,15 +17,19 @@ scheduled job catches up; otherwise the query keeps running.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cellarmatch.operators.allocate import allocate
-from cellarmatch.operators.cap import DEFAULT_CAP
+from cellarmatch.operators.award import award_items
+from cellarmatch.operators.cap import DEFAULT_CAP, cap_per_person
+from cellarmatch.operators.counts import list_lengths
 from cellarmatch.operators.submissions import validate_submissions
-from cellarmatch.sources.wish_text import dropped_request_lines, parse_request_lines
+from cellarmatch.session import delete_tree
+from cellarmatch.sources.publish import commit, committed, current
+from cellarmatch.sources.wish_text import dropped_request_lines, named_lines, number_lines, parse_request_lines
 
 
 def read_stream(spark: SparkSession, folder: str, pattern: str,
@@ -81,42 +85,125 @@ def ingest_wish_lines(spark: SparkSession, folder: str, pattern: str, table: str
                     available_now)]
 
 
+def ingest_wish_files(spark: SparkSession, folder: str, output: str, checkpoint: str,
+                      available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Parse text files as they land whole in ``folder`` or below it. Each batch commits
+    its parsed and its dropped lines to ``output``; see :func:`wish_file_rows`.
+
+    Files of any size are split for reading, and lines keep their numbers.
+    """
+    reader = spark.readStream.option("recursiveFileLookup", True)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        def write(part: str) -> None:
+            lines = number_lines(batch)
+            parse_request_lines(lines, byte_order_mark_rule=False).write.parquet(f"{part}/requests")
+            dropped_request_lines(lines, byte_order_mark_rule=False).write.parquet(f"{part}/dropped")
+
+        _commit_batch(spark, output, batch_id, write)
+
+    return _run(named_lines(reader.text(folder), folder).writeStream.foreachBatch(store)
+                .option("checkpointLocation", checkpoint), available_now)
+
+
+def wish_file_rows(spark: SparkSession, output: str, kind: str = "requests") -> DataFrame:
+    """What :func:`ingest_wish_files` has stored: ``requests``, or the ``dropped`` lines."""
+    return spark.read.parquet(*[f"{part}/{kind}" for part in committed(spark, output).values()])
+
+
+def _commit_batch(spark: SparkSession, output: str, batch_id: int, write: Callable[[str], None]) -> str | None:
+    """Commit a batch's part, unless it was committed before; return its folder."""
+    name = f"{batch_id:012d}"
+    return None if name in committed(spark, output) else commit(spark, output, name, write)
+
+
 def item_demand(spark: SparkSession, folder: str, pattern: str, table: str, checkpoint: str,
                 available_now: bool = True,
                 max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Keep ``table`` equal to the demand of every item seen so far,
-    counting a redelivered seq once."""
+    """Publish the demand of every item seen so far in ``table`` after each
+    batch, counting a redelivered seq once."""
     feed = read_stream(spark, folder, pattern, max_files_per_trigger)
     demand = (feed.where(F.col("person").isNotNull() & F.col("item").isNotNull())
               .select("seq", "item").dropDuplicates(["seq"])
               .groupBy("item").agg(F.count(F.lit(1)).alias("demand")))
 
+    made: list[str] = []
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
+        folder = _commit_batch(spark, table, batch_id, batch.write.parquet)
+        _keep_latest(spark, made, folder)
 
     return _run(demand.writeStream.outputMode("complete").foreachBatch(publish)
                 .option("checkpointLocation", checkpoint), available_now)
 
 
-def allocation(spark: SparkSession, folder: str, pattern: str, requests_table: str,
-               published: str, checkpoint: str, cap: int = DEFAULT_CAP,
-               available_now: bool = True,
+def _keep_latest(spark: SparkSession, made: list[str], folder: str | None) -> None:
+    """Remove what this run published before the last version, which may still be read."""
+    if folder:
+        made.append(folder)
+    while len(made) > 2:
+        delete_tree(spark, made.pop(0))
+
+
+def allocation(spark: SparkSession, folder: str, pattern: str, published: str, checkpoint: str,
+               cap: int = DEFAULT_CAP, available_now: bool = True,
                max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Append new requests to ``requests_table`` and, after each batch,
-    republish the allocation over all requests so far to ``published``.
-    Demand, list lengths and order are global, so a batch can change any
-    earlier decision; the allocation is recomputed, not patched."""
+    """Keep the allocation over all requests so far up to date in ``published``.
+
+    An item's winner depends on its own requests and on how long the lists of its
+    requesters are. So a batch can only change items that it requests, and other items on
+    the lists of the people in it. These are decided again, from all of their requests;
+    all other awards stay. The cap is then applied to all awards.
+
+    Each batch commits its new requests, and the list lengths, awards and allocation
+    after it (:func:`current_allocation`).
+    """
     feed = read_stream(spark, folder, pattern, max_files_per_trigger)
     fresh = (feed.where(F.col("person").isNotNull() & F.col("item").isNotNull())
              .select("seq", "person", "item").dropDuplicates(["seq"]))
+    made: list[str] = []
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        before = list(committed(spark, published).values())
+
+        def write(part: str) -> None:
+            batch.write.parquet(f"{part}/requests")
+            new = spark.read.parquet(f"{part}/requests")
+            requests, lengths = new, list_lengths(new)
+            if before:
+                requests = spark.read.parquet(f"{part}/requests", *[f"{b}/requests" for b in before])
+                known = spark.read.parquet(f"{before[-1]}/lengths")
+                lengths = lengths.unionByName(known).groupBy("person").agg(F.sum("list_len").alias("list_len"))
+            lengths.write.parquet(f"{part}/lengths")
+            lengths = spark.read.parquet(f"{part}/lengths")
+
+            changed = requests.join(new.select("person").distinct(), "person", "left_semi").select("item").distinct()
+            changed.write.parquet(f"{part}/changed")
+            changed = spark.read.parquet(f"{part}/changed")
+            awards = award_items(requests.join(changed, "item", "left_semi"), lengths=lengths)
+            if before:
+                awards = awards.unionByName(spark.read.parquet(f"{before[-1]}/awards").join(changed, "item", "left_anti"))
+            awards.write.parquet(f"{part}/awards")
+            kept = cap_per_person(spark.read.parquet(f"{part}/awards"), cap)
+            kept.select("seq", "person", "item").write.parquet(f"{part}/allocation")
+
+        part = _commit_batch(spark, published, batch_id, write)
+        if part:
+            made.append(part)
+        while len(made) > 2:  # the requests are needed for later batches
+            old = made.pop(0)
+            for kind in ("lengths", "changed", "awards", "allocation"):
+                delete_tree(spark, f"{old}/{kind}")
+
+    return _run(fresh.writeStream.foreachBatch(update)
+                .option("checkpointLocation", checkpoint), available_now)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(requests_table, f"batch={batch_id}"))
-        everything = spark.read.parquet(requests_table).select("seq", "person", "item")
-        allocate(everything, cap).write.mode("overwrite").parquet(published)
 
-    return _run(fresh.writeStream.foreachBatch(publish)
-                .option("checkpointLocation", checkpoint), available_now)
+def current_allocation(spark: SparkSession, published: str) -> DataFrame:
+    """The latest allocation that :func:`allocation` has published."""
+    return spark.read.parquet(f"{current(spark, published)}/allocation")
 
 
 def validate_stream(spark: SparkSession, folder: str, pattern: str, requests: DataFrame,
@@ -134,14 +221,14 @@ def validate_stream(spark: SparkSession, folder: str, pattern: str, requests: Da
         "submission_id", "line_no", "line")
 
     def score_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(lines_table, f"batch={batch_id}"))
+        _commit_batch(spark, lines_table, batch_id, batch.write.parquet)
         touched = batch.select("submission_id").distinct()
-        everything = (spark.read.parquet(lines_table)
+        everything = (spark.read.parquet(*committed(spark, lines_table).values())
                       .select("submission_id", "line_no", "line")
                       .join(touched, "submission_id", "left_semi")
                       .dropDuplicates(["submission_id", "line_no"]))
-        (validate_submissions(everything, requests, cap)
-         .write.mode("overwrite").parquet(os.path.join(verdicts, f"batch={batch_id}")))
+        scored = validate_submissions(everything, requests, cap).withColumn("batch", F.lit(batch_id))
+        _commit_batch(spark, verdicts, batch_id, scored.write.parquet)
 
     return _run(lines.writeStream.foreachBatch(score_batch)
                 .option("checkpointLocation", checkpoint), available_now)
@@ -149,7 +236,7 @@ def validate_stream(spark: SparkSession, folder: str, pattern: str, requests: Da
 
 def current_verdicts(spark: SparkSession, verdicts: str) -> DataFrame:
     """The latest verdict of every submission from the verdict log."""
-    log = spark.read.parquet(verdicts)
+    log = spark.read.parquet(*committed(spark, verdicts).values())
     latest = Window.partitionBy("submission_id").orderBy(F.col("batch").desc())
     return (log.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") == 1)
             .drop("_r", "batch"))

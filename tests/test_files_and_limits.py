@@ -11,6 +11,8 @@ from cellarmatch.operators.matching import maximize
 from cellarmatch.operators.refill import refill
 from cellarmatch.plans.text_job import allocate_files_to_report
 from cellarmatch.session import Stages, is_folder
+from cellarmatch.sources.publish import current
+from cellarmatch.sources.wish_text import read_wish_files
 from cellarmatch.streaming import jobs
 from tests import model
 
@@ -33,13 +35,29 @@ def test_raw_files_of_all_line_ends_give_one_report(spark, scratch):
     for _ in range(2):  # a rerun replaces the report
         got = allocate_files_to_report(spark, os.path.join(scratch, "in"), report).orderBy("line_no").collect()
         assert [r.line for r in got] == [str(len(sold)), *("\t".join(s) for s in sold)]
-        written = [line for part in sorted(os.listdir(report)) if part.startswith("part-")
-                   for line in open(os.path.join(report, part), encoding="utf-8", newline="\n").read().split("\n")[:-1]]
+        newest = current(spark, report)
+        written = [line for part in sorted(os.listdir(newest)) if part.startswith("part-")
+                   for line in open(os.path.join(newest, part), encoding="utf-8", newline="\n").read().split("\n")[:-1]]
         assert written == [r.line for r in got]
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         allocate_files_to_report(spark, os.path.join(scratch, "nothing"), report)
 
 
+def test_files_go_by_their_own_names(spark, scratch):
+    names = ["a b.tsv", "a!b.tsv", "a%20b.tsv", "a+b.tsv", "ä/ö.tsv", "z=1/#?.tsv"]
+    for name in names:
+        path = os.path.join(scratch, "in +%", name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8") as file:
+            file.write(f"{name}\tw\n")
+    lines = read_wish_files(spark, os.path.join(scratch, "in +%"))
+    assert sorted((r.file_name, r.line) for r in lines.collect()) == sorted((n, f"{n}\tw") for n in names)
+    with open(os.path.join(scratch, "in +%", "ä", "_late.tsv"), "w", encoding="utf-8") as file:
+        file.write("ann\tw1\n")
+    with pytest.raises(ValueError, match="_late.tsv"):
+        read_wish_files(spark, os.path.join(scratch, "in +%"))
+
+
 def test_stream_reads_a_table_of_part_files(spark, scratch):
     rows = [(i, f"p{i % 5}", f"w{i}", None) for i in range(40)]
     table = os.path.join(scratch, "wishes.parquet")

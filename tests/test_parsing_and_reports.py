@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cellarmatch.operators.audit import validate_allocation
 from cellarmatch.sources.reports import claimed_totals, submission_rows
+from cellarmatch.sources.publish import current
 from cellarmatch.sources.sinks import report_lines, write_report
 from cellarmatch.sources.wish_text import (dropped_request_lines, parse_request_lines,
                                            read_wish_files)
@@ -85,6 +86,7 @@ def test_report_lines_sorted_by_person_in_binary_order(spark, scratch):
     assert [x.line for x in lines] == ["3", "p10\tb", "p10\tc", "p2\ta"]
     path = os.path.join(scratch, "report")
     write_report(report_lines(alloc), path)
+    path = current(spark, path)
     parts = sorted(p for p in os.listdir(path) if p.startswith("part-"))
     text = "".join(open(os.path.join(path, p), encoding="utf-8").read() for p in parts)
     assert text == "3\np10\tb\np10\tc\np2\ta\n"

@@ -12,7 +12,8 @@ from cellarmatch.operators.allocate import allocate
 from cellarmatch.operators.counts import item_demand
 from cellarmatch.operators.submissions import validate_submissions
 from cellarmatch.sources.feeds import clean_requests, null_id_rows
-from cellarmatch.sources.wish_text import dropped_request_lines, parse_request_lines
+from cellarmatch.sources.publish import current
+from cellarmatch.sources.wish_text import dropped_request_lines, parse_request_lines, read_wish_files
 from cellarmatch.streaming import jobs, pipelines
 from tests.oracle import rows_of
 
@@ -75,18 +76,58 @@ def test_item_demand_counts_each_seq_once(spark, scratch, feed, small_dir):
     deliver(names, source, [1, 2, 3])
     pipelines.item_demand(spark, source, "wishes-*.parquet", table, ckpt, max_files_per_trigger=1)
     wishes = spark.read.parquet(os.path.join(small_dir, "wishes.parquet"))
-    same(spark.read.parquet(table), item_demand(clean_requests(wishes)))
+    same(spark.read.parquet(current(spark, table)), item_demand(clean_requests(wishes)))
 
 
 def test_streaming_allocation_equals_batch_allocation(spark, scratch, feed, small_dir):
     staged, source, names = feed
-    reqs, pub, ckpt = (os.path.join(scratch, x) for x in ("reqs", "published", "ckpt"))
+    pub, ckpt = (os.path.join(scratch, x) for x in ("published", "ckpt"))
     deliver(names, source, [0, 1])
-    pipelines.allocation(spark, source, "wishes-*.parquet", reqs, pub, ckpt, max_files_per_trigger=1)
+    pipelines.allocation(spark, source, "wishes-*.parquet", pub, ckpt, max_files_per_trigger=1)
     deliver(names, source, [2, 3])
-    pipelines.allocation(spark, source, "wishes-*.parquet", reqs, pub, ckpt, max_files_per_trigger=1)
+    pipelines.allocation(spark, source, "wishes-*.parquet", pub, ckpt, max_files_per_trigger=1)
     wishes = spark.read.parquet(os.path.join(small_dir, "wishes.parquet"))
-    same(spark.read.parquet(pub), allocate(clean_requests(wishes)))
+    same(pipelines.current_allocation(spark, pub), allocate(clean_requests(wishes)))
+
+
+def test_only_changed_items_are_decided_again(spark, scratch):
+    """A batch changes the items it requests and the others on its people's lists."""
+    source = os.path.join(scratch, "source")
+    pub, ckpt = (os.path.join(scratch, x) for x in ("published", "ckpt"))
+    everything = []
+    for spec, changed in (("A:a A:b B:b C:c D:d", "abcd"), ("B:e", "be"), ("C:c", "c")):
+        new = [(len(everything) + i, *pair.split(":")) for i, pair in enumerate(spec.split())]
+        everything += new
+        spark.createDataFrame(new, "seq long, person string, item string").coalesce(1).write.mode("append").parquet(source)
+        pipelines.allocation(spark, source, "*.parquet", pub, ckpt)
+        same(pipelines.current_allocation(spark, pub), allocate(spark.createDataFrame(everything, "seq long, person string, item string")))
+        decided = spark.read.parquet(f"{current(spark, pub)}/changed")
+        assert sorted(r.item for r in decided.collect()) == list(changed)
+
+
+def test_wish_files_stream_like_the_batch_read(spark, scratch):
+    # Made-up wishes: mixed line ends, blank and broken lines, a byte-order mark, an empty file.
+    files = {"b 0/wishes-2.tsv": "\ufeffann\tw1\r\n\r\nbob\tw1\rbad line\r\ncy\tw2", "b 0/wishes-10.tsv": "ann\tw3\n" * 900,
+             "a+/late.tsv": "\n\tdee\t\tw9\n", "a+/empty.tsv": ""}
+    staged, source, output, ckpt = (os.path.join(scratch, x) for x in ("staged", "source", "out", "ckpt"))
+    for name, text in files.items():
+        for folder in (staged, source):
+            os.makedirs(os.path.dirname(os.path.join(folder, name)), exist_ok=True)
+        with open(os.path.join(staged, name), "w", newline="", encoding="utf-8") as file:
+            file.write(text)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
+    try:
+        for batch in (["a+/late.tsv", "b 0/wishes-10.tsv"], [], ["b 0/wishes-2.tsv", "a+/empty.tsv"]):
+            for name in batch:
+                os.link(os.path.join(staged, name), os.path.join(source, name))
+            pipelines.ingest_wish_files(spark, source, output, ckpt, max_files_per_trigger=1)
+        lines = read_wish_files(spark, staged)
+        same(pipelines.wish_file_rows(spark, output), parse_request_lines(lines, byte_order_mark_rule=False))
+        same(pipelines.wish_file_rows(spark, output, "dropped"), dropped_request_lines(lines, byte_order_mark_rule=False))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    found = {(r.file_name, r.line_no): r.person for r in pipelines.wish_file_rows(spark, output).collect()}
+    assert len(found) == 904 and found["b 0/wishes-2.tsv", 5] == "cy" and found["a+/late.tsv", 2] == "dee"
 
 
 def test_wish_lines_stream_in_any_order(spark, scratch, small_dir):
