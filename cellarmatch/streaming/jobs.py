@@ -1,6 +1,6 @@
-"""Streaming jobs over a folder of input tables, run until caught up.
+"""Jobs that keep up with growing input tables, run until caught up.
 
-Each job streams its input table's files, keeps its state and outputs under
+Each job reads its input table's new files or days, keeps its state and outputs under
 the shared work folder (one set per input folder), and returns the
 published result once every available file has been processed. Running a
 job again resumes from its saved progress, unless a file that it has read was
@@ -14,9 +14,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellarmatch.operators.daily import settle_days
 from cellarmatch.plans.common import output_path, requests
 from cellarmatch.session import is_folder
+from cellarmatch.sources.feeds import clean_requests
 from cellarmatch.sources.publish import current
+from cellarmatch.sources.tables import read_table
 from cellarmatch.streaming import pipelines
 
 
@@ -71,6 +74,16 @@ def streaming_item_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(current(spark, table))
 
 
+def allocate_daily_final(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales settled day by day as wishes came in, none of them ever taken back."""
+    wishes = read_table(spark, data_dir, "wishes")
+    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86400).cast("int"))
+    dated = clean_requests(wishes).join(
+        wishes.select("seq", utc_day.alias("day")).dropDuplicates(["seq"]), "seq")
+    sales, = _paths(spark, "daily_final", data_dir, _source(spark, data_dir, "wishes"), "sales")
+    return settle_days(dated, sales)
+
+
 def streaming_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The allocation republished after every batch of the wishes feed."""
     source = _source(spark, data_dir, "wishes")

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("wishes", "wish_lines", "report_lines")
+TABLES = ("wishes", "wish_lines", "report_lines", "published_sales", "pages")
 
 
 def duck(data_dir: str, sql: str):
