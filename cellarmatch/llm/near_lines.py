@@ -9,9 +9,12 @@ Lines with equal text are one node. Each node's signature is its ``SKETCH`` smal
 shingle hashes, with one in ``LETTERS`` of the inner shingles, and its bands are the
 pairs among them: two lines with 80 % of their shingles in common share such a pair
 in 998 of 1000 cases, or a little less often if they are mostly long words.
-Lines in a common band are compared on their whole shingle sets, and the similar
-ones are joined into components. The first line of a component stays, by document
-id and position; the others are cut out of their documents.
+Lines in a common band are first compared with one central line, on their whole shingle
+sets, and the similar ones are joined into components. In long bands, two lines that this
+leaves apart can only be similar if they differ from the band's typical line in the same
+way. They are looked up by these differences, the rarest first, so that a large group of
+edited copies costs few comparisons. The first line of a component
+stays, by document id and position; the others are cut out of their documents.
 
 Everything here is a DataFrame expression, so no row leaves the JVM.
 """
@@ -20,7 +23,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellarmatch.llm.components import components
@@ -32,6 +35,7 @@ SHINGLE = 10
 SKETCH = 5
 PERCENT = 80
 LETTERS = 5
+SHORT_LIST = 16  # members of a list that are compared with each other directly
 WORD_BEGINNINGS = rf"(?s)(?<!\S)(?=(\S.{{0,{SHINGLE - 1}}}))"
 LONG_WORDS = rf"(\S{{{SHINGLE + 1},}})"
 EVERYWHERE = rf"(?s)(?=(.{{1,{SHINGLE}}}))"
@@ -59,7 +63,7 @@ def weight(hashes: Column, inner: Column) -> Column:
 
 def sketch(hashes: Column, inner: Column) -> Column:
     """The weight of the shingles, and the smallest and the largest of their hashes."""
-    ordered = F.array_sort(F.array_union(hashes, F.filter(inner, lambda x: x % LETTERS == 0)))
+    ordered = F.sort_array(F.array_union(hashes, F.filter(inner, lambda x: x % LETTERS == 0)))
     return F.struct(weight(hashes, inner).alias("size"), F.slice(ordered, 1, SKETCH).alias("lowest"),
                     F.slice(F.reverse(ordered), 1, SKETCH).alias("highest"))
 
@@ -101,23 +105,101 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             .select("a", "b"))
 
 
+def _typical(members: DataFrame) -> DataFrame:
+    """For each group the shingles that half of its members or more have: usual_shingles
+    and usual_inner. In a group of edited copies, this is what was copied."""
+    sizes = members.groupBy("group").agg(F.count("*").alias("members"))
+    runs = F.concat(F.transform("shingles", lambda x: F.struct(F.lit(False).alias("within"), x.alias("x"))),
+                    F.transform("inner", lambda x: F.struct(F.lit(True).alias("within"), x.alias("x"))))
+    usual = (members.select("group", F.explode(runs).alias("run")).groupBy("group", "run").agg(F.count("*").alias("n"))
+             .join(sizes, "group").where("2 * n >= members"))
+    return usual.groupBy("group").agg(F.collect_list(F.when(~F.col("run.within"), F.col("run.x"))).alias("usual_shingles"),
+                                      F.collect_list(F.when(F.col("run.within"), F.col("run.x"))).alias("usual_inner"))
+
+
+def _members(posts: DataFrame, parts: DataFrame, texts: DataFrame, stages: Stages) -> DataFrame:
+    """Members of the lists that do not hang together yet, with all lists of one centre as
+    one group: group, node, part, outside (of the largest part of some list), size (the
+    line's weight) and differences, the shingles that set it apart from the typical line."""
+    known = posts.join(parts, "node", "left").select("list", "centre", "node", F.coalesce("root", "node").alias("part"))
+    sizes = known.groupBy("list", "part").agg(F.count("*").alias("n"))
+    broken = (sizes.groupBy("list").agg(F.max(F.struct("n", "part")).alias("largest"), F.count("*").alias("parts"))
+              .where("parts > 1").select("list", F.col("largest.part").alias("largest")))
+    members = stages.write(
+        known.join(broken, "list").groupBy(F.col("centre").alias("group"), "node")
+        .agg(F.first("part").alias("part"), F.max(F.col("part") != F.col("largest")).alias("outside")).join(texts, "node"))
+    nothing = F.array().cast("array<bigint>")
+    both = members.join(_typical(members), "group", "left").withColumns(
+        {c: F.coalesce(c, nothing) for c in ("usual_shingles", "usual_inner")})
+
+    def only_in(one: str, two: str, kind: int, counts: int) -> Column:
+        return F.transform(F.array_except(one, two), lambda x: F.struct(
+            x.alias("shingle"), F.lit(kind).alias("kind"), F.lit(counts).alias("counts")))
+
+    return stages.write(both.select(
+        "group", "node", "part", "outside", weight(F.col("shingles"), F.col("inner")).alias("size"),
+        F.concat(only_in("shingles", "usual_shingles", 0, LETTERS), only_in("usual_shingles", "shingles", 1, LETTERS),
+                 only_in("inner", "usual_inner", 2, 1), only_in("usual_inner", "inner", 3, 1)).alias("differences")))
+
+
+def distant_pairs(posts: DataFrame, parts: DataFrame, texts: DataFrame, stages: Stages) -> DataFrame:
+    """Pairs (a, b) that suffice to connect all similar members of the lists, where
+    ``parts`` (node, root) does not connect them yet.
+
+    If two similar lines have no difference from the typical line in common, the weights
+    of their differences add up to what separates them. Then both are similar also to the
+    line with the fewest differences, for its size, and each is paired with that one.
+
+    Other similar lines share a difference. They differ from each other by a quarter of the
+    smaller one at most. In any common order, what stands before the first shared difference
+    in both lists is part of that, and so is what one list has more than the other from
+    there on. So only first differences are looked up, the rarest first.
+    """
+    apart = F.aggregate("differences", F.lit(0), lambda total, d: total + d["counts"])
+    members = _members(posts, parts, texts, stages).withColumn("apart", apart)
+    # Lines of sizes x and y are similar if they differ by (x + y) * (100 - PERCENT) / (100 + PERCENT) or less.
+    share = (100 - PERCENT) / (100 + PERCENT)
+    nearest = members.groupBy("group").agg(
+        F.min(F.struct((F.col("apart") - F.col("size") * share).alias("rest"), F.col("node").alias("one"), F.col("part").alias("one_part"))).alias("m"))
+    with_nearest = members.join(nearest.select("group", "m.one", "m.one_part"), "group").where("part != one_part")
+
+    key = ["group", "shingle", "kind"]
+    gaps = members.select("group", "node", "part", "outside", "size", "apart", F.explode("differences").alias("d")).select("*", "d.*").drop("d")
+    common = gaps.groupBy(*key).agg(F.count("*").alias("n"))
+    before = F.sum("counts").over(Window.partitionBy("group", "node").orderBy("n", "shingle", "kind")
+                                  .rowsBetween(Window.unboundedPreceding, -1))
+    posted = stages.write(gaps.join(common, key).withColumn("before", F.coalesce(before, F.lit(0)))
+                          .where("n > 1 and before <= size / 4")
+                          .select(*key, "node", "part", "outside", "size", "before", (F.col("apart") - F.col("before")).alias("after")))
+    outsiders = posted.where("outside").select(*key, F.col("node").alias("one"), *[
+        F.col(c).alias(f"one_{c}") for c in ("part", "size", "before", "after")])
+    sharing = outsiders.join(posted, key).where("part != one_part").where(
+        "before + one_before + abs(after - one_after) <= least(size, one_size) / 4")
+    pair = F.greatest("one", "node").alias("a"), F.least("one", "node").alias("b")
+    return with_nearest.select(*pair).unionAll(sharing.select(*pair)).distinct()
+
+
 def near_lines(docs: DataFrame, stages: Stages) -> DataFrame:
     """Occurrences of repeated lines in ``docs`` (id, text): id, body, place and
     whether this one is kept. Lines without a like are not listed."""
     lines = _lines(docs)
-    nodes = stages.write(lines.groupBy("node").agg(
-        F.min(F.struct("id", "body", "place")).alias("first"), F.count("*").alias("n"),
-        F.first(sketch(shingles(F.col("line")), inner_shingles(F.col("line")))).alias("sketch")))
+    line = F.col("line")
+    nodes = stages.write(
+        lines.groupBy("node").agg(F.min(F.struct("id", "body", "place")).alias("first"), F.count("*").alias("n"), F.first("line").alias("line"))
+        .select("*", shingles(line).alias("shingles"), inner_shingles(line).alias("inner"))
+        .select("node", "first", "n", "line", sketch(F.col("shingles"), F.col("inner")).alias("sketch")))
     posts = shared_lists(nodes.select(F.explode(bands(F.col("sketch.lowest"))).alias("list"), "node"),
                          nodes.select("node", F.col("sketch").alias("trait")), stages)
-    wanted = posts.select("node").distinct()
-    texts = stages.write(lines.join(wanted, "node").groupBy("node").agg(F.first("line").alias("line"))
-                         .select("node", shingles(F.col("line")).alias("shingles"), inner_shingles(F.col("line")).alias("inner")))
+    texts = stages.write(nodes.select("node", "line").join(posts.select("node").distinct(), "node", "left_semi")
+                         .select("node", shingles(line).alias("shingles"), inner_shingles(line).alias("inner")))
     links = stages.write(_similar(first_pairs(posts, may_overlap), texts))
     parts = components(links, stages)
-    more = stages.write(open_pairs(posts, parts, may_overlap))
+    long = stages.write(posts.groupBy("list").count().where(F.col("count") > SHORT_LIST).select("list"))
+    apart = open_pairs(posts.join(long, "list", "left_anti"), parts, may_overlap).unionAll(
+        distant_pairs(posts.join(long, "list", "left_semi"), parts, texts, stages))
+    more = stages.write(_similar(apart.distinct(), texts))
     if not more.isEmpty():
-        parts = components(links.unionAll(_similar(more, texts)), stages)
+        parts = components(links.unionAll(more), stages)
 
     rooted = nodes.join(parts, "node", "left").select("node", "n", "first", F.coalesce("root", "node").alias("root"))
     groups = rooted.groupBy("root").agg(F.min("first").alias("keeper"), F.sum("n").alias("total")).where("total > 1")
