@@ -119,15 +119,12 @@ def _typical(members: DataFrame) -> DataFrame:
 
 def _members(posts: DataFrame, parts: DataFrame, texts: DataFrame, stages: Stages) -> DataFrame:
     """Members of the lists that do not hang together yet, with all lists of one centre as
-    one group: group, node, part, outside (of the largest part of some list), size (the
-    line's weight) and differences, the shingles that set it apart from the typical line."""
+    one group: group, node, size (the line's weight), differences (the shingles that set
+    it apart from the typical line) and apart, their weight."""
     known = posts.join(parts, "node", "left").select("list", "centre", "node", F.coalesce("root", "node").alias("part"))
-    sizes = known.groupBy("list", "part").agg(F.count("*").alias("n"))
-    broken = (sizes.groupBy("list").agg(F.max(F.struct("n", "part")).alias("largest"), F.count("*").alias("parts"))
-              .where("parts > 1").select("list", F.col("largest.part").alias("largest")))
-    members = stages.write(
-        known.join(broken, "list").groupBy(F.col("centre").alias("group"), "node")
-        .agg(F.first("part").alias("part"), F.max(F.col("part") != F.col("largest")).alias("outside")).join(texts, "node"))
+    broken = known.groupBy("list").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high")
+    members = stages.write(known.join(broken, "list", "left_semi").select(F.col("centre").alias("group"), "node")
+                           .distinct().join(texts, "node"))
     nothing = F.array().cast("array<bigint>")
     both = members.join(_typical(members), "group", "left").withColumns(
         {c: F.coalesce(c, nothing) for c in ("usual_shingles", "usual_inner")})
@@ -136,35 +133,42 @@ def _members(posts: DataFrame, parts: DataFrame, texts: DataFrame, stages: Stage
         return F.transform(F.array_except(one, two), lambda x: F.struct(
             x.alias("shingle"), F.lit(kind).alias("kind"), F.lit(counts).alias("counts")))
 
+    apart = F.aggregate("differences", F.lit(0), lambda total, d: total + d["counts"])
     return stages.write(both.select(
-        "group", "node", "part", "outside", weight(F.col("shingles"), F.col("inner")).alias("size"),
+        "group", "node", weight(F.col("shingles"), F.col("inner")).alias("size"),
         F.concat(only_in("shingles", "usual_shingles", 0, LETTERS), only_in("usual_shingles", "shingles", 1, LETTERS),
-                 only_in("inner", "usual_inner", 2, 1), only_in("usual_inner", "inner", 3, 1)).alias("differences")))
+                 only_in("inner", "usual_inner", 2, 1), only_in("usual_inner", "inner", 3, 1)).alias("differences")).withColumn("apart", apart))
 
 
-def distant_pairs(posts: DataFrame, parts: DataFrame, texts: DataFrame, stages: Stages) -> DataFrame:
-    """Pairs (a, b) that suffice to connect all similar members of the lists, where
-    ``parts`` (node, root) does not connect them yet.
+def _connect_long(posts: DataFrame, links: DataFrame, parts: DataFrame, texts: DataFrame, stages: Stages) -> DataFrame:
+    """Links that, with ``links``, connect all similar members of the lists. ``parts``
+    (node, root) are the components of ``links``.
 
     If two similar lines have no difference from the typical line in common, the weights
     of their differences add up to what separates them. Then both are similar also to the
-    line with the fewest differences, for its size, and each is paired with that one.
+    line with the fewest differences, for its size, so all are compared with that one.
 
     Other similar lines share a difference. They differ from each other by a quarter of the
     smaller one at most. In any common order, what stands before the first shared difference
     in both lists is part of that, and so is what one list has more than the other from
     there on. So only first differences are looked up, the rarest first.
     """
-    apart = F.aggregate("differences", F.lit(0), lambda total, d: total + d["counts"])
-    members = _members(posts, parts, texts, stages).withColumn("apart", apart)
+    members = _members(posts, parts, texts, stages)
     # Lines of sizes x and y are similar if they differ by (x + y) * (100 - PERCENT) / (100 + PERCENT) or less.
-    share = (100 - PERCENT) / (100 + PERCENT)
-    nearest = members.groupBy("group").agg(
-        F.min(F.struct((F.col("apart") - F.col("size") * share).alias("rest"), F.col("node").alias("one"), F.col("part").alias("one_part"))).alias("m"))
-    with_nearest = members.join(nearest.select("group", "m.one", "m.one_part"), "group").where("part != one_part")
+    rest = F.col("apart") - F.col("size") * ((100 - PERCENT) / (100 + PERCENT))
+    nearest = stages.write(members.groupBy("group").agg(F.min(F.struct(rest, "node")).alias("m")).select("group", F.col("m.node").alias("one")))
+    pair = F.greatest("one", "node").alias("a"), F.least("one", "node").alias("b")
+    near = stages.write(_similar(members.join(nearest, "group").where("one != node").select(*pair).distinct(), texts))
+
+    parts = components(links.unionAll(near), stages)
+    root = F.coalesce("root", "node")
+    inside = nearest.withColumnRenamed("one", "node").join(parts, "node", "left").select("group", root.alias("inside"))
+    placed = members.join(parts, "node", "left").withColumn("part", root).join(inside, "group").withColumn("outside", F.col("part") != F.col("inside"))
+    placed = placed.join(placed.where("outside").select("group").distinct(), "group", "left_semi")
 
     key = ["group", "shingle", "kind"]
-    gaps = members.select("group", "node", "part", "outside", "size", "apart", F.explode("differences").alias("d")).select("*", "d.*").drop("d")
+    gaps = stages.write(placed.select("group", "node", "part", "outside", "size", "apart", F.explode("differences").alias("d"))
+                        .select("*", "d.*").drop("d"))
     common = gaps.groupBy(*key).agg(F.count("*").alias("n"))
     before = F.sum("counts").over(Window.partitionBy("group", "node").orderBy("n", "shingle", "kind")
                                   .rowsBetween(Window.unboundedPreceding, -1))
@@ -175,8 +179,7 @@ def distant_pairs(posts: DataFrame, parts: DataFrame, texts: DataFrame, stages:
         F.col(c).alias(f"one_{c}") for c in ("part", "size", "before", "after")])
     sharing = outsiders.join(posted, key).where("part != one_part").where(
         "before + one_before + abs(after - one_after) <= least(size, one_size) / 4")
-    pair = F.greatest("one", "node").alias("a"), F.least("one", "node").alias("b")
-    return with_nearest.select(*pair).unionAll(sharing.select(*pair)).distinct()
+    return near.unionAll(_similar(sharing.select(*pair).distinct(), texts))
 
 
 def near_lines(docs: DataFrame, stages: Stages) -> DataFrame:
@@ -195,9 +198,9 @@ def near_lines(docs: DataFrame, stages: Stages) -> DataFrame:
     links = stages.write(_similar(first_pairs(posts, may_overlap), texts))
     parts = components(links, stages)
     long = stages.write(posts.groupBy("list").count().where(F.col("count") > SHORT_LIST).select("list"))
-    apart = open_pairs(posts.join(long, "list", "left_anti"), parts, may_overlap).unionAll(
-        distant_pairs(posts.join(long, "list", "left_semi"), parts, texts, stages))
-    more = stages.write(_similar(apart.distinct(), texts))
+    short = open_pairs(posts.join(long, "list", "left_anti"), parts, may_overlap)
+    more = stages.write(_similar(short, texts).unionAll(
+        _connect_long(posts.join(long, "list", "left_semi"), links, parts, texts, stages)))
     if not more.isEmpty():
         parts = components(links.unionAll(more), stages)
 
