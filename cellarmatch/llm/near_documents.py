@@ -181,12 +181,12 @@ def one_of_each_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     stays, once. Texts without words all stay."""
     groups = near_documents(docs, doc_id, text)
     first = (groups.where("group is not null").groupBy("group").agg(F.min(F.struct("id", "body")).alias("keeper"))
-             .select(F.col("keeper.id").alias("_id"), F.col("keeper.body").alias("_body")))
-    tagged = docs.withColumn("_body", F.xxhash64(text))
-    found = tagged.join(first.withColumnRenamed("_body", "_first"),
-                        (F.col("_body") == F.col("_first")) & F.col(doc_id).eqNullSafe(F.col("_id")))
-    empty = docs.where(F.coalesce(F.col(text), F.lit("")).rlike(NO_WORD))
-    return found.dropDuplicates(["_id", "_body"]).select(docs.columns).unionAll(empty)
+             .select(F.col("keeper.id").alias("kept_id"), F.col("keeper.body").alias("kept_body")))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(doc_id).alias("id"),
+                       F.xxhash64(text).alias("body"), F.coalesce(text, F.lit("")).rlike(NO_WORD).alias("empty"))
+    found = rows.join(first, (F.col("body") == F.col("kept_body")) & F.col("id").eqNullSafe(F.col("kept_id")))
+    return (found.dropDuplicates(["kept_id", "kept_body"]).select("row")
+            .unionAll(rows.where("empty").select("row")).select("row.*"))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

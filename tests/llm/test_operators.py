@@ -30,7 +30,7 @@ from cellarmatch.llm import (
 )
 from cellarmatch.llm.components import components
 from cellarmatch.session import Stages
-from tests.oracle import TABLES, assert_same
+from tests.oracle import assert_same
 
 rng = random.Random(5)
 VOCABULARY = [f"{a}{b}" for a in "bdfgklmnprst" for b in ("a", "ei", "ou", "ün", "ör")]
@@ -266,8 +266,7 @@ def test_quality_on_held_out_texts(spark):
     assert {r.found.abuse for r in quality.score_quality(odd, labels).collect()} == {0.5}
 
 
-def test_urls(spark, small_dir, odd_dir, monkeypatch):
-    monkeypatch.setattr("tests.oracle.TABLES", (*TABLES, "pages"))
+def test_urls(spark, small_dir, odd_dir):
     for folder in (small_dir, odd_dir):
         assert_same(urls.page_verdicts(spark, folder), folder, urls.PAGE_VERDICTS_SQL)
     cases = {"http://a.Example.NET/en/x?q=/de/": "allow", "http://example.net/enx/": "block", "http://xnet/": "allow",
