@@ -205,3 +205,23 @@ def _whole_cover(sales: DataFrame, searched: DataFrame | None, cap: int) -> Data
     people = cover.where("kind = 'person'").select(F.col("id").alias("person"))
     items = sales.join(people, "person", "left_anti")
     return cover.unionByName(items.select(F.lit("item").alias("kind"), F.col("item").alias("id"), F.lit(1).cast("bigint").alias("weight")))
+
+
+def maximize_evenly(requests: DataFrame, cap: int = DEFAULT_CAP) -> DataFrame:
+    """``seq, person, item``: a largest allocation that leaves as few people as possible
+    with nothing, among those as few as possible with one item, and so on.
+
+    The limit per person rises from 1 to ``cap``, each largest allocation growing from
+    the one before. Moving items along a path takes none from anybody in the end, so
+    whoever has one item keeps having one. And since no allocation under a limit of k
+    gives people more than its proven maximum, nobody could have been served better.
+    """
+    best, sold = None, [0]
+    for limit in range(1, cap + 1):
+        found = maximize(requests, best, limit)
+        best = found.allocation
+        sold.append(found.sold)
+    held = held_counts(best).agg(*(F.count_if(F.col("held") >= k).alias(f"at_least_{k}") for k in range(1, cap + 1))).first()
+    if list(held) != [after - before for before, after in zip(sold, sold[1:])]:
+        raise NotProvenMaximal(f"{list(held)} people hold 1, 2, ... items or more, but {sold[1:]} can be sold under these limits")
+    return best

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellarmatch.operators.cap import DEFAULT_CAP
+from cellarmatch.operators.matching import maximize
+from cellarmatch.session import Stages
 from cellarmatch.sources.reports import claimed_totals, malformed_lines, submission_rows
 
 VERDICT_COLUMNS = ["submission_id", "claimed_total", "sold", "malformed_lines",
@@ -84,3 +86,24 @@ def violation_rows(report_lines: DataFrame, requests: DataFrame,
         "submission_id", F.lit(1).cast("bigint").alias("line_no"),
         F.lit("bad_total").alias("violation"), F.col("total_line").alias("line"))
     return malformed.unionByName(flagged).unionByName(bad_total)
+
+
+def score_submissions(report_lines: DataFrame, requests: DataFrame, cap: int = DEFAULT_CAP) -> DataFrame:
+    """``submission_id, persons, sold, possible, share`` of every valid submission.
+
+    ``possible`` is the most that could be sold to the people it covers. All
+    submissions are solved as one allocation, in which each has people and items of
+    its own: what one submission sells takes nothing from another.
+    """
+    with Stages(requests.sparkSession) as stages:
+        valid = stages.write(validate_submissions(report_lines, requests, cap).where("valid").select("submission_id", "sold"))
+        people = stages.write(submission_rows(report_lines).join(valid, "submission_id", "left_semi")
+                              .select("submission_id", "person").distinct())
+        own = [F.concat(F.col("submission_id").cast("string"), F.lit(":"), F.col(c)).alias(c) for c in ("person", "item")]
+        best = maximize(requests.join(people, "person").select("seq", *own), cap=cap).allocation
+        possible = (best.groupBy(F.substring_index("item", ":", 1).cast("bigint").alias("submission_id"))
+                    .agg(F.count("*").alias("possible")))
+        persons = people.groupBy("submission_id").agg(F.count("*").alias("persons"))
+        scored = (valid.join(persons, "submission_id", "left").join(possible, "submission_id", "left")
+                  .select("submission_id", _count_or_zero("persons"), "sold", _count_or_zero("possible")))
+        return stages.result(scored.withColumn("share", F.try_divide(F.col("sold").cast("double"), "possible")))

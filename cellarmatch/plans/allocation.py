@@ -18,6 +18,7 @@ from cellarmatch.operators import counts
 from cellarmatch.operators.allocate import allocate, rejected_requests as rejected_rows
 from cellarmatch.operators.audit import validate_allocation
 from cellarmatch.operators.award import award_items as award_rows
+from cellarmatch.operators.waiting import waiting_lists as lines_for_items
 from cellarmatch.plans.common import REQUESTS_SQL, output_path, requests
 from cellarmatch.session import materialize
 from cellarmatch.sources.publish import publish
@@ -65,6 +66,19 @@ AWARD_FEWEST_SQL = f"WITH {AWARDS_SQL},{FEWEST_SQL} SELECT seq, person, item, de
 ALLOCATE_REQUESTS_TABLE_SQL = f"WITH {AWARDS_SQL} SELECT seq, person, item FROM allocation"
 ALLOCATE_FEWEST_SQL = f"WITH {AWARDS_SQL},{FEWEST_SQL} SELECT seq, person, item FROM fewest_allocation"
 
+WAITING_LISTS_SQL = f"""WITH {AWARDS_SQL},
+waiting AS (SELECT r.item, r.person, r.list_len, min(r.seq) AS first_seq, max(r.seq) AS last_seq
+            FROM ranked r ANTI JOIN allocation a ON a.item = r.item AND a.person = r.person
+            GROUP BY r.item, r.person, r.list_len),
+longer AS (SELECT *, min(first_seq) OVER (PARTITION BY item ORDER BY list_len DESC
+                                          RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS closer
+           FROM waiting),
+held AS (SELECT person, count(*) AS held FROM allocation GROUP BY person)
+SELECT item, row_number() OVER (PARTITION BY item ORDER BY least(first_seq, closer),
+                                coalesce(first_seq < closer, true), last_seq DESC) AS position,
+       person, coalesce(held, 0) < {CAP} AS has_room
+FROM longer LEFT JOIN held USING (person)"""
+
 CAP_RANKS_SQL = f"""WITH {AWARDS_SQL}
 SELECT seq, person, item, demand, cap_rank, cap_rank <= {CAP} AS kept FROM capped"""
 
@@ -369,6 +383,12 @@ def _zero_if_null(c: str):
     return F.coalesce(F.col(c), F.lit(0)).cast("bigint")
 
 
+def waiting_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per item, everybody who would get it next if its buyer steps back, in order."""
+    r = materialize(requests(spark, data_dir))
+    return lines_for_items(r, materialize(allocate(r, CAP)), CAP)
+
+
 def run_summary(r: DataFrame, cap: int = CAP) -> DataFrame:
     """Stage counts of an allocation run over requests ``r``."""
     awards = award_rows(r)

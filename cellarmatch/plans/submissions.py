@@ -121,3 +121,8 @@ def submission_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = verdicts.where("valid").select("submission_id", "sold")
     ranked = number_rows(valid, [F.col("sold").desc(), F.col("submission_id").asc()], "rank")
     return ranked.select("rank", "submission_id", "sold", share.cast("double").alias("share"))
+
+
+def score_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid submissions against the most that could be sold to the people they cover."""
+    return scoring.score_submissions(report_table(spark, data_dir), requests(spark, data_dir), CAP)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cellarmatch.functions.ordering import number_rows
 from cellarmatch.functions.text import BYTE_ORDER_MARK
 from cellarmatch.operators.allocate import allocate
+from cellarmatch.operators.matching import maximize_evenly
 from cellarmatch.plans.allocation import AWARD_CHAIN_SQL, CAP, one_row, run_summary
 from cellarmatch.plans.common import REQUESTS_SQL, output_path, requests
 from cellarmatch.session import materialize
@@ -179,6 +180,16 @@ def allocate_files_to_report(spark: SparkSession, folder: str, report: str) -> D
     return write_report(report_lines(alloc), report)
 
 
+def allocate_files_evenly(spark: SparkSession, folder: str, report: str) -> DataFrame:
+    """``person, item``: sell as much as can be sold of the wish files in ``folder``, to
+    as many people as possible, and write the report to ``report``. Nothing is written
+    unless the result is proven to be best."""
+    lines = read_wish_files(spark, folder)
+    best = maximize_evenly(text_requests(lines, byte_order_mark_rule=False), CAP).select("person", "item")
+    write_report(report_lines(best), report)
+    return best
+
+
 def text_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of stage counts for the text job."""
     lines = wish_lines(spark, data_dir)

@@ -35,6 +35,7 @@ CASES = [
     (allocation.allocation_report_lines, allocation.ALLOCATION_REPORT_LINES_SQL),
     (allocation.explain_lost_items, allocation.EXPLAIN_LOST_ITEMS_SQL),
     (allocation.unsold_items, allocation.UNSOLD_ITEMS_SQL),
+    (allocation.waiting_lists, allocation.WAITING_LISTS_SQL),
     (allocation.item_outcomes, allocation.ITEM_OUTCOMES_SQL),
     (allocation.person_outcomes, allocation.PERSON_OUTCOMES_SQL),
     (allocation.persons_by_items_received, allocation.PERSONS_BY_ITEMS_RECEIVED_SQL),
