@@ -32,7 +32,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from itertools import count
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from cellarmatch.operators.cap import DEFAULT_CAP, held_counts
@@ -207,21 +207,44 @@ def _whole_cover(sales: DataFrame, searched: DataFrame | None, cap: int) -> Data
     return cover.unionByName(items.select(F.lit("item").alias("kind"), F.col("item").alias("id"), F.lit(1).cast("bigint").alias("weight")))
 
 
+def _give_back(allocation: DataFrame, before: DataFrame, cap: int, stages: Stages) -> DataFrame:
+    """``allocation``, changed so that everybody has at least as many items as ``before``.
+
+    Whoever has fewer takes items that they had before from those who have them now, who
+    may then do the same. An item that went back stays, so this ends, and no sale is lost.
+    """
+    had = held_counts(before).withColumnRenamed("held", "had")
+    rank = F.row_number().over(Window.partitionBy("person").orderBy("item"))
+    while True:
+        short = (had.join(held_counts(allocation), "person", "left")
+                 .select("person", (F.col("had") - F.coalesce("held", F.lit(0))).alias("short")).where("short > 0"))
+        taken = stages.write(
+            before.join(allocation.select("person", "item"), ["person", "item"], "left_anti").join(short, "person")
+            .withColumn("rank", rank).where(F.col("rank") <= F.lit(cap)).where("rank <= short").select("seq", "person", "item"))
+        if taken.isEmpty():
+            return allocation
+        allocation = stages.write(allocation.join(taken.select("item"), "item", "left_anti").unionByName(taken))
+
+
 def maximize_evenly(requests: DataFrame, cap: int = DEFAULT_CAP) -> DataFrame:
     """``seq, person, item``: a largest allocation that leaves as few people as possible
     with nothing, among those as few as possible with one item, and so on.
 
-    The limit per person rises from 1 to ``cap``, each largest allocation growing from
-    the one before. Moving items along a path takes none from anybody in the end, so
-    whoever has one item keeps having one. And since no allocation under a limit of k
-    gives people more than its proven maximum, nobody could have been served better.
+    A largest allocation is found for each limit per person from 1 to ``cap``, and nobody
+    gets less under a higher limit than under the one before. The largest numbers of sales
+    under these limits also bound how many people can have an item, how many two, and so
+    on. That the result reaches these bounds is checked, never assumed.
     """
-    best, sold = None, [0]
-    for limit in range(1, cap + 1):
-        found = maximize(requests, best, limit)
-        best = found.allocation
-        sold.append(found.sold)
-    held = held_counts(best).agg(*(F.count_if(F.col("held") >= k).alias(f"at_least_{k}") for k in range(1, cap + 1))).first()
-    if list(held) != [after - before for before, after in zip(sold, sold[1:])]:
-        raise NotProvenMaximal(f"{list(held)} people hold 1, 2, ... items or more, but {sold[1:]} can be sold under these limits")
-    return best
+    with Stages(requests.sparkSession) as stages:
+        edges = stages.write(request_edges(requests))
+        best, sold = edges.limit(0), [0]
+        for limit in range(1, cap + 1):
+            found = maximize(edges, cap=limit)
+            best = _give_back(found.allocation, best, limit, stages)
+            sold.append(found.sold)
+        best = stages.result(best.select("seq", "person", "item"))
+        at_least = [F.count_if(F.col("held") >= k).alias(f"at_least_{k}") for k in range(1, cap + 1)]
+        held = list(held_counts(best).agg(*at_least).first())
+        if held != [after - before for before, after in zip(sold, sold[1:])]:
+            raise NotProvenMaximal(f"{held} people hold 1, 2, ... items or more, but {sold[1:]} can be sold under these limits")
+        return best
