@@ -6,6 +6,7 @@ All texts, credentials, URLs and labels here are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -190,8 +191,13 @@ def test_secrets():
     assert secrets.find_secrets(None) == secrets.find_secrets("") == []
 
 
-def test_token_counts_match_plain_search():
-    model = token_counts.load_unigram(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+def test_token_counts_match_plain_search(docs, no_docs):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model, encoder = token_counts.fit_unigram(docs, path), token_counts.load_encoder(path)
+    said = [(text or "").split() for _, text, _ in ROWS]
+    used = Counter(piece for w in said for word in w for piece in encoder.encode(word, out_type=str))
+    uses = {piece: used[piece] or 0.5 for piece in model.scores}
+    assert {p: math.exp(s) * sum(uses.values()) for p, s in model.scores.items()} == pytest.approx(uses)
 
     def plain(word):
         best = [(0.0, 0)]
@@ -205,6 +211,14 @@ def test_token_counts_match_plain_search():
     some = {"▁" + w for w in [*VOCABULARY, *prose(50).split(), "international", "internal", "𐍈x", ""]}
     assert model.counts(some) == {w: plain(w) for w in some}
 
+    got = token_counts.count_tokens(docs, model).select("row.*", "found.n_words", "found.n_tokens")
+    assert Counter(map(tuple, got.collect())) == Counter((*row, len(w), sum(plain("▁" + word) for word in w)) for row, w in zip(ROWS, said))
+    # Most words get as many tokens as the vocabulary's encoder gives them.
+    distinct = {word for w in said for word in w}
+    assert sum(plain("▁" + w) == len(encoder.encode(w)) for w in distinct) > 0.9 * len(distinct)
+    nothing = token_counts.fit_unigram(no_docs, path)
+    assert len(set(nothing.scores.values())) == 1 and token_counts.count_tokens(no_docs, nothing).count() == 0
+
 
 def test_words_encode_as_the_whole_text_does():
     encoder = packing.WordEncoder(packing.word_tokenizer())
