@@ -21,6 +21,9 @@ RECOMMENDED_CONF = {
 }
 
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def build_session(master: str = "local[8]", shuffle_partitions: int = 8,
                   app_name: str = "cellarmatch", work_dir: str | None = None,
                   extra: dict | None = None) -> SparkSession:
@@ -78,6 +81,24 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return store.exists(target) and store.getFileStatus(target).isDirectory()
 
 
+def _write_once(df: DataFrame, path: str) -> None:
+    """Write a stage table, and free the disk that its shuffles took.
+
+    Otherwise Spark keeps shuffle files until the driver happens to collect garbage, and
+    those of many steps add up. Nothing reads them again once the table is written.
+    """
+    conf = df.sparkSession.conf
+    before = conf.get(FREE_SHUFFLES, None)
+    conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path, compression="zstd")
+    finally:
+        if before is None:
+            conf.unset(FREE_SHUFFLES)
+        else:
+            conf.set(FREE_SHUFFLES, before)
+
+
 class Stages:
     """Stage tables of one run: written, read back, and removed at the end.
 
@@ -105,7 +126,7 @@ class Stages:
         """Write ``df`` as the next stage table and read it back."""
         path = os.path.join(self.root, str(self._count))
         self._count += 1
-        df.write.parquet(path)
+        _write_once(df, path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def result(self, df: DataFrame) -> DataFrame:
@@ -121,5 +142,5 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = table_path(spark, "stages", uuid.uuid4().hex)
-    df.write.parquet(path)
+    _write_once(df, path)
     return spark.read.parquet(path)

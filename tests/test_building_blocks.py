@@ -4,6 +4,7 @@ text reader checked by writing the lines table out as files."""
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from cellarmatch.operators.allocate import allocate, rejected_requests
 from cellarmatch.operators.award import award_items
 from cellarmatch.operators.cap import cap_per_person, over_cap_persons
 from cellarmatch.plans.common import requests
+from cellarmatch.session import Stages
 from cellarmatch.sources.wish_text import parse_request_lines, read_wish_files
 from tests.helpers import requests_df
 
@@ -67,3 +69,18 @@ def test_wish_files_round_trip(spark, scratch, odd_dir):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     want = sorted(map(tuple, parse_request_lines(lines).collect()))
     assert got == want
+
+
+def test_stage_tables_free_their_shuffles(spark):
+    def shuffle_files() -> int:
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return sum(files.apply(i).getName().startswith("shuffle_") for i in range(files.size()))
+
+    before = shuffle_files()
+    with Stages(spark) as stages:
+        table = stages.write(spark.range(1000).groupBy((F.col("id") % 7).alias("key")).count())
+        deadline = time.monotonic() + 20  # files are removed in the background
+        while shuffle_files() > before and time.monotonic() < deadline:
+            time.sleep(0.1)
+        assert shuffle_files() <= before
+        assert table.count() == 7
