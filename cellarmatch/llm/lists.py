@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellarmatch.session import Stages
@@ -26,8 +26,10 @@ Alike = Callable[[Column, Column], Column]
 def shared_lists(posts: DataFrame, traits: DataFrame, stages: Stages) -> DataFrame:
     """The rows (list, node) whose list has two nodes or more, with the list's centre
     and the ``trait`` of both from ``traits`` (node, trait)."""
-    lists = posts.groupBy("list").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("members"))
-    shared = stages.write(posts.join(lists.where("low != high").select("list", "members"), "list"))
+    # Most lists have one node. A window finds the others in the same shuffle that gathers them.
+    one = Window.partitionBy("list")
+    shared = stages.write(posts.select("list", "node", F.min("node").over(one).alias("low"), F.max("node").over(one).alias("high"),
+                                       F.count("*").over(one).alias("members")).where("low != high").drop("low", "high"))
     met = shared.groupBy("node").agg(F.sum("members").alias("met")).join(traits, "node")
     known = stages.write(shared.select("list", "node").join(met, "node"))
     centres = known.groupBy("list").agg(F.max_by("node", F.struct("met", "node")).alias("centre"))

@@ -16,18 +16,25 @@ way. They are looked up by these differences, the rarest first, so that a large
 edited copies costs few comparisons. The first line of a component
 stays, by document id and position; the others are cut out of their documents.
 
-Everything here is a DataFrame expression, so no row leaves the JVM.
+Signatures are made for whole batches of lines at once, before equal lines are gathered,
+so that no shuffle carries the text of all lines. Only lines that share a band are read
+again to compare their shingle sets.
 """
 
 from __future__ import annotations
 
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
 
 from cellarmatch.llm.components import components
 from cellarmatch.llm.lists import first_pairs, open_pairs, shared_lists
+from cellarmatch.llm.rows import annotate
+from cellarmatch.llm.words import Words, split_words
 from cellarmatch.session import Stages
 from cellarmatch.sources.tables import read_table
 
@@ -39,6 +46,9 @@ SHORT_LIST = 16  # members of a list that are compared with each other directly
 WORD_BEGINNINGS = rf"(?s)(?<!\S)(?=(\S.{{0,{SHINGLE - 1}}}))"
 LONG_WORDS = rf"(\S{{{SHINGLE + 1},}})"
 EVERYWHERE = rf"(?s)(?=(.{{1,{SHINGLE}}}))"
+HASH_BITS = 44  # of a shingle in a sketch; the others number the lines of a batch
+FOUND = (StructType().add("size", IntegerType()).add("lowest", ArrayType(LongType()))
+         .add("highest", ArrayType(LongType())))
 
 
 def _hashes(runs: Column) -> Column:
@@ -61,11 +71,49 @@ def weight(hashes: Column, inner: Column) -> Column:
     return F.size(hashes) * LETTERS + F.size(inner)
 
 
-def sketch(hashes: Column, inner: Column) -> Column:
-    """The weight of the shingles, and the smallest and the largest of their hashes."""
-    ordered = F.sort_array(F.array_union(hashes, F.filter(inner, lambda x: x % LETTERS == 0)))
-    return F.struct(weight(hashes, inner).alias("size"), F.slice(ordered, 1, SKETCH).alias("lowest"),
-                    F.slice(F.reverse(ordered), 1, SKETCH).alias("highest"))
+def _distinct(keys: np.ndarray) -> np.ndarray:
+    """Different keys in order. Sorting is much faster here than the hash table of ``np.unique``."""
+    keys = np.sort(keys)
+    return keys[np.diff(keys, prepend=~keys[:1]) != 0]
+
+
+def _run_keys(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingles at the beginning of words, and those within long words. Each is
+    the number of its line and a hash of its text, so they are in order of the lines."""
+    char = np.append(np.flatnonzero((words.data & 0xC0) != 0x80), len(words.data))  # where characters begin
+    line = np.repeat(np.arange(len(words)), words.counts())
+    first, end = np.searchsorted(char, words.start), np.searchsorted(char, words.end)
+    line_end = np.searchsorted(char, words.offset[1:])
+
+    def keys(start: np.ndarray, limit: np.ndarray, line: np.ndarray) -> np.ndarray:
+        runs = words.between(char[start], char[np.minimum(start + SHINGLE, limit)])
+        return _distinct((line.astype(np.uint64) << np.uint64(HASH_BITS)) | (runs >> np.uint64(64 - HASH_BITS)))
+
+    long = np.flatnonzero(end - first > SHINGLE)
+    length = (end - first)[long]
+    place = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
+    return (keys(first, line_end[line], line),
+            keys(np.repeat(first[long], length) + place, np.repeat(end[long], length), np.repeat(line[long], length)))
+
+
+def sketches(lines: pa.Array) -> pa.StructArray:
+    """For each lower-cased line the weight of its shingles, and the smallest and the
+    largest of their hashes."""
+    size, lowest, highest = [], [], []
+    for _, words in split_words(lines):
+        beginnings, inner = _run_keys(words)
+        edges = np.arange(len(words) + 1, dtype=np.uint64) << np.uint64(HASH_BITS)
+        size.append(np.diff(np.searchsorted(beginnings, edges)) * LETTERS + np.diff(np.searchsorted(inner, edges)))
+        hashes = np.uint64((1 << HASH_BITS) - 1)
+        both = _distinct(np.append(beginnings, inner[(inner & hashes) % np.uint64(LETTERS) == 0]))
+        at = np.searchsorted(both, edges)[:, None]
+        some = np.arange(SKETCH) < np.diff(at, axis=0)
+        for found, places in (lowest, at[:-1] + np.arange(SKETCH)), (highest, at[1:] - 1 - np.arange(SKETCH)):
+            found.append(pa.ListArray.from_arrays(
+                pa.array(np.append(0, np.cumsum(some.sum(axis=1))), pa.int32()),
+                pa.array((both[places[some]] & hashes).astype(np.int64))))
+    return pa.StructArray.from_arrays(
+        [pa.array(np.concatenate(size), pa.int32()), pa.concat_arrays(lowest), pa.concat_arrays(highest)], names=FOUND.names)
 
 
 def may_overlap(one: Column, other: Column) -> Column:
@@ -94,6 +142,16 @@ def _lines(docs: DataFrame) -> DataFrame:
             .where(F.col("line").rlike(r"\S")).withColumn("node", F.xxhash64("line")))
 
 
+def _texts(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The line of each node, cut out of the first document that has it."""
+    places = nodes.select("node", "first.*").groupBy(F.col("id").alias("of"), "body").agg(F.collect_list("place").alias("places"))
+    # The array of one array keeps the text from being split again for every place.
+    cut = F.transform(F.array(F.split("text", "\n")), lambda lines: F.transform("places", lambda place: F.get(lines, place)))
+    return (docs.withColumn("body", F.xxhash64("text")).join(places, "body").where(F.col("id").eqNullSafe(F.col("of")))
+            .select(F.explode(cut[0]).alias("line")).select(F.xxhash64("line").alias("node"), "line")
+            .groupBy("node").agg(F.first("line").alias("line")))
+
+
 def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Those of the pairs (a, b) with enough shingles in common."""
     sides = [texts.select(F.col("node").alias(x), F.col("shingles").alias(f"{x}_shingles"), F.col("inner").alias(f"{x}_inner"))
@@ -186,14 +244,14 @@ def near_lines(docs: DataFrame, stages: Stages) -> DataFrame:
     """Occurrences of repeated lines in ``docs`` (id, text): id, body, place and
     whether this one is kept. Lines without a like are not listed."""
     lines = _lines(docs)
-    line = F.col("line")
+    sketched = annotate(lines.withColumn("line", F.lower("line")), "line", sketches, FOUND, ["node", "id", "body", "place"])
     nodes = stages.write(
-        lines.groupBy("node").agg(F.min(F.struct("id", "body", "place")).alias("first"), F.count("*").alias("n"), F.first("line").alias("line"))
-        .select("*", shingles(line).alias("shingles"), inner_shingles(line).alias("inner"))
-        .select("node", "first", "n", "line", sketch(F.col("shingles"), F.col("inner")).alias("sketch")))
+        sketched.groupBy("row.node").agg(F.min(F.struct("row.id", "row.body", "row.place")).alias("first"),
+                                         F.count("*").alias("n"), F.first("found").alias("sketch")))
     posts = shared_lists(nodes.select(F.explode(bands(F.col("sketch.lowest"))).alias("list"), "node"),
                          nodes.select("node", F.col("sketch").alias("trait")), stages)
-    texts = stages.write(nodes.select("node", "line").join(posts.select("node").distinct(), "node", "left_semi")
+    line = F.col("line")
+    texts = stages.write(_texts(docs, nodes.join(posts.select("node").distinct(), "node", "left_semi"))
                          .select("node", shingles(line).alias("shingles"), inner_shingles(line).alias("inner")))
     links = stages.write(_similar(first_pairs(posts, may_overlap), texts))
     parts = components(links, stages)
@@ -204,7 +262,9 @@ def near_lines(docs: DataFrame, stages: Stages) -> DataFrame:
     if not more.isEmpty():
         parts = components(links.unionAll(more), stages)
 
-    rooted = nodes.join(parts, "node", "left").select("node", "n", "first", F.coalesce("root", "node").alias("root"))
+    members = parts.select("node", "root").unionAll(parts.select("root", "root").distinct())
+    rooted = (nodes.select("node", "n", "first").join(members, "node", "left").where("n > 1 or root is not null")
+              .select("node", "n", "first", F.coalesce("root", "node").alias("root")))
     groups = rooted.groupBy("root").agg(F.min("first").alias("keeper"), F.sum("n").alias("total")).where("total > 1")
     repeated = rooted.join(groups, "root").select("node", "keeper")
     return lines.select("id", "body", "place", "node").join(repeated, "node").select(
@@ -218,17 +278,17 @@ def drop_near_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     Blank lines stay. A null text stays null and has no lines. Rows with equal id
     and text count as one document and keep the same lines; a null id comes first.
     """
-    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
-                        F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    row_id, row_text = F.col("row")[doc_id], F.col("row")[text]
     with Stages(docs.sparkSession) as stages:
         removed = stages.result(
-            near_lines(whole.select("id", "text"), stages).where("not kept")
+            near_lines(docs.select(F.col(f"`{doc_id}`").alias("id"), F.col(f"`{text}`").alias("text")), stages).where("not kept")
             .groupBy(F.col("id").alias("of"), F.col("body").alias("of_body")).agg(F.collect_set("place").alias("removed")))
-    lines = F.split("text", "\n")
+    lines = F.split(row_text, "\n")
     left = F.filter(lines, lambda line, place: ~F.array_contains("removed", place))
-    return (whole.join(removed, F.col("id").eqNullSafe(F.col("of")) & (F.xxhash64("text") == F.col("of_body")), "left")
+    return (whole.join(removed, row_id.eqNullSafe(F.col("of")) & (F.xxhash64(row_text) == F.col("of_body")), "left")
             .select("row", F.struct(
-                F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")).alias("text"),
+                F.when(F.col("removed").isNull(), row_text).otherwise(F.array_join(left, "\n")).alias("text"),
                 F.coalesce(F.size(lines), F.lit(0)).cast("long").alias("n_lines"),
                 F.coalesce(F.size("removed"), F.lit(0)).cast("long").alias("n_removed")).alias("found")))
 

@@ -66,10 +66,13 @@ class Words:
     def counts(self) -> np.ndarray:
         return np.diff(self.first)
 
+    def between(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hash of the bytes from each ``start`` to its ``end``."""
+        return mix((self.sums[end] - self.sums[start]) * powers("byte", len(self.sums))[1][start])
+
     def prefixes(self, size: int) -> np.ndarray:
         """Hash of the first ``size`` bytes of each word, or of all of a shorter one."""
-        end = np.minimum(self.start + size, self.end)
-        return mix((self.sums[end] - self.sums[self.start]) * powers("byte", len(self.sums))[1][self.start])
+        return self.between(self.start, np.minimum(self.start + size, self.end))
 
     def runs(self, length: int) -> np.ndarray:
         """Hash of the run of ``length`` words that starts at each word. Runs that

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from cellarmatch.llm.near_lines import LETTERS, PERCENT, SHINGLE, drop_near_lines
+import pyarrow as pa
+
+from cellarmatch.llm.near_lines import LETTERS, PERCENT, SHINGLE, SKETCH, drop_near_lines, sketches
 
 rng = random.Random(21)
 WORDS = ["".join(rng.choice("abcdeginorstu") for _ in range(rng.choice([2, 4, 6, 9, 14]))) for _ in range(400)]
@@ -50,3 +52,17 @@ def test_edited_copies_are_grouped_as_all_pairs_are(spark):
     wanted = set(root)
     # Banding may miss a pair, but rarely all the pairs that hold a group together.
     assert len(wanted) > 210 and wanted <= kept and len(kept - wanted) <= 0.02 * len(lines)
+
+
+def test_sketches_count_the_shingles_of_a_line():
+    """Characters of several bytes count as one, and a run ends with its line."""
+    lines = ["a", "\t été à la mer  ", "one two one two one two", "漢字かな交じり文の長い一行です 漢字", "x" * 40, "abcdefghijk lm", " "]
+    found = sketches(pa.array(lines)).to_pylist()
+    for line, sketch in zip(lines, found):
+        starts, inner = sets(line)
+        assert sketch["size"] == LETTERS * len(starts) + len(inner)
+        assert min(len(starts), SKETCH) <= len(sketch["lowest"]) == len(sketch["highest"]) <= SKETCH
+        assert sketch["lowest"] == sorted(set(sketch["lowest"]))
+        assert sketch["highest"] == sorted(set(sketch["highest"]), reverse=True)
+    # The place in the batch does not matter.
+    assert sketches(pa.array(lines[::-1])).to_pylist() == found[::-1]
