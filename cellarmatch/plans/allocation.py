@@ -238,8 +238,8 @@ def over_cap_awards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request that does not end in the allocation, with the reason."""
-    r = requests(spark, data_dir)
-    awards = award_rows(r)
+    r = materialize(requests(spark, data_dir))
+    awards = materialize(award_rows(r))
     return rejected_rows(r, awards, cap_ops.cap_per_person(awards, CAP))
 
 
