@@ -391,7 +391,8 @@ def waiting_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_summary(r: DataFrame, cap: int = CAP) -> DataFrame:
     """Stage counts of an allocation run over requests ``r``."""
-    awards = award_rows(r)
+    r = materialize(r)
+    awards = materialize(award_rows(r))
     alloc = cap_ops.cap_per_person(awards, cap)
     demand = counts.item_demand(r)
     parts = [

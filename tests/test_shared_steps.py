@@ -11,6 +11,7 @@ from cellarmatch.plans import allocation
     "rejected_requests",
     "explain_lost_items",
     "person_outcomes",
+    "allocation_run_summary",
 ])
 def test_the_feed_is_not_read_again_for_every_use(spark, scratch, query):
     rows = [(1, "ann", "x"), (2, "bob", "x"), (3, "bob", "y"), (3, "bob", "y")]
