@@ -29,28 +29,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellarmatch.operators.counts import pair_summary
+from cellarmatch.operators.counts import pairs_of_persons
 
 AWARD_COLUMNS = ["seq", "person", "item", "demand"]
 RULES = ("compat", "fewest")
 
 
-def _pairs_with_list_length(requests: DataFrame, lengths: DataFrame | None) -> DataFrame:
-    pairs = pair_summary(requests)
-    if lengths is None:
-        lengths = pairs.groupBy("person").agg(F.sum("copies").alias("list_len"))
-    return pairs.join(lengths, "person")
-
-
 def award_items(requests: DataFrame, rule: str = "compat", lengths: DataFrame | None = None) -> DataFrame:
     """One award row per item: ``seq, person, item, demand``.
 
     To decide some items only, pass all of their requests and, as ``lengths`` (person,
     list_len), how many requests each person made for any item.
     """
+    return award_pairs(pairs_of_persons(requests, lengths), rule)
+
+
+def award_pairs(pairs: DataFrame, rule: str = "compat") -> DataFrame:
+    """:func:`award_items` on requests already counted by ``pairs_of_persons``."""
     if rule not in RULES:
         raise ValueError(f"unknown award rule {rule!r}; use one of {RULES}")
-    pairs = _pairs_with_list_length(requests, lengths)
     if rule == "fewest":
         best = (pairs.groupBy("item")
                 .agg(F.min(F.struct("list_len", "first_seq", "person")).alias("w"),

@@ -8,7 +8,7 @@ combined before the shuffle instead of landing whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -30,6 +30,24 @@ def pair_summary(requests: DataFrame) -> DataFrame:
                  F.max("seq").alias("last_seq")))
 
 
+def pairs_of_persons(requests: DataFrame, lengths: DataFrame | None = None) -> DataFrame:
+    """:func:`pair_summary` with each person's ``list_len`` and ``wishes``, the number of
+    different items that they requested.
+
+    Windows count on the rows of a person, so one shuffle serves everything, and none is
+    needed for requests that are dealt out by person, as those of the feed are. ``lengths``
+    (person, list_len) replaces the count if only some requests are given.
+    """
+    own, pair = Window.partitionBy("person"), Window.partitionBy("person", "item")
+    listed = requests.join(lengths, "person") if lengths else requests.withColumn("list_len", F.count(F.lit(1)).over(own))
+    return (listed
+            .select("item", "person", "list_len", F.count(F.lit(1)).over(pair).alias("copies"),
+                    F.min("seq").over(pair).alias("first_seq"), F.max("seq").over(pair).alias("last_seq"),
+                    F.row_number().over(pair.orderBy("seq")).alias("_row"))
+            .where(F.col("_row") == 1).drop("_row")
+            .withColumn("wishes", F.count(F.lit(1)).over(own)))
+
+
 def with_list_length(requests: DataFrame) -> DataFrame:
     """Each request with its person's ``list_len``."""
     return requests.join(list_lengths(requests), "person").select(

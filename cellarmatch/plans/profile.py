@@ -126,7 +126,7 @@ def mark_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs requested more than once, with copies, first and last seq."""
-    return (counts.pair_summary(requests(spark, data_dir))
+    return (counts.pairs_of_persons(requests(spark, data_dir))
             .where(F.col("copies") >= 2)
             .select("person", "item", "copies", "first_seq", "last_seq"))
 

@@ -8,7 +8,7 @@ folding or Unicode normalization, and the empty string is a valid id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 REQUEST_COLUMNS = ["seq", "person", "item"]
@@ -17,14 +17,17 @@ REQUEST_COLUMNS = ["seq", "person", "item"]
 def clean_requests(wishes: DataFrame) -> DataFrame:
     """One row per distinct ``seq`` with non-null person and item.
 
-    Copies of a seq are identical, so a distinct over the three columns
-    keeps one per seq; unlike keeping the first row per seq, it runs as a
-    hash aggregation with a map-side step and needs no sort.
+    Copies of a seq are identical. The rows are dealt out and sorted by person, which
+    brings copies together and lets list lengths and requested pairs be counted where
+    the rows are, without another shuffle.
     """
+    copies = Window.partitionBy("person", "item", "seq").orderBy("seq")
     return (wishes
             .where(F.col("person").isNotNull() & F.col("item").isNotNull())
             .select(*REQUEST_COLUMNS)
-            .distinct())
+            .repartition("person")
+            .withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") == 1)
+            .drop("_copy"))
 
 
 def null_id_rows(wishes: DataFrame) -> DataFrame:

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+import re
+
 import pytest
 
-from cellarmatch.plans import allocation
+from cellarmatch.plans import allocation, profile
 
 
 @pytest.mark.parametrize("query", [
@@ -19,3 +23,23 @@ def test_the_feed_is_not_read_again_for_every_use(spark, scratch, query):
     result = getattr(allocation, query)(spark, scratch)
     assert not any("wishes.parquet" in file for file in result.inputFiles())
     assert result.count() == (2 if query == "person_outcomes" else 1)
+
+
+def shuffles(df) -> int:
+    """How many shuffles Spark plans for ``df``."""
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        df.explain()
+    return len(re.findall(r"(?<!Reused)Exchange (?:hash|range)partitioning", plan.getvalue()))
+
+
+def feed(spark, scratch):
+    rows = [(1, "ann", "x"), (2, "bob", "x"), (3, "bob", "y"), (3, "bob", "y"), (4, "bob", "y")]
+    spark.createDataFrame(rows, "seq long, person string, item string").write.parquet(f"{scratch}/wishes.parquet")
+    return scratch
+
+
+def test_one_shuffle_finds_repeated_pairs(spark, scratch):
+    result = profile.repeated_pairs(spark, feed(spark, scratch))
+    assert shuffles(result) == 1
+    assert [tuple(r) for r in result.collect()] == [("bob", "y", 2, 3, 4)]
