@@ -8,7 +8,9 @@ import re
 
 import pytest
 
+from cellarmatch.operators import waiting
 from cellarmatch.plans import allocation, profile
+from cellarmatch.plans.common import requests
 
 
 @pytest.mark.parametrize("query", [
@@ -43,3 +45,12 @@ def test_one_shuffle_finds_repeated_pairs(spark, scratch):
     result = profile.repeated_pairs(spark, feed(spark, scratch))
     assert shuffles(result) == 1
     assert [tuple(r) for r in result.collect()] == [("bob", "y", 2, 3, 4)]
+
+
+def test_a_waiting_list_looks_at_requests_by_person_once(spark, scratch, monkeypatch):
+    lines, number = [], waiting.number_rows
+    monkeypatch.setattr(waiting, "number_rows", lambda df, *args: lines.append(shuffles(df)) or number(df, *args))
+    r = requests(spark, feed(spark, scratch))
+    sold = spark.createDataFrame([(1, "ann", "x"), (3, "bob", "y")], "seq long, person string, item string")
+    assert [tuple(x) for x in waiting.waiting_lists(r, sold).collect()] == [("x", 1, "bob", True)]
+    assert lines[0] <= 8
