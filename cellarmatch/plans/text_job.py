@@ -112,6 +112,14 @@ def text_requests(lines: DataFrame, byte_order_mark_rule: bool = True) -> DataFr
     return parse_request_lines(lines, byte_order_mark_rule).withColumn("seq", arrival_key())
 
 
+def numbered_text_requests(lines: DataFrame) -> DataFrame:
+    """Parsed lines as requests whose ``seq`` is a short number in arrival order: the
+    file's place among all file names, then the line."""
+    names = number_rows(lines.select("file_name").distinct(), [F.col("file_name").asc()], "file_no")
+    seq = F.struct(F.col("file_no"), F.col("line_no"))
+    return parse_request_lines(lines).join(names, "file_name").select(seq.alias("seq"), "person", "item")
+
+
 def text_allocation(lines: DataFrame, cap: int = CAP, byte_order_mark_rule: bool = True) -> DataFrame:
     """``file_name, line_no, person, item`` of every sold item."""
     return allocate(text_requests(lines, byte_order_mark_rule), cap).select(
@@ -196,7 +204,7 @@ def text_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     t = tokenized(lines)
     line_counts = t.agg(F.count(F.lit(1)).alias("lines"),
                         F.count_if(F.col("_n") != 2).alias("dropped"))
-    summary = run_summary(text_requests(lines), CAP).drop("persons_served")
+    summary = run_summary(numbered_text_requests(lines), CAP).drop("persons_served")
     row = one_row([line_counts, summary])
     return row.select("lines", "dropped", "loaded", "persons", "items", "contested_items",
                       "awarded", "lost_in_award", "over_cap_persons", "cut_by_cap", "sold")

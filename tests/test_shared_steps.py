@@ -9,7 +9,7 @@ import re
 import pytest
 
 from cellarmatch.operators import waiting
-from cellarmatch.plans import allocation, profile
+from cellarmatch.plans import allocation, profile, text_job
 from cellarmatch.plans.common import requests
 
 
@@ -54,3 +54,10 @@ def test_a_waiting_list_looks_at_requests_by_person_once(spark, scratch, monkeyp
     sold = spark.createDataFrame([(1, "ann", "x"), (3, "bob", "y")], "seq long, person string, item string")
     assert [tuple(x) for x in waiting.waiting_lists(r, sold).collect()] == [("x", 1, "bob", True)]
     assert lines[0] <= 8
+
+
+def test_text_requests_are_counted_under_short_numbers(spark):
+    rows = [("b", 1, "ann\tx"), ("a", 2, "bob\tx"), ("a", 1, "cy\tx")]
+    numbered = text_job.numbered_text_requests(spark.createDataFrame(rows, "file_name string, line_no long, line string"))
+    assert "string" not in dict(numbered.dtypes)["seq"]
+    assert [r.person for r in numbered.orderBy("seq").collect()] == ["cy", "bob", "ann"]
