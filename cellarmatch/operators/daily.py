@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellarmatch.operators.cap import DEFAULT_CAP
-from cellarmatch.operators.refill import open_requests, refill_round
+from cellarmatch.operators.refill import open_requests, refill_round, still_open
 from cellarmatch.session import Stages
 from cellarmatch.sources.publish import commit, committed
 
@@ -40,12 +40,17 @@ def settle_days(requests: DataFrame, path: str, cap: int = DEFAULT_CAP) -> DataF
     with Stages(spark) as stages:
         kept = stages.write(requests.select("seq", "person", "item", "day"))
         days = sorted((r.day.isoformat() if r.day else UNDATED) for r in kept.select("day").distinct().collect())
-        done = committed(spark, path)
+        done, pool, last = committed(spark, path), None, None
         for day in days:
             if day in done:
                 continue
-            seen = kept if day == UNDATED else kept.where(F.col("day") <= F.lit(day).cast("date"))
             date = F.lit(None if day == UNDATED else day).cast("date")
-            pool = stages.write(open_requests(seen, final_sales(kept, path), cap))
-            commit(spark, path, day, refill_round(pool, cap).withColumn("day", date).write.parquet)
+            come = kept if day == UNDATED else kept.where(F.col("day") <= date)
+            if last:
+                come = come.where(F.col("day").isNull() | (F.col("day") > F.lit(last).cast("date")))
+            # A closed request never opens again: only what is left of the days before is looked at.
+            fresh = open_requests(come, final_sales(kept, path), cap)
+            pool = stages.write(fresh.unionByName(pool) if pool else fresh)
+            part = commit(spark, path, day, refill_round(pool, cap).withColumn("day", date).write.parquet)
+            pool, last = still_open(pool, spark.read.parquet(part), cap), day
     return final_sales(requests, path)

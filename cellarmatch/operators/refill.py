@@ -40,6 +40,15 @@ def open_requests(requests: DataFrame, allocation: DataFrame, cap: int = DEFAULT
             .select("seq", "person", "item", "held"))
 
 
+def still_open(open_rows: DataFrame, added: DataFrame, cap: int = DEFAULT_CAP) -> DataFrame:
+    """What is left of ``open_rows`` after the sales ``added``, the only ones that can
+    close any of them."""
+    gained = held_counts(added).withColumnRenamed("held", "gained")
+    return (open_rows.join(added.select("item"), "item", "left_anti").join(gained, "person", "left")
+            .withColumn("held", F.col("held") + F.coalesce("gained", F.lit(0))).drop("gained")
+            .where(F.col("held") < cap))
+
+
 def refill_round(open_rows: DataFrame, cap: int = DEFAULT_CAP, rule: str = "compat") -> DataFrame:
     """The sales one round adds: award on the open rows, then cap at room."""
     awards = award_items(open_rows.select("seq", "person", "item"), rule)
@@ -68,12 +77,7 @@ def refill(requests: DataFrame, allocation: DataFrame | None = None, cap: int =
         sold.append(added)
         if len(sold) > MOST_PARTS:
             sold = [materialize(reduce(DataFrame.unionByName, sold))]
-        # Only what the last round sold can close a request of the pool.
-        gained = held_counts(added).withColumnRenamed("held", "gained")
-        pool = materialize(
-            pool.join(added.select("item"), "item", "left_anti").join(gained, "person", "left")
-            .withColumn("held", F.col("held") + F.coalesce("gained", F.lit(0))).drop("gained")
-            .where(F.col("held") < cap))
+        pool = materialize(still_open(pool, added, cap))
 
 
 def refill_summary(refilled: DataFrame) -> DataFrame:

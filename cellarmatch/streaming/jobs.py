@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from cellarmatch.operators.daily import settle_days
 from cellarmatch.plans.common import output_path, requests
 from cellarmatch.session import is_folder
-from cellarmatch.sources.feeds import clean_requests
 from cellarmatch.sources.publish import current
 from cellarmatch.sources.tables import read_table
 from cellarmatch.streaming import pipelines
@@ -78,8 +77,9 @@ def allocate_daily_final(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales settled day by day as wishes came in, none of them ever taken back."""
     wishes = read_table(spark, data_dir, "wishes")
     utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86400).cast("int"))
-    dated = clean_requests(wishes).join(
-        wishes.select("seq", utc_day.alias("day")).dropDuplicates(["seq"]), "seq")
+    # Copies of a request are identical, so each has its day.
+    dated = (wishes.where("person is not null and item is not null")
+             .groupBy("seq", "person", "item").agg(F.min(utc_day).alias("day")))
     sales, = _paths(spark, "daily_final", data_dir, _source(spark, data_dir, "wishes"), "sales")
     return settle_days(dated, sales)
 

@@ -93,3 +93,12 @@ def test_changes_lead_from_run_to_run(spark):
 def test_changes_match_sql(spark, small_dir, odd_dir):
     assert_same(allocation_diff_between_runs(spark, small_dir), small_dir, ALLOCATION_DIFF_BETWEEN_RUNS_SQL)
     allocation_diff_between_runs(spark, odd_dir).collect()
+
+
+def test_a_day_looks_only_at_its_own_requests_and_those_still_open(spark, scratch, monkeypatch):
+    from cellarmatch.operators import daily
+    rows = [(i, f"p{i}", f"w{i % 5}", FIRST + dt.timedelta(i // 10)) for i in range(40)]
+    looked, opened = [], daily.open_requests
+    monkeypatch.setattr(daily, "open_requests", lambda seen, *args: looked.append(seen.count()) or opened(seen, *args))
+    settle_days(spark.createDataFrame(rows, COLUMNS), os.path.join(scratch, "sales"))
+    assert looked == [10] * 4
