@@ -36,6 +36,7 @@ from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from cellarmatch.operators.cap import DEFAULT_CAP, held_counts
+from cellarmatch.operators.counts import pairs_of_persons
 from cellarmatch.operators.settle import settle
 from cellarmatch.session import Stages
 
@@ -54,9 +55,10 @@ class MaximumResult:
     searches: int
 
 
-def request_edges(requests: DataFrame) -> DataFrame:
-    """``person, item, seq``: each requested pair once, with its lowest seq."""
-    return requests.groupBy("person", "item").agg(F.min("seq").alias("seq"))
+def request_edges(pairs: DataFrame) -> DataFrame:
+    """``person, item, seq, wishes`` from ``pairs_of_persons``: each requested pair once,
+    with its lowest seq and how many items its person requested."""
+    return pairs.select("person", "item", F.col("first_seq").alias("seq"), "wishes")
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -165,7 +167,12 @@ def maximize(requests: DataFrame, start: DataFrame | None = None, cap: int = DEF
     another item, so both loops end.
     """
     with Stages(requests.sparkSession) as stages:
-        edges = stages.write(request_edges(requests))
+        return maximize_edges(stages.write(request_edges(pairs_of_persons(requests))), start, cap)
+
+
+def maximize_edges(edges: DataFrame, start: DataFrame | None = None, cap: int = DEFAULT_CAP) -> MaximumResult:
+    """:func:`maximize` on a written table of ``request_edges``."""
+    with Stages(edges.sparkSession) as stages:
         if start is not None:
             matched = stages.write(start.select("seq", "person", "item"))
             matched, cover, searches = _search_all(edges.withColumn("room", F.lit(cap)), matched, cap, stages)
@@ -236,10 +243,10 @@ def maximize_evenly(requests: DataFrame, cap: int = DEFAULT_CAP) -> DataFrame:
     on. That the result reaches these bounds is checked, never assumed.
     """
     with Stages(requests.sparkSession) as stages:
-        edges = stages.write(request_edges(requests))
-        best, sold = edges.limit(0), [0]
+        edges = stages.write(request_edges(pairs_of_persons(requests)))
+        best, sold = edges.drop("wishes").limit(0), [0]
         for limit in range(1, cap + 1):
-            found = maximize(edges, cap=limit)
+            found = maximize_edges(edges, cap=limit)
             best = _give_back(found.allocation, best, limit, stages)
             sold.append(found.sold)
         best = stages.result(best.select("seq", "person", "item"))

@@ -35,21 +35,25 @@ class Settled:
 
 
 def settle(edges: DataFrame, cap: int, stages: Stages) -> Settled:
-    """Apply both rules to ``edges`` (person, item, seq; each pair once) until neither
-    sells anything. ``closes`` marks the last sale to a person who is then closed."""
+    """Apply both rules to ``edges`` (person, item, seq, wishes; each pair once) until neither
+    sells anything. ``closes`` marks the last sale to a person who is then closed.
+
+    ``wishes``, the number of a person's open requests, is counted anew while what a round
+    leaves is written, as a person's rows are together then.
+    """
     def write(df: DataFrame) -> tuple[DataFrame, int]:
         rows = Observation()
         written = stages.write(df.observe(rows, F.count("*").alias("n")))
         return written, rows.get["n"]
 
-    left, n_left = write(edges.select("seq", "person", "item", F.lit(cap).alias("room")))
+    left = edges.select("seq", "person", "item", F.lit(cap).alias("room"), "wishes")
+    n_left = edges.count()
     nothing = left.limit(0).select("seq", "person", "item", F.lit(False).alias("closes"))
     rounds = []
     while n_left:
-        wishes = left.groupBy("person").agg(F.count("*").alias("wishes"))
         fits = F.col("wishes") <= F.col("room")
         # A hash spreads the items over those who could have them.
-        takers = left.join(wishes, "person").groupBy("item").agg(
+        takers = left.groupBy("item").agg(
             F.count("*").alias("wanted"),
             F.min(F.struct((~fits).alias("tight"), F.xxhash64("person", "item"), "person", "seq", "room")).alias("to"))
         rank = F.row_number().over(Window.partitionBy("person").orderBy("seq"))
@@ -64,5 +68,6 @@ def settle(edges: DataFrame, cap: int, stages: Stages) -> Settled:
         bought = sold.groupBy("person").agg(F.count("*").alias("bought"))
         left, n_left = write(
             left.join(sold.select("item"), "item", "left_anti").join(bought, "person", "left")
-            .withColumn("room", (F.col("room") - F.coalesce("bought", F.lit(0))).cast("int")).drop("bought").where("room > 0"))
-    return Settled(reduce(DataFrame.unionByName, rounds) if rounds else nothing, left, n_left)
+            .withColumn("room", (F.col("room") - F.coalesce("bought", F.lit(0))).cast("int")).drop("bought").where("room > 0")
+            .withColumn("wishes", F.count("*").over(Window.partitionBy("person"))))
+    return Settled(reduce(DataFrame.unionByName, rounds) if rounds else nothing, left.drop("wishes"), n_left)

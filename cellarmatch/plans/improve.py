@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from cellarmatch.operators import refill as refill_ops
 from cellarmatch.operators.allocate import allocate
+from cellarmatch.operators.counts import pairs_of_persons
 from cellarmatch.operators.matching import maximize as largest_allocation
+from cellarmatch.operators.matching import maximize_edges, request_edges
 from cellarmatch.plans.allocation import CAP
 from cellarmatch.plans.common import requests
 from cellarmatch.session import materialize
@@ -44,10 +46,10 @@ def max_sales_certificate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def max_sales_bound(spark: SparkSession, data_dir: str) -> DataFrame:
     """The largest number of items that can be sold, and two simple bounds."""
-    r = materialize(requests(spark, data_dir))
-    best = largest_allocation(r, cap=CAP)
-    bounds = r.agg(F.count_distinct("item").alias("requested_items"),
-                   (F.count_distinct("person") * CAP).alias("persons_times_cap"))
+    edges = materialize(request_edges(pairs_of_persons(requests(spark, data_dir))))
+    best = maximize_edges(edges, cap=CAP)
+    bounds = edges.agg(F.count_distinct("item").alias("requested_items"),
+                       (F.count_distinct("person") * CAP).alias("persons_times_cap"))
     return bounds.select(F.lit(best.sold).cast("bigint").alias("max_sold"),
                          F.col("requested_items").cast("bigint"),
                          F.col("persons_times_cap").cast("bigint"))

@@ -8,9 +8,12 @@ import re
 
 import pytest
 
-from cellarmatch.operators import waiting
+from cellarmatch.operators import matching, waiting
+from cellarmatch.operators.counts import pairs_of_persons
+from cellarmatch.operators.matching import request_edges
 from cellarmatch.plans import allocation, profile, text_job
 from cellarmatch.plans.common import requests
+from tests.helpers import requests_df
 
 
 @pytest.mark.parametrize("query", [
@@ -47,6 +50,19 @@ def test_one_shuffle_finds_repeated_pairs(spark, scratch):
     assert [tuple(r) for r in result.collect()] == [("bob", "y", 2, 3, 4)]
 
 
+def test_one_shuffle_lists_the_pairs_that_can_be_sold(spark, scratch):
+    edges = request_edges(pairs_of_persons(requests(spark, feed(spark, scratch))))
+    assert shuffles(edges) == 1
+    assert sorted(map(tuple, edges.collect())) == [("ann", "x", 1, 1), ("bob", "x", 2, 2), ("bob", "y", 3, 2)]
+
+
+def test_pairs_are_counted_once_for_all_limits(spark, monkeypatch):
+    calls = []
+    monkeypatch.setattr(matching, "pairs_of_persons", lambda r: calls.append(r) or pairs_of_persons(r))
+    assert matching.maximize_evenly(requests_df(spark, "a:x a:y b:x")).count() == 2
+    assert len(calls) == 1
+
+
 def test_a_waiting_list_looks_at_requests_by_person_once(spark, scratch, monkeypatch):
     lines, number = [], waiting.number_rows
     monkeypatch.setattr(waiting, "number_rows", lambda df, *args: lines.append(shuffles(df)) or number(df, *args))
