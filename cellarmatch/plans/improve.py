@@ -11,12 +11,16 @@ from pyspark.sql import functions as F
 
 from cellarmatch.operators import refill as refill_ops
 from cellarmatch.operators.allocate import allocate
+from cellarmatch.operators.award import award_pairs
+from cellarmatch.operators.cap import cap_per_person
 from cellarmatch.operators.counts import pairs_of_persons
 from cellarmatch.operators.matching import maximize as largest_allocation
 from cellarmatch.operators.matching import maximize_edges, request_edges
 from cellarmatch.plans.allocation import CAP
 from cellarmatch.plans.common import requests
 from cellarmatch.session import materialize
+from cellarmatch.sources.feeds import clean_requests
+from cellarmatch.sources.tables import read_table
 
 
 def refilled(r: DataFrame, cap: int = CAP) -> DataFrame:
@@ -57,13 +61,16 @@ def max_sales_bound(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items sold by each method side by side, and the gap to the maximum."""
-    r = materialize(requests(spark, data_dir))
-    compat = materialize(allocate(r, CAP))
-    fewest_sold = allocate(r, CAP, rule="fewest").count()
-    filled = refill_ops.refill(r, compat, CAP)
+    # Both rules and the maximum start from the same pairs.
+    pairs = materialize(pairs_of_persons(requests(spark, data_dir)))
+    compat = materialize(cap_per_person(award_pairs(pairs), CAP).select("seq", "person", "item"))
+    fewest_sold = cap_per_person(award_pairs(pairs, "fewest"), CAP).count()
+    # Only requests for unsold items can still be met.
+    wishes = read_table(spark, data_dir, "wishes").join(compat.select("item"), "item", "left_anti")
+    filled = refill_ops.refill(clean_requests(wishes), compat, CAP)
     rounds = filled.agg(F.max("round")).first()[0] or 1
-    best = largest_allocation(r, cap=CAP)
-    row = r.agg(F.count_distinct("item").alias("requested_items"))
+    best = maximize_edges(request_edges(pairs), cap=CAP)
+    row = pairs.agg(F.count_distinct("item").alias("requested_items"))
     sold_compat = compat.count()
     return row.select(
         F.col("requested_items").cast("bigint"),

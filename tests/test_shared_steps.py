@@ -11,7 +11,7 @@ import pytest
 from cellarmatch.operators import matching, waiting
 from cellarmatch.operators.counts import pairs_of_persons
 from cellarmatch.operators.matching import request_edges
-from cellarmatch.plans import allocation, profile, text_job
+from cellarmatch.plans import allocation, improve, profile, text_job
 from cellarmatch.plans.common import requests
 from tests.helpers import requests_df
 
@@ -63,6 +63,20 @@ def test_pairs_are_counted_once_for_all_limits(spark, monkeypatch):
     assert len(calls) == 1
 
 
+def test_refill_gets_only_what_can_still_be_met(spark, scratch, monkeypatch):
+    rows = [(i, "ann", f"w{i}") for i in range(4)] + [(4, "bob", "w0"), (5, "bob", "w1")]
+    spark.createDataFrame(rows, "seq long, person string, item string").write.parquet(f"{scratch}/wishes.parquet")
+    offered, refill = [], improve.refill_ops.refill
+
+    def watched(wanted, sold, cap):
+        offered.append(wanted.select("item").intersect(sold.select("item")).count())
+        return refill(wanted, sold, cap)
+
+    monkeypatch.setattr(improve.refill_ops, "refill", watched)
+    assert tuple(improve.sales_gap_report(spark, scratch).first()) == (4, 4, 4, 4, 1, 4, 0)
+    assert offered == [0]
+
+
 def test_a_waiting_list_looks_at_requests_by_person_once(spark, scratch, monkeypatch):
     lines, number = [], waiting.number_rows
     monkeypatch.setattr(waiting, "number_rows", lambda df, *args: lines.append(shuffles(df)) or number(df, *args))
