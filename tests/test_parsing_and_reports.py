@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import functions as F
 
 from cellarmatch.operators.audit import validate_allocation
+from cellarmatch.operators.submissions import validate_submissions
 from cellarmatch.sources.reports import claimed_totals, submission_rows
 from cellarmatch.sources.publish import current
 from cellarmatch.sources.sinks import report_lines, write_report
@@ -122,3 +124,12 @@ def test_submission_total_line_parsing(spark):
     parsed = sorted((r.line_no, r.person, r.item) for r in submission_rows(df).collect())
     assert parsed == [(2, "A", "x"), (4, "B", "y")]
     assert df.where(F.col("line_no") > 1).count() == 3
+
+
+def test_verdicts_are_put_together_without_a_chain_of_joins(spark, capsys):
+    lines = spark.createDataFrame([(1, 1, "2"), (1, 2, "ann\tx"), (1, 3, "bob\ty"), (2, 1, "none")],
+                                  "submission_id long, line_no long, line string")
+    verdicts = validate_submissions(lines, requests_df(spark, "ann:x ann:x bob:z"))
+    verdicts.explain()
+    assert len(re.findall("Join", capsys.readouterr().out)) == 1  # with the requested pairs
+    assert sorted(map(tuple, verdicts.collect())) == [(1, 2, 2, 0, 0, 0, 1, True, False), (2, None, 0, 0, 0, 0, 0, False, False)]
