@@ -171,20 +171,22 @@ def allocation(spark: SparkSession, folder: str, pattern: str, published: str, c
         def write(part: str) -> None:
             batch.write.parquet(f"{part}/requests")
             new = spark.read.parquet(f"{part}/requests")
-            requests, lengths = new, list_lengths(new)
+            lengths = list_lengths(new)
             if before:
-                requests = spark.read.parquet(f"{part}/requests", *[f"{b}/requests" for b in before])
                 known = spark.read.parquet(f"{before[-1]}/lengths")
                 lengths = lengths.unionByName(known).groupBy("person").agg(F.sum("list_len").alias("list_len"))
             lengths.write.parquet(f"{part}/lengths")
-            lengths = spark.read.parquet(f"{part}/lengths")
 
-            changed = requests.join(new.select("person").distinct(), "person", "left_semi").select("item").distinct()
-            changed.write.parquet(f"{part}/changed")
-            changed = spark.read.parquet(f"{part}/changed")
-            awards = award_items(requests.join(changed, "item", "left_semi"), lengths=lengths)
             if before:
+                requests = spark.read.parquet(f"{part}/requests", *[f"{b}/requests" for b in before])
+                changed = requests.join(new.select("person").distinct(), "person", "left_semi").select("item").distinct()
+                changed.write.parquet(f"{part}/changed")
+                changed = spark.read.parquet(f"{part}/changed")
+                awards = award_items(requests.join(changed, "item", "left_semi"), lengths=spark.read.parquet(f"{part}/lengths"))
                 awards = awards.unionByName(spark.read.parquet(f"{before[-1]}/awards").join(changed, "item", "left_anti"))
+            else:  # every item is new
+                new.select("item").distinct().write.parquet(f"{part}/changed")
+                awards = award_items(new)
             awards.write.parquet(f"{part}/awards")
             kept = cap_per_person(spark.read.parquet(f"{part}/awards"), cap)
             kept.select("seq", "person", "item").write.parquet(f"{part}/allocation")
