@@ -29,6 +29,7 @@ are removed at the end.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import count
 
@@ -83,7 +84,7 @@ def _search(edges: DataFrame, matched: DataFrame, stages: Stages):
     holders = matched.select("item", "person")
     free = (edges.select("item").distinct()
             .join(matched.select("item"), "item", "left_anti"))
-    frontier = stages.write(free.select("item", F.lit(None).cast("string").alias("parent_person"),
+    frontier = stages.write(free.select("item", F.lit(None).cast(edges.schema["person"].dataType).alias("parent_person"),
                                        F.col("item").alias("root")))
     item_levels = [frontier]
     person_levels: list[DataFrame] = []
@@ -155,7 +156,7 @@ def cover_of(edges: DataFrame, persons: DataFrame | None, items: DataFrame, cap:
                          F.lit(1).cast("bigint").alias("weight")))
     if persons is None:
         return unreached
-    reached = persons.select(F.lit("person").alias("kind"), F.col("person").alias("id"),
+    reached = persons.select(F.lit("person").alias("kind"), F.col("person").cast("string").alias("id"),
                              F.lit(cap).cast("bigint").alias("weight"))
     return reached.unionByName(unreached)
 
@@ -173,23 +174,29 @@ def maximize(requests: DataFrame, start: DataFrame | None = None, cap: int = DEF
 def maximize_edges(edges: DataFrame, start: DataFrame | None = None, cap: int = DEFAULT_CAP) -> MaximumResult:
     """:func:`maximize` on a written table of ``request_edges``."""
     with Stages(edges.sparkSession) as stages:
-        if start is not None:
-            matched = stages.write(start.select("seq", "person", "item"))
-            matched, cover, searches = _search_all(edges.withColumn("room", F.lit(cap)), matched, cap, stages)
-        else:
-            settled = settle(edges, cap, stages)
-            sold = settled.sales.select("seq", "person", "item")
-            matched, cover, searches = sold.limit(0), None, 0
-            if settled.n_open:
-                matched, cover, searches = _search_all(settled.open, stages.write(matched), cap, stages)
-            matched, cover = sold.unionByName(matched), _whole_cover(settled.sales, cover, cap)
-        matched, cover = stages.result(matched), stages.result(cover)
-        total = matched.count()
-        weight = cover.agg(F.coalesce(F.sum("weight"), F.lit(0))).first()[0]
-        if weight != total:
-            raise NotProvenMaximal(
-                f"cover weighs {weight} but {total} are sold; the allocation is not proven maximal")
-        return MaximumResult(matched, cover, total, searches)
+        return _maximum(edges, start, cap, stages, stages.result)
+
+
+def _maximum(edges: DataFrame, start: DataFrame | None, cap: int, stages: Stages,
+             keep: Callable[[DataFrame], DataFrame]) -> MaximumResult:
+    """:func:`maximize_edges` with the caller's stage tables. ``keep`` writes the result."""
+    if start is not None:
+        matched = stages.write(start.select("seq", "person", "item"))
+        matched, cover, searches = _search_all(edges.withColumn("room", F.lit(cap)), matched, cap, stages)
+    else:
+        settled = settle(edges, cap, stages)
+        sold = settled.sales.select("seq", "person", "item")
+        matched, cover, searches = sold.limit(0), None, 0
+        if settled.n_open:
+            matched, cover, searches = _search_all(settled.open, stages.write(matched), cap, stages)
+        matched, cover = sold.unionByName(matched), _whole_cover(settled.sales, cover, cap)
+    matched, cover = keep(matched), keep(cover)
+    total = matched.count()
+    weight = cover.agg(F.coalesce(F.sum("weight"), F.lit(0))).first()[0]
+    if weight != total:
+        raise NotProvenMaximal(
+            f"cover weighs {weight} but {total} are sold; the allocation is not proven maximal")
+    return MaximumResult(matched, cover, total, searches)
 
 
 def _search_all(edges: DataFrame, matched: DataFrame, cap: int, stages: Stages) -> tuple[DataFrame, DataFrame, int]:
@@ -205,35 +212,65 @@ def _search_all(edges: DataFrame, matched: DataFrame, cap: int, stages: Stages)
 def _whole_cover(sales: DataFrame, searched: DataFrame | None, cap: int) -> DataFrame:
     """The cover after settling: closed persons, the cover ``searched`` of what was left,
     and the items sold while settling to anyone who is in neither."""
-    cover = sales.where("closes").select(F.lit("person").alias("kind"), F.col("person").alias("id"),
+    cover = sales.where("closes").select(F.lit("person").alias("kind"), F.col("person").cast("string").alias("id"),
                                          F.lit(cap).cast("bigint").alias("weight"))
     if searched is not None:
         cover = cover.unionByName(searched)
-    people = cover.where("kind = 'person'").select(F.col("id").alias("person"))
+    people = cover.where("kind = 'person'").select(F.col("id").try_cast(sales.schema["person"].dataType).alias("person"))
     items = sales.join(people, "person", "left_anti")
     return cover.unionByName(items.select(F.lit("item").alias("kind"), F.col("item").alias("id"), F.lit(1).cast("bigint").alias("weight")))
 
 
-def _give_back(allocation: DataFrame, before: DataFrame, cap: int, stages: Stages) -> DataFrame:
+def _give_back(allocation: DataFrame, before: DataFrame, stages: Stages) -> DataFrame:
     """``allocation``, changed so that everybody has at least as many items as ``before``.
 
     Whoever has fewer takes items that they had before from those who have them now, who
-    may then do the same. An item that went back stays, so this ends, and no sale is lost.
+    may then do the same. What each person takes for which loss is laid down first, so that
+    every item has one successor at most. Then only the items that go back are followed.
     """
-    had = held_counts(before).withColumnRenamed("held", "had")
-    rank = F.row_number().over(Window.partitionBy("person").orderBy("item"))
+    changed = (before.select("item", "seq", F.col("person").alias("had_by"))
+               .join(allocation.select("item", F.col("person").alias("got_by")), "item", "full")
+               .where(~F.col("had_by").eqNullSafe(F.col("got_by"))))
+    had, new = F.col("side") == 0, F.col("had_by").isNull()
+    people = (changed.select("item", "seq", "had_by", F.posexplode(F.array("had_by", "got_by")).alias("side", "person"))
+              .where("person is not null").groupBy("person").agg(
+                  F.collect_list(F.when(had, F.struct("seq", "item"))).alias("had"),
+                  F.collect_list(F.when(~had & ~new, F.col("item"))).alias("got"),
+                  F.count_if(~had & new).cast("int").alias("new")))
+    # Nobody takes new items away, so each makes up for one that its buyer had before.
+    owed = F.greatest(F.size("had") - F.col("new"), F.lit(0))
+    people = stages.write(people.withColumn("had", F.slice("had", F.lit(1), owed)).withColumn(
+        "short", F.greatest(F.size("had") - F.size("got"), F.lit(0))))
+    after_loss = F.arrays_zip("got", F.slice("had", F.col("short") + 1, F.size("had") - F.col("short")).alias("next"))
+    successors = stages.write(people.select("person", F.explode(after_loss).alias("s")).where("s.next is not null")
+                              .select(F.col("s.got").alias("lost"), "s.next.seq", "person", "s.next.item"))
+    step = people.where("short > 0").select("person", F.explode(F.slice("had", F.lit(1), F.col("short"))).alias("s")).select(
+        "s.seq", "person", "s.item")
+    taken = []
     while True:
-        short = (had.join(held_counts(allocation), "person", "left")
-                 .select("person", (F.col("had") - F.coalesce("held", F.lit(0))).alias("short")).where("short > 0"))
-        taken = stages.write(
-            before.join(allocation.select("person", "item"), ["person", "item"], "left_anti").join(short, "person")
-            .withColumn("rank", rank).where(F.col("rank") <= F.lit(cap)).where("rank <= short").select("seq", "person", "item"))
-        if taken.isEmpty():
-            return allocation
-        allocation = stages.write(allocation.join(taken.select("item"), "item", "left_anti").unionByName(taken))
+        step = stages.write(step)
+        if step.isEmpty():
+            break
+        taken.append(step)
+        step = successors.join(step.select(F.col("item").alias("lost")), "lost").drop("lost")
+    if not taken:
+        return allocation
+    back = _union(taken)
+    kept = allocation.join(back.select("item"), "item", "left_anti").select("seq", "person", "item")
+    return stages.write(kept.unionByName(back))
+
 
+def _numbered_people(edges: DataFrame) -> DataFrame:
+    """``edges`` with a number for each person and the ``place`` of each pair among theirs.
 
-def maximize_evenly(requests: DataFrame, cap: int = DEFAULT_CAP) -> DataFrame:
+    The rows of a person are together in ``edges``, so this needs no shuffle.
+    """
+    number = F.min("row").over(Window.partitionBy("person"))
+    return (edges.withColumn("row", F.monotonically_increasing_id()).withColumn("number", number)
+            .withColumn("place", F.col("row") - F.col("number")).drop("row"))
+
+
+def maximize_evenly(requests: DataFrame, cap: int = DEFAULT_CAP, with_seq: bool = True) -> DataFrame:
     """``seq, person, item``: a largest allocation that leaves as few people as possible
     with nothing, among those as few as possible with one item, and so on.
 
@@ -241,17 +278,25 @@ def maximize_evenly(requests: DataFrame, cap: int = DEFAULT_CAP) -> DataFrame:
     gets less under a higher limit than under the one before. The largest numbers of sales
     under these limits also bound how many people can have an item, how many two, and so
     on. That the result reaches these bounds is checked, never assumed.
+
+    Every limit looks at all requests, so people go by numbers until the end. Without
+    ``with_seq`` the result is ``person, item``, and only names have to be looked up then.
     """
     with Stages(requests.sparkSession) as stages:
-        edges = stages.write(request_edges(pairs_of_persons(requests)))
-        best, sold = edges.drop("wishes").limit(0), [0]
+        # Dealt out by person, requests need no other shuffle to find the pairs and number the people.
+        listed = stages.write(_numbered_people(request_edges(pairs_of_persons(requests.repartition("person")))))
+        edges = listed.select(F.col("number").alias("person"), "item", F.col("place").alias("seq"), "wishes")
+        best, sold = None, [0]
         for limit in range(1, cap + 1):
-            found = maximize_edges(edges, cap=limit)
-            best = _give_back(found.allocation, best, limit, stages)
+            found = _maximum(edges, None, limit, stages, stages.write)
+            best = _give_back(found.allocation, best, stages) if best else found.allocation
             sold.append(found.sold)
-        best = stages.result(best.select("seq", "person", "item"))
         at_least = [F.count_if(F.col("held") >= k).alias(f"at_least_{k}") for k in range(1, cap + 1)]
         held = list(held_counts(best).agg(*at_least).first())
         if held != [after - before for before, after in zip(sold, sold[1:])]:
             raise NotProvenMaximal(f"{held} people hold 1, 2, ... items or more, but {sold[1:]} can be sold under these limits")
-        return best
+        chosen = best.select(F.col("person").alias("number"), F.col("seq").alias("place"), "item")
+        if with_seq:
+            return stages.result(chosen.drop("item").join(listed, ["number", "place"]).select("seq", "person", "item"))
+        names = listed.where("place = 0").select("number", "person")
+        return stages.result(chosen.join(names, "number").select("person", "item"))

@@ -66,8 +66,9 @@ def settle(edges: DataFrame, cap: int, stages: Stages) -> Settled:
             break
         rounds.append(sold)
         bought = sold.groupBy("person").agg(F.count("*").alias("bought"))
+        # Whoever's wishes fit wants nothing more: all these items are sold now.
         left, n_left = write(
-            left.join(sold.select("item"), "item", "left_anti").join(bought, "person", "left")
+            left.where(~fits).join(sold.select("item"), "item", "left_anti").join(bought, "person", "left")
             .withColumn("room", (F.col("room") - F.coalesce("bought", F.lit(0))).cast("int")).drop("bought").where("room > 0")
             .withColumn("wishes", F.count("*").over(Window.partitionBy("person"))))
     return Settled(reduce(DataFrame.unionByName, rounds) if rounds else nothing, left.drop("wishes"), n_left)

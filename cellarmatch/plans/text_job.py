@@ -193,7 +193,7 @@ def allocate_files_evenly(spark: SparkSession, folder: str, report: str) -> Data
     as many people as possible, and write the report to ``report``. Nothing is written
     unless the result is proven to be best."""
     lines = read_wish_files(spark, folder)
-    best = maximize_evenly(text_requests(lines, byte_order_mark_rule=False), CAP).select("person", "item")
+    best = maximize_evenly(text_requests(lines, byte_order_mark_rule=False), CAP, with_seq=False)
     write_report(report_lines(best), report)
     return best
 

@@ -75,7 +75,7 @@ def number_lines(lines: DataFrame) -> DataFrame:
                   Window.partitionBy("file_name").orderBy("block")
                   .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
               .select("file_name", "block", "_first", "_offset"))
-    numbered = raw.join(splits, ["file_name", "block"])
+    numbered = raw.join(F.broadcast(splits), ["file_name", "block"])
     line_no = (F.col("_offset") + F.col("_mono") - F.col("_first") + 1).cast("bigint")
     return numbered.select("file_name", line_no.alias("line_no"), "line")
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 
-from cellarmatch.operators.matching import maximize_evenly
+from cellarmatch.operators.matching import _give_back, maximize_evenly
 from cellarmatch.operators.submissions import score_submissions
 from cellarmatch.operators.waiting import waiting_lists
+from cellarmatch.session import Stages
 from tests import model
 
 REQUESTS = "seq long, person string, item string"
@@ -62,6 +63,36 @@ def test_even_allocations_serve_as_many_as_possible(spark):
     assert maximize_evenly(spark.createDataFrame([], REQUESTS)).collect() == []
 
 
+def test_only_items_that_go_back_are_written_again(spark):
+    """Each of eight people has the item that the one before them had. The rest keep theirs."""
+    rows = []
+
+    class Counted(Stages):
+        def write(self, df):
+            written = super().write(df)
+            rows.append(written.count())
+            return written
+
+    others = [(1, 100 + k, f"other{k}") for k in range(200)]
+    before = [(1, k, f"w{k}") for k in range(8)] + others
+    now = [(2, k + 1, f"w{k}") for k in range(8)] + others
+    schema = "seq long, person long, item string"
+    with Counted(spark) as stages:
+        got = _give_back(spark.createDataFrame(now, schema), spark.createDataFrame(before, schema), stages).collect()
+    assert sorted(map(tuple, got)) == sorted(before)
+    assert sum(rows) < 2 * len(before)
+
+
+def test_people_keep_what_makes_up_for_a_loss(spark):
+    """ann has a new item for the one she lost to bob, so nothing has to go back for her."""
+    schema = "seq long, person string, item string"
+    before = spark.createDataFrame([(1, "ann", "x"), (1, "cy", "z")], schema)
+    now = [(1, "bob", "x"), (2, "ann", "y"), (2, "bob", "z"), (3, "bob", "v")]
+    with Stages(spark) as stages:
+        got = sorted(map(tuple, _give_back(spark.createDataFrame(now, schema), before, stages).collect()))
+    assert got == [(1, "bob", "x"), (1, "cy", "z"), (2, "ann", "y"), (3, "bob", "v")]
+
+
 def test_scores_compare_with_the_most_that_could_be_sold(spark):
     rng = random.Random(7)
     rows = [(s, rng.choice(["ann", "bob", "Ann", "", "c:1", "dan", "eve"]), f"w:{rng.randrange(14)}") for s in range(60)]
