@@ -9,6 +9,7 @@ line 1, a byte-order mark; everything else is set apart with its reason.
 
 from __future__ import annotations
 
+import re
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,11 +20,13 @@ from cellarmatch.session import materialize
 
 PARSED_COLUMNS = ["file_name", "line_no", "person", "item"]
 DROPPED_COLUMNS = ["file_name", "line_no", "line", "tokens", "reason"]
+PATTERN = re.compile(r"[*?{}\[\]\\]")  # what makes Spark read a path as a pattern
 
 
 def read_wish_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read the text files in ``folder``, in subfolders too, into ``file_name, line_no,
-    line``. ``file_name`` is the path below the folder.
+    line``. ``file_name`` is the path below the folder. ``folder`` may also be a pattern,
+    such as ``landing/*/*.tsv``; then ``file_name`` is the file's whole URL.
 
     A line ends at LF, CR or CRLF. The reader drops a byte-order mark at the start
     of a file, so parse the result with ``byte_order_mark_rule=False``. A missing folder
@@ -38,14 +41,17 @@ def read_wish_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _files_below(spark: SparkSession, folder: str) -> set[str]:
-    """The paths of all files in a folder but empty ones, which have no lines."""
+    """The paths of all files in a folder, or in what a pattern matches, but empty ones,
+    which have no lines."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(target, True)
+    store = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     found = set()
-    while files.hasNext():
-        status = files.next()
-        if status.getLen():
-            found.add(status.getPath().toUri().getPath())
+    for top in [s.getPath() for s in store.globStatus(target)] if PATTERN.search(folder) else [target]:
+        files = store.listFiles(top, True)
+        while files.hasNext():
+            status = files.next()
+            if status.getLen():
+                found.add(status.getPath().toUri().getPath())
     return found
 
 
@@ -55,8 +61,11 @@ def named_lines(text: DataFrame, folder: str) -> DataFrame:
     target = text.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
     # Spark gives paths as URLs, in which + stands for itself.
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    below = F.regexp_replace(path, r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
-    name = F.substring(below, len(target.toUri().getPath()) + 2, 1 << 20)
+    if PATTERN.search(folder):
+        name = F.regexp_replace(path, r"^([A-Za-z][A-Za-z0-9+.-]*:)///", "$1/")
+    else:
+        below = F.regexp_replace(path, r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+        name = F.substring(below, len(target.toUri().getPath()) + 2, 1 << 20)
     return text.select(name.alias("file_name"), F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line"))
 
 
