@@ -23,27 +23,41 @@ from cellarmatch.session import Stages
 Alike = Callable[[Column, Column], Column]
 
 
-def shared_lists(posts: DataFrame, traits: DataFrame, stages: Stages) -> DataFrame:
-    """The rows (list, node) whose list has two nodes or more, with the list's centre
-    and the ``trait`` of both from ``traits`` (node, trait)."""
+def in_company(posts: DataFrame) -> DataFrame:
+    """The rows (list, node) whose list has two nodes or more, with its number of ``members``."""
     # Most lists have one node. A window finds the others in the same shuffle that gathers them.
     one = Window.partitionBy("list")
-    shared = stages.write(posts.select("list", "node", F.min("node").over(one).alias("low"), F.max("node").over(one).alias("high"),
-                                       F.count("*").over(one).alias("members")).where("low != high").drop("low", "high"))
-    met = shared.groupBy("node").agg(F.sum("members").alias("met")).join(traits, "node")
-    known = stages.write(shared.select("list", "node").join(met, "node"))
+    return (posts.select("list", "node", F.min("node").over(one).alias("low"), F.max("node").over(one).alias("high"),
+                         F.count("*").over(one).alias("members")).where("low != high").drop("low", "high"))
+
+
+def shared_lists(shared: DataFrame, stages: Stages, traits: DataFrame | None = None) -> DataFrame:
+    """The rows (list, node) from ``in_company`` with the list's centre, and the ``trait`` of
+    both if there are ``traits`` (node, trait)."""
+    met = shared.groupBy("node").agg(F.sum("members").alias("met"))
+    known = stages.write(shared.select("list", "node").join(met if traits is None else met.join(traits, "node"), "node"))
     centres = known.groupBy("list").agg(F.max_by("node", F.struct("met", "node")).alias("centre"))
-    return stages.write(known.join(centres, "list").join(
-        traits.select(F.col("node").alias("centre"), F.col("trait").alias("centre_trait")), "centre").drop("met"))
+    placed = known.drop("met").join(centres, "list")
+    if traits is not None:
+        placed = placed.join(traits.select(F.col("node").alias("centre"), F.col("trait").alias("centre_trait")), "centre")
+    return stages.write(placed)
 
 
 def _pair(one: str, other: str) -> list[Column]:
     return [F.greatest(one, other).alias("a"), F.least(one, other).alias("b")]
 
 
-def first_pairs(posts: DataFrame, alike: Alike) -> DataFrame:
+def close_pairs(posts: DataFrame, alike: Alike | None = None) -> DataFrame:
+    """All pairs (a, b) with a common list, for short lists. A pair may come repeatedly."""
+    sides = [posts.select("list", F.col("node").alias(x), *([F.col("trait").alias(f"{x}_trait")] if alike else [])) for x in "ab"]
+    both = sides[0].join(sides[1], "list").where("a > b")
+    return (both.where(alike(F.col("a_trait"), F.col("b_trait"))) if alike else both).select("a", "b")
+
+
+def first_pairs(posts: DataFrame, alike: Alike | None = None) -> DataFrame:
     """Every member a with the centre b of its list, each pair once."""
-    return (posts.where("node != centre").where(alike(F.col("trait"), F.col("centre_trait")))
+    apart = posts.where("node != centre")
+    return ((apart.where(alike(F.col("trait"), F.col("centre_trait"))) if alike else apart)
             .select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct())
 
 

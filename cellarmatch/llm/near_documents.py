@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
 from cellarmatch.llm.components import components
-from cellarmatch.llm.lists import first_pairs, open_pairs, shared_lists
+from cellarmatch.llm.lists import first_pairs, in_company, open_pairs, shared_lists
 from cellarmatch.llm.rows import annotate
 from cellarmatch.llm.words import Words, mix, split_words
 from cellarmatch.session import Stages
@@ -156,10 +156,11 @@ def near_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         classes = stages.write(profiles.where("n_shingles > 0").groupBy("shingle_set").agg(
             F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")))
         nodes = classes.withColumnRenamed("shingle_set", "node")
-        posts = shared_lists(
+        shared = stages.write(in_company(
             nodes.select("node", F.posexplode(F.slice("signature", 1, COORDINATES - MATCHES + 1)).alias("place", "value"))
-            .select(F.xxhash64("place", "value").alias("list"), "node"),
-            nodes.select("node", F.struct(F.col("n_shingles").alias("size"), "signature").alias("trait")), stages)
+            .select(F.xxhash64("place", "value").alias("list"), "node")))
+        posts = shared_lists(shared, stages, nodes.select(
+            "node", F.struct(F.col("n_shingles").alias("size"), "signature").alias("trait")))
         links = stages.write(_confirm(first_pairs(posts, alike), classes, docs, size, fold, percent))
         parts = components(links, stages)
         more = stages.write(open_pairs(posts, parts, alike))

@@ -8,33 +8,30 @@ characters, a shingle at its beginning counts as much as that many inner ones.
 Lines with equal text are one node. Each node's signature is its ``SKETCH`` smallest
 shingle hashes, with one in ``LETTERS`` of the inner shingles, and its bands are the
 pairs among them: two lines with 80 % of their shingles in common share such a pair
-in 998 of 1000 cases, or a little less often if they are mostly long words.
-Lines in a common band are first compared with one central line, on their whole shingle
-sets, and the similar ones are joined into components. In long bands, two lines that this
-leaves apart can only be similar if they differ from the band's typical line in the same
-way. They are looked up by these differences, the rarest first, so that a large group of
-edited copies costs few comparisons. The first line of a component
-stays, by document id and position; the others are cut out of their documents.
-
-Signatures are made for whole batches of lines at once, before equal lines are gathered,
-so that no shuffle carries the text of all lines. Only lines that share a band are read
-again to compare their shingle sets.
+in 998 of 1000 cases, or a little less often if they are mostly long words. The largest
+hashes are a second such sample, and lines must meet in both.
+In short bands all pairs are compared, on their whole shingle sets. Long bands are divided
+by the pairs among the largest hashes, which parts lines that only share frequent words.
+Those that stay long are mostly copies: each line is first compared with a central one,
+and the similar ones are joined into components. Two lines that this leaves apart can only
+be similar if they differ from the band's typical line in the same way. They are looked up
+by these differences, the rarest first, so that a large group of edited copies costs few
+comparisons. The first line of a component stays, by document id and position; the others
+are cut out of their documents.
+
+Signatures are made before equal lines are gathered, so that no shuffle carries the text
+of all lines. Only lines that may have a like are read again to compare their shingle sets.
 """
 
 from __future__ import annotations
 
 from itertools import combinations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
 
 from cellarmatch.llm.components import components
-from cellarmatch.llm.lists import first_pairs, open_pairs, shared_lists
-from cellarmatch.llm.rows import annotate
-from cellarmatch.llm.words import Words, split_words
+from cellarmatch.llm.lists import close_pairs, first_pairs, in_company, shared_lists
 from cellarmatch.session import Stages
 from cellarmatch.sources.tables import read_table
 
@@ -43,12 +40,11 @@ SKETCH = 5
 PERCENT = 80
 LETTERS = 5
 SHORT_LIST = 16  # members of a list that are compared with each other directly
-WORD_BEGINNINGS = rf"(?s)(?<!\S)(?=(\S.{{0,{SHINGLE - 1}}}))"
+WORD_BEGINNINGS = rf"(?s)(?=(\S.{{0,{SHINGLE - 1}}}))\S+"
 LONG_WORDS = rf"(\S{{{SHINGLE + 1},}})"
 EVERYWHERE = rf"(?s)(?=(.{{1,{SHINGLE}}}))"
-HASH_BITS = 44  # of a shingle in a sketch; the others number the lines of a batch
-FOUND = (StructType().add("size", IntegerType()).add("lowest", ArrayType(LongType()))
-         .add("highest", ArrayType(LongType())))
+# Each word's beginning, and all whole runs of SHINGLE + 1 characters within longer words.
+SAMPLED = rf"(?s)(?=((?<!\S)\S.{{0,{SHINGLE - 1}}}|\S{{{SHINGLE + 1}}}))(?:(?<!\S)\S{{1,{SHINGLE + 1}}}(?!\S)|\S)"
 
 
 def _hashes(runs: Column) -> Column:
@@ -71,61 +67,24 @@ def weight(hashes: Column, inner: Column) -> Column:
     return F.size(hashes) * LETTERS + F.size(inner)
 
 
-def _distinct(keys: np.ndarray) -> np.ndarray:
-    """Different keys in order. Sorting is much faster here than the hash table of ``np.unique``."""
-    keys = np.sort(keys)
-    return keys[np.diff(keys, prepend=~keys[:1]) != 0]
-
-
-def _run_keys(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingles at the beginning of words, and those within long words. Each is
-    the number of its line and a hash of its text, so they are in order of the lines."""
-    char = np.append(np.flatnonzero((words.data & 0xC0) != 0x80), len(words.data))  # where characters begin
-    line = np.repeat(np.arange(len(words)), words.counts())
-    first, end = np.searchsorted(char, words.start), np.searchsorted(char, words.end)
-    line_end = np.searchsorted(char, words.offset[1:])
-
-    def keys(start: np.ndarray, limit: np.ndarray, line: np.ndarray) -> np.ndarray:
-        runs = words.between(char[start], char[np.minimum(start + SHINGLE, limit)])
-        return _distinct((line.astype(np.uint64) << np.uint64(HASH_BITS)) | (runs >> np.uint64(64 - HASH_BITS)))
-
-    long = np.flatnonzero(end - first > SHINGLE)
-    length = (end - first)[long]
-    place = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
-    return (keys(first, line_end[line], line),
-            keys(np.repeat(first[long], length) + place, np.repeat(end[long], length), np.repeat(line[long], length)))
-
-
-def sketches(lines: pa.Array) -> pa.StructArray:
-    """For each lower-cased line the weight of its shingles, and the smallest and the
-    largest of their hashes."""
-    size, lowest, highest = [], [], []
-    for _, words in split_words(lines):
-        beginnings, inner = _run_keys(words)
-        edges = np.arange(len(words) + 1, dtype=np.uint64) << np.uint64(HASH_BITS)
-        size.append(np.diff(np.searchsorted(beginnings, edges)) * LETTERS + np.diff(np.searchsorted(inner, edges)))
-        hashes = np.uint64((1 << HASH_BITS) - 1)
-        both = _distinct(np.append(beginnings, inner[(inner & hashes) % np.uint64(LETTERS) == 0]))
-        at = np.searchsorted(both, edges)[:, None]
-        some = np.arange(SKETCH) < np.diff(at, axis=0)
-        for found, places in (lowest, at[:-1] + np.arange(SKETCH)), (highest, at[1:] - 1 - np.arange(SKETCH)):
-            found.append(pa.ListArray.from_arrays(
-                pa.array(np.append(0, np.cumsum(some.sum(axis=1))), pa.int32()),
-                pa.array((both[places[some]] & hashes).astype(np.int64))))
-    return pa.StructArray.from_arrays(
-        [pa.array(np.concatenate(size), pa.int32()), pa.concat_arrays(lowest), pa.concat_arrays(highest)], names=FOUND.names)
+def sketch(line: Column) -> Column:
+    """The smallest and the largest hashes of a line's shingles, in order."""
+    # Runs within long words have one character more, which tells them apart.
+    runs = F.filter(F.regexp_extract_all(F.lower(line), F.lit(SAMPLED), F.lit(1)), lambda run: (
+        (F.length(run) <= SHINGLE) | (F.pmod(F.hash(run), F.lit(LETTERS)) == 0)))
+    ordered = F.array_distinct(F.sort_array(F.transform(runs, lambda run: F.xxhash64(run))))
+    return F.transform(F.array(ordered), lambda found: F.struct(
+        F.slice(found, 1, SKETCH).alias("lowest"),
+        F.reverse(F.slice(found, F.greatest(F.size(found) - SKETCH + 1, F.lit(1)), F.lit(SKETCH))).alias("highest")))[0]
 
 
 def may_overlap(one: Column, other: Column) -> Column:
-    """Whether two lines have sizes that allow the overlap, and share large hashes too.
+    """Whether two lines, given their largest hashes, share some of them.
 
     The largest hashes are a second sample: similar lines share two of them as surely
     as they share two of the smallest, and unrelated lines hardly ever do both.
     """
-    least = F.least(one["size"], other["size"])
-    fewest = F.least(F.size(one["highest"]), F.size(other["highest"]), F.lit(2))
-    return ((least * 100 >= F.greatest(one["size"], other["size"]) * PERCENT)
-            & (F.size(F.array_intersect(one["highest"], other["highest"])) >= fewest))
+    return F.size(F.array_intersect(one, other)) >= F.least(F.size(one), F.size(other), F.lit(2))
 
 
 def bands(sketch: Column) -> Column:
@@ -138,7 +97,9 @@ def bands(sketch: Column) -> Column:
 def _lines(docs: DataFrame) -> DataFrame:
     """Lines with at least one word: the document's id, a hash of its text, the
     line's place and text, and a hash of that as node."""
-    return (docs.select("id", F.xxhash64("text").alias("body"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
+    # Split first, or each line would carry the whole text along.
+    split = docs.select("id", F.xxhash64("text").alias("body"), F.split("text", "\n").alias("lines"))
+    return (split.select("id", "body", F.posexplode("lines").alias("place", "line"))
             .where(F.col("line").rlike(r"\S")).withColumn("node", F.xxhash64("line")))
 
 
@@ -244,21 +205,25 @@ def near_lines(docs: DataFrame, stages: Stages) -> DataFrame:
     """Occurrences of repeated lines in ``docs`` (id, text): id, body, place and
     whether this one is kept. Lines without a like are not listed."""
     lines = _lines(docs)
-    sketched = annotate(lines.withColumn("line", F.lower("line")), "line", sketches, FOUND, ["node", "id", "body", "place"])
     nodes = stages.write(
-        sketched.groupBy("row.node").agg(F.min(F.struct("row.id", "row.body", "row.place")).alias("first"),
-                                         F.count("*").alias("n"), F.first("found").alias("sketch")))
-    posts = shared_lists(nodes.select(F.explode(bands(F.col("sketch.lowest"))).alias("list"), "node"),
-                         nodes.select("node", F.col("sketch").alias("trait")), stages)
+        lines.select("node", F.struct("id", "body", "place").alias("at"), sketch(F.col("line")).alias("sketch"))
+        .groupBy("node").agg(F.min("at").alias("first"), F.count("*").alias("n"), F.first("sketch").alias("sketch")))
+    posts = stages.write(in_company(nodes.select(F.explode(bands(F.col("sketch.lowest"))).alias("list"), "node")))
+    known = posts.join(nodes.select("node", F.col("sketch.highest").alias("trait")), "node")
+    finer = stages.write(in_company(
+        known.where(F.col("members") > SHORT_LIST).select("list", "node", F.explode(bands(F.col("trait"))).alias("band"))
+        .select(F.xxhash64("list", "band").alias("list"), "node")))
+    short = F.col("members") <= SHORT_LIST
+    close = stages.write(close_pairs(known.where(short), may_overlap).unionAll(close_pairs(finer.where(short))).distinct())
+    crowds = shared_lists(finer.where(~short), stages)
+
     line = F.col("line")
-    texts = stages.write(_texts(docs, nodes.join(posts.select("node").distinct(), "node", "left_semi"))
+    compared = close.select(F.explode(F.array("a", "b")).alias("node")).unionAll(crowds.select("node")).distinct()
+    texts = stages.write(_texts(docs, nodes.join(compared, "node", "left_semi"))
                          .select("node", shingles(line).alias("shingles"), inner_shingles(line).alias("inner")))
-    links = stages.write(_similar(first_pairs(posts, may_overlap), texts))
+    links = stages.write(_similar(close.unionAll(first_pairs(crowds)).distinct(), texts))
     parts = components(links, stages)
-    long = stages.write(posts.groupBy("list").count().where(F.col("count") > SHORT_LIST).select("list"))
-    short = open_pairs(posts.join(long, "list", "left_anti"), parts, may_overlap)
-    more = stages.write(_similar(short, texts).unionAll(
-        _connect_long(posts.join(long, "list", "left_semi"), links, parts, texts, stages)))
+    more = stages.write(_connect_long(crowds, links, parts, texts, stages))
     if not more.isEmpty():
         parts = components(links.unionAll(more), stages)
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarmatch.llm.components import components
-from cellarmatch.llm.lists import first_pairs, open_pairs, shared_lists
+from cellarmatch.llm.lists import first_pairs, in_company, open_pairs, shared_lists
 from cellarmatch.llm.words import mix
 from cellarmatch.session import Stages
 from cellarmatch.sources.tables import read_table
@@ -127,8 +127,8 @@ def near_vectors(table: DataFrame, cosine: float = 0.9, vec_id: str = "vec_id",
         rows = stages.write(table.select(F.monotonically_increasing_id().alias("node"), F.col(vec_id).alias("id"),
                                          F.col(vector).alias("vector")))
         vectors = rows.where(usable).select("node", "vector")
-        posts = shared_lists(_hashed(vectors).select(F.explode("cells").alias("list"), "node").distinct(),
-                             vectors.select("node", F.size("vector").alias("trait")), stages)
+        shared = stages.write(in_company(_hashed(vectors).select(F.explode("cells").alias("list"), "node").distinct()))
+        posts = shared_lists(shared, stages, vectors.select("node", F.size("vector").alias("trait")))
         stars = stages.write(_cosines(first_pairs(posts, Column.__eq__), vectors).where(F.col("cosine") >= cosine))
 
         # Half the linking angle; the last digits are left to rounding.

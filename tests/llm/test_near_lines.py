@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import random
 
-import pyarrow as pa
+from pyspark.sql import functions as F
 
-from cellarmatch.llm.near_lines import LETTERS, PERCENT, SHINGLE, SKETCH, drop_near_lines, sketches
+from cellarmatch.llm.near_lines import LETTERS, PERCENT, SHINGLE, SKETCH, drop_near_lines, inner_shingles, shingles, sketch, weight
 
 rng = random.Random(21)
 WORDS = ["".join(rng.choice("abcdeginorstu") for _ in range(rng.choice([2, 4, 6, 9, 14]))) for _ in range(400)]
@@ -54,15 +54,35 @@ def test_edited_copies_are_grouped_as_all_pairs_are(spark):
     assert len(wanted) > 210 and wanted <= kept and len(kept - wanted) <= 0.02 * len(lines)
 
 
-def test_sketches_count_the_shingles_of_a_line():
+def test_sketches_count_the_shingles_of_a_line(spark):
     """Characters of several bytes count as one, and a run ends with its line."""
     lines = ["a", "\t été à la mer  ", "one two one two one two", "漢字かな交じり文の長い一行です 漢字", "x" * 40, "abcdefghijk lm", " "]
-    found = sketches(pa.array(lines)).to_pylist()
-    for line, sketch in zip(lines, found):
+    line = F.col("line")
+    table = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i long, line string").coalesce(1)
+    sketched = table.select("i", weight(shingles(line), inner_shingles(line)).alias("size"), sketch(line).alias("s")).select("i", "size", "s.*")
+    found = [r.asDict() for r in sketched.orderBy("i").collect()]
+    assert len(found) == len(lines)
+    for line, got in zip(lines, found):
         starts, inner = sets(line)
-        assert sketch["size"] == LETTERS * len(starts) + len(inner)
-        assert min(len(starts), SKETCH) <= len(sketch["lowest"]) == len(sketch["highest"]) <= SKETCH
-        assert sketch["lowest"] == sorted(set(sketch["lowest"]))
-        assert sketch["highest"] == sorted(set(sketch["highest"]), reverse=True)
+        assert got["size"] == LETTERS * len(starts) + len(inner)
+        assert min(len(starts), SKETCH) <= len(got["lowest"]) == len(got["highest"]) <= SKETCH
+        assert got["lowest"] == sorted(set(got["lowest"]))
+        assert got["highest"] == sorted(set(got["highest"]), reverse=True)
     # The place in the batch does not matter.
-    assert sketches(pa.array(lines[::-1])).to_pylist() == found[::-1]
+    assert [r.asDict() for r in sketched.orderBy(F.desc("i")).collect()] == found[::-1]
+
+
+def test_no_line_is_sent_to_python(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "one two three"), (2, "one two three\nfour")], "doc_id long, text string")
+    monkeypatch.delattr(type(docs), "mapInArrow")
+    assert [r.found.text for r in drop_near_lines(docs).orderBy("row.doc_id").collect()] == ["one two three", "four"]
+
+
+def test_long_bands_of_unrelated_lines_lose_no_copy(spark):
+    """All lines share frequent words, so that their bands are long."""
+    common = " ".join(rng.choice(WORDS) for _ in range(12))
+    lines = [f"{common} " + " ".join(rng.choice(WORDS) for _ in range(25)) for _ in range(300)]
+    copies = [line.rsplit(" ", 1)[0] for line in lines[:100]]
+    docs = spark.createDataFrame(list(enumerate(lines + copies)), "doc_id long, text string")
+    removed = {r.row.doc_id for r in drop_near_lines(docs).collect() if r.found.n_removed}
+    assert removed <= set(range(300, 400)) and len(removed) >= 98
