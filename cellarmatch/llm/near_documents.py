@@ -7,10 +7,11 @@
    ``MATCHES`` of ``COORDINATES``. A pair that agrees in ``MATCHES`` of them meets in
    any ``COORDINATES - MATCHES + 1`` lists, so only this prefix is posted.
 3. In each list everybody is first compared with the list's centre alone.
-   Lists whose members then all hang together are skipped. In the others, members
-   outside the largest connected part are compared with all that they are not yet
-   connected to. So large groups of copies cost one comparison a member, and no
-   pair that could connect two components is left out.
+   Lists whose members then all hang together are skipped. In the other short ones,
+   members outside the largest connected part are compared with all that they are not
+   yet connected to. In long ones they are looked up by how they differ from what is
+   typical. So large groups of copies cost a few comparisons a member, and no pair that
+   could connect two components is left out.
 4. Pairs that agree in enough coordinates are confirmed on their full shingle sets.
 """
 
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
 from cellarmatch.llm.components import components
+from cellarmatch.llm.crowds import SHORT_LIST, connect_crowds, open_members
 from cellarmatch.llm.lists import first_pairs, in_company, open_pairs, shared_lists
 from cellarmatch.llm.rows import annotate
 from cellarmatch.llm.words import Words, mix, split_words
@@ -38,6 +40,7 @@ MEMBERS = 2000        # documents compared with one centre in one group
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, size=(COORDINATES * HASHES, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 FOUND = (StructType().add("n_shingles", LongType()).add("shingle_set", LongType())
          .add("signature", ArrayType(LongType())))
+SET = StructType().add("shingle_set", LongType()).add("shingles", ArrayType(LongType()))
 
 
 def shingle_sets(words: Words, size: int) -> Iterator[np.ndarray]:
@@ -125,6 +128,23 @@ def _confirm(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, f
     return texts.mapInArrow(compare, "a long, b long")
 
 
+def _sets(nodes: DataFrame, classes: DataFrame, docs: DataFrame, size: int, fold: bool) -> DataFrame:
+    """The whole shingle set of each node, from one document that has it: node, shingles and inner, which is empty."""
+    wanted = nodes.join(classes.select(F.col("shingle_set").alias("node"), F.col("id").alias("of")), "node")
+    texts = docs.join(wanted, docs["id"].eqNullSafe(wanted["of"])).select("node", "text")
+
+    def work(texts: pa.Array) -> pa.StructArray:
+        found = [(set_hash(x), x.view(np.int64)) for _, words in split_words(texts, fold=fold) for x in shingle_sets(words, size)]
+        ends = np.cumsum([0, *(len(x) for _, x in found)])
+        return pa.StructArray.from_arrays(
+            [pa.array([k for k, _ in found], pa.int64()),
+             pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([x for _, x in found])))], names=SET.names)
+
+    # Another text may have the same id.
+    return (annotate(texts, "text", work, SET, ["node"]).where("row.node = found.shingle_set")
+            .select("row.node", "found.shingles", F.array().cast("array<bigint>").alias("inner")).dropDuplicates(["node"]))
+
+
 def _may_overlap(percent: int) -> Callable[[Column, Column], Column]:
     """Whether two classes have sizes that allow the overlap, and agree in enough coordinates."""
 
@@ -163,9 +183,14 @@ def near_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             "node", F.struct(F.col("n_shingles").alias("size"), "signature").alias("trait")))
         links = stages.write(_confirm(first_pairs(posts, alike), classes, docs, size, fold, percent))
         parts = components(links, stages)
-        more = stages.write(open_pairs(posts, parts, alike))
+        long = stages.write(shared.where(F.col("members") > SHORT_LIST).select("list").distinct())
+        short = stages.write(open_pairs(posts.join(long, "list", "left_anti"), parts, alike))
+        opened = stages.write(open_members(posts.join(long, "list", "left_semi"), parts))
+        sets = stages.write(_sets(opened.select("node").distinct(), classes, docs, size, fold))
+        more = stages.write(_confirm(short, classes, docs, size, fold, percent).unionAll(
+            connect_crowds(opened, links, sets, percent, stages)))
         if not more.isEmpty():
-            parts = components(links.unionAll(_confirm(more, classes, docs, size, fold, percent)), stages)
+            parts = components(links.unionAll(more), stages)
         rooted = classes.join(parts.withColumnRenamed("node", "shingle_set"), "shingle_set", "left").select(
             "shingle_set", "id", F.coalesce("root", "shingle_set").alias("group"))
         smallest = rooted.groupBy("group").agg(F.min("id").alias("component_id"))

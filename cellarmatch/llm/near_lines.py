@@ -27,10 +27,11 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarmatch.llm.components import components
+from cellarmatch.llm.crowds import LETTERS, SHORT_LIST, connect_crowds, open_members, similar_pairs
 from cellarmatch.llm.lists import close_pairs, first_pairs, in_company, shared_lists
 from cellarmatch.session import Stages
 from cellarmatch.sources.tables import read_table
@@ -38,8 +39,6 @@ from cellarmatch.sources.tables import read_table
 SHINGLE = 10
 SKETCH = 5
 PERCENT = 80
-LETTERS = 5
-SHORT_LIST = 16  # members of a list that are compared with each other directly
 WORD_BEGINNINGS = rf"(?s)(?=(\S.{{0,{SHINGLE - 1}}}))\S+"
 LONG_WORDS = rf"(\S{{{SHINGLE + 1},}})"
 EVERYWHERE = rf"(?s)(?=(.{{1,{SHINGLE}}}))"
@@ -62,11 +61,6 @@ def inner_shingles(line: Column) -> Column:
     return _hashes(F.flatten(F.transform(words, lambda word: F.regexp_extract_all(word, F.lit(EVERYWHERE), F.lit(1)))))
 
 
-def weight(hashes: Column, inner: Column) -> Column:
-    """What a set of shingles counts."""
-    return F.size(hashes) * LETTERS + F.size(inner)
-
-
 def sketch(line: Column) -> Column:
     """The smallest and the largest hashes of a line's shingles, in order."""
     # Runs within long words have one character more, which tells them apart.
@@ -113,94 +107,6 @@ def _texts(docs: DataFrame, nodes: DataFrame) -> DataFrame:
             .groupBy("node").agg(F.first("line").alias("line")))
 
 
-def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Those of the pairs (a, b) with enough shingles in common."""
-    sides = [texts.select(F.col("node").alias(x), F.col("shingles").alias(f"{x}_shingles"), F.col("inner").alias(f"{x}_inner"))
-             for x in "ab"]
-    shared = weight(F.array_intersect("a_shingles", "b_shingles"), F.array_intersect("a_inner", "b_inner"))
-    total = weight(F.col("a_shingles"), F.col("a_inner")) + weight(F.col("b_shingles"), F.col("b_inner"))
-    return (pairs.join(sides[0], "a").join(sides[1], "b")
-            .where(shared * 100 >= (total - shared) * PERCENT)
-            .select("a", "b"))
-
-
-def _typical(members: DataFrame) -> DataFrame:
-    """For each group the shingles that half of its members or more have: usual_shingles
-    and usual_inner. In a group of edited copies, this is what was copied."""
-    sizes = members.groupBy("group").agg(F.count("*").alias("members"))
-    runs = F.concat(F.transform("shingles", lambda x: F.struct(F.lit(False).alias("within"), x.alias("x"))),
-                    F.transform("inner", lambda x: F.struct(F.lit(True).alias("within"), x.alias("x"))))
-    usual = (members.select("group", F.explode(runs).alias("run")).groupBy("group", "run").agg(F.count("*").alias("n"))
-             .join(sizes, "group").where("2 * n >= members"))
-    return usual.groupBy("group").agg(F.collect_list(F.when(~F.col("run.within"), F.col("run.x"))).alias("usual_shingles"),
-                                      F.collect_list(F.when(F.col("run.within"), F.col("run.x"))).alias("usual_inner"))
-
-
-def _members(posts: DataFrame, parts: DataFrame, texts: DataFrame, stages: Stages) -> DataFrame:
-    """Members of the lists that do not hang together yet, with all lists of one centre as
-    one group: group, node, size (the line's weight), differences (the shingles that set
-    it apart from the typical line) and apart, their weight."""
-    known = posts.join(parts, "node", "left").select("list", "centre", "node", F.coalesce("root", "node").alias("part"))
-    broken = known.groupBy("list").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high")
-    members = stages.write(known.join(broken, "list", "left_semi").select(F.col("centre").alias("group"), "node")
-                           .distinct().join(texts, "node"))
-    nothing = F.array().cast("array<bigint>")
-    both = members.join(_typical(members), "group", "left").withColumns(
-        {c: F.coalesce(c, nothing) for c in ("usual_shingles", "usual_inner")})
-
-    def only_in(one: str, two: str, kind: int, counts: int) -> Column:
-        return F.transform(F.array_except(one, two), lambda x: F.struct(
-            x.alias("shingle"), F.lit(kind).alias("kind"), F.lit(counts).alias("counts")))
-
-    apart = F.aggregate("differences", F.lit(0), lambda total, d: total + d["counts"])
-    return stages.write(both.select(
-        "group", "node", weight(F.col("shingles"), F.col("inner")).alias("size"),
-        F.concat(only_in("shingles", "usual_shingles", 0, LETTERS), only_in("usual_shingles", "shingles", 1, LETTERS),
-                 only_in("inner", "usual_inner", 2, 1), only_in("usual_inner", "inner", 3, 1)).alias("differences")).withColumn("apart", apart))
-
-
-def _connect_long(posts: DataFrame, links: DataFrame, parts: DataFrame, texts: DataFrame, stages: Stages) -> DataFrame:
-    """Links that, with ``links``, connect all similar members of the lists. ``parts``
-    (node, root) are the components of ``links``.
-
-    If two similar lines have no difference from the typical line in common, the weights
-    of their differences add up to what separates them. Then both are similar also to the
-    line with the fewest differences, for its size, so all are compared with that one.
-
-    Other similar lines share a difference. They differ from each other by a quarter of the
-    smaller one at most. In any common order, what stands before the first shared difference
-    in both lists is part of that, and so is what one list has more than the other from
-    there on. So only first differences are looked up, the rarest first.
-    """
-    members = _members(posts, parts, texts, stages)
-    # Lines of sizes x and y are similar if they differ by (x + y) * (100 - PERCENT) / (100 + PERCENT) or less.
-    rest = F.col("apart") - F.col("size") * ((100 - PERCENT) / (100 + PERCENT))
-    nearest = stages.write(members.groupBy("group").agg(F.min(F.struct(rest, "node")).alias("m")).select("group", F.col("m.node").alias("one")))
-    pair = F.greatest("one", "node").alias("a"), F.least("one", "node").alias("b")
-    near = stages.write(_similar(members.join(nearest, "group").where("one != node").select(*pair).distinct(), texts))
-
-    parts = components(links.unionAll(near), stages)
-    root = F.coalesce("root", "node")
-    inside = nearest.withColumnRenamed("one", "node").join(parts, "node", "left").select("group", root.alias("inside"))
-    placed = members.join(parts, "node", "left").withColumn("part", root).join(inside, "group").withColumn("outside", F.col("part") != F.col("inside"))
-    placed = placed.join(placed.where("outside").select("group").distinct(), "group", "left_semi")
-
-    key = ["group", "shingle", "kind"]
-    gaps = stages.write(placed.select("group", "node", "part", "outside", "size", "apart", F.explode("differences").alias("d"))
-                        .select("*", "d.*").drop("d"))
-    common = gaps.groupBy(*key).agg(F.count("*").alias("n"))
-    before = F.sum("counts").over(Window.partitionBy("group", "node").orderBy("n", "shingle", "kind")
-                                  .rowsBetween(Window.unboundedPreceding, -1))
-    posted = stages.write(gaps.join(common, key).withColumn("before", F.coalesce(before, F.lit(0)))
-                          .where("n > 1 and before <= size / 4")
-                          .select(*key, "node", "part", "outside", "size", "before", (F.col("apart") - F.col("before")).alias("after")))
-    outsiders = posted.where("outside").select(*key, F.col("node").alias("one"), *[
-        F.col(c).alias(f"one_{c}") for c in ("part", "size", "before", "after")])
-    sharing = outsiders.join(posted, key).where("part != one_part").where(
-        "before + one_before + abs(after - one_after) <= least(size, one_size) / 4")
-    return near.unionAll(_similar(sharing.select(*pair).distinct(), texts))
-
-
 def near_lines(docs: DataFrame, stages: Stages) -> DataFrame:
     """Occurrences of repeated lines in ``docs`` (id, text): id, body, place and
     whether this one is kept. Lines without a like are not listed."""
@@ -221,9 +127,9 @@ def near_lines(docs: DataFrame, stages: Stages) -> DataFrame:
     compared = close.select(F.explode(F.array("a", "b")).alias("node")).unionAll(crowds.select("node")).distinct()
     texts = stages.write(_texts(docs, nodes.join(compared, "node", "left_semi"))
                          .select("node", shingles(line).alias("shingles"), inner_shingles(line).alias("inner")))
-    links = stages.write(_similar(close.unionAll(first_pairs(crowds)).distinct(), texts))
+    links = stages.write(similar_pairs(close.unionAll(first_pairs(crowds)).distinct(), texts, PERCENT))
     parts = components(links, stages)
-    more = stages.write(_connect_long(crowds, links, parts, texts, stages))
+    more = stages.write(connect_crowds(open_members(crowds, parts), links, texts, PERCENT, stages))
     if not more.isEmpty():
         parts = components(links.unionAll(more), stages)
 

@@ -6,7 +6,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from cellarmatch.llm.near_lines import LETTERS, PERCENT, SHINGLE, SKETCH, drop_near_lines, inner_shingles, shingles, sketch, weight
+from cellarmatch.llm.crowds import LETTERS, weight
+from cellarmatch.llm.near_lines import PERCENT, SHINGLE, SKETCH, drop_near_lines, inner_shingles, shingles, sketch
 
 rng = random.Random(21)
 WORDS = ["".join(rng.choice("abcdeginorstu") for _ in range(rng.choice([2, 4, 6, 9, 14]))) for _ in range(400)]
